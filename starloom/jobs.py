@@ -33,6 +33,13 @@ from starloom.streaming import analytics, landing
 from starloom.streaming.upserts import CDC_APPLY, CONSOLE_UPSERT, PRODUCT_FEED, STREAM_UPSERT, UpsertStream
 
 TOPIC_FILES = "mensagens.parquet"
+SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
+
+
+def reference_sql(name: str) -> str:
+    """SQL that states the result of job ``name`` over the source tables, from ``sql/<name>.sql``."""
+    with open(os.path.join(SQL_DIR, f"{name}.sql"), encoding="utf-8") as handle:
+        return handle.read()
 
 
 def _now() -> datetime:
