@@ -50,34 +50,68 @@ def allocate_pro_rata(
     inputs give null outputs, except that a zero total gives a zero share
     whatever the amount and gross.
 
-    The arithmetic is done on exact scaled integers with integer division,
-    so results are exact for any value that fits ``decimal(38,0)`` after
-    scaling (an overflow raises under ANSI mode instead of losing digits).
+    Results are exact.  Most rows are rounded from a double-precision
+    quotient, whose error is far below the 1e-12 relative tolerance used to
+    decide that a value is not near a half cent; rows near a half cent, and
+    values too large for that guarantee, take the exact path: scaled
+    integers and integer division (an overflow there raises under ANSI mode
+    instead of losing digits).
     """
     sg = _scale(df, gross)
     if _scale(df, total) != sg:
         raise TypeError("gross and total must have the same scale")
     sa = _scale(df, amount)
-    if sg + sa < 2:
-        raise ValueError("gross and amount scales must add up to at least 2")
-    g = scaled_integer(gross, sg)
-    t = scaled_integer(total, sg)
-    a = scaled_integer(amount, sa)
+    if sg < 2:
+        raise ValueError("gross must have at least 2 decimal places")
 
     def p10(k: int) -> Column:
         return F.lit(Decimal(10) ** k).cast(f"decimal({k + 1},0)")
 
+    def exact(formula) -> Column:
+        # Bound once through a one-element array so the rarely taken exact
+        # branch stays a single small call site in the generated code.
+        scaled = F.struct(
+            scaled_integer(gross, sg).alias("g"), scaled_integer(total, sg).alias("t"), scaled_integer(amount, sa).alias("a")
+        )
+        return F.element_at(F.transform(F.array(scaled), lambda v: formula(v["g"], v["t"], v["a"])), 1)
+
     # share * 100 = g * a * 100 / (t * 10^sa)
-    share_cents = round_ratio_half_away(g * a * p10(2), t * p10(sa))
+    share_cents = exact(lambda g, t, a: round_ratio_half_away(g * a * p10(2), t * p10(sa)))
     # net * 100 = (g * t * 10^sa - g * a * 10^sg) / (t * 10^(sg+sa-2))
-    net_cents = round_ratio_half_away(g * t * p10(sa) - g * a * p10(sg), t * p10(sg + sa - 2))
+    net_cents = exact(lambda g, t, a: round_ratio_half_away(g * t * p10(sa) - g * a * p10(sg), t * p10(sg + sa - 2)))
     # with a zero total the share is zero and the net is the gross
-    gross_cents = round_ratio_half_away(g, p10(sg - 2)) if sg >= 2 else g * p10(2 - sg)
+    gross_cents = exact(lambda g, t, a: round_ratio_half_away(g, p10(sg - 2)))
     zero_total = F.col(total) == 0
-    return df.withColumn(
-        share_out,
-        cents_to_decimal(F.when(zero_total, F.lit(0)).otherwise(share_cents), precision),
-    ).withColumn(
-        net_out,
-        cents_to_decimal(F.when(zero_total, gross_cents).otherwise(net_cents), precision),
+
+    gd, td, ad = (F.col(c).cast("double") for c in (gross, total, amount))
+    share_q = F.try_divide(gd * ad * F.lit(100.0), td)
+    share_fast, share_safe = _round_half_away_fast(share_q, F.abs(share_q))
+    net_q = gd * F.lit(100.0) - share_q
+    net_fast, net_safe = _round_half_away_fast(net_q, F.abs(gd * F.lit(100.0)) + F.abs(share_q))
+    gross_fast, gross_safe = _round_half_away_fast(gd * F.lit(100.0), F.abs(gd * F.lit(100.0)))
+
+    share = F.when(zero_total, F.lit(0).cast("long")).when(share_safe, share_fast).otherwise(share_cents)
+    net = (
+        F.when(zero_total & gross_safe, gross_fast)
+        .when(zero_total, gross_cents)
+        .when(net_safe, net_fast)
+        .otherwise(net_cents)
+    )
+    return df.withColumn(share_out, cents_to_decimal(share, precision)).withColumn(
+        net_out, cents_to_decimal(net, precision)
     )
+
+
+def _round_half_away_fast(q: Column, magnitude: Column) -> tuple[Column, Column]:
+    """(q rounded half away from zero as a long, whether that rounding is certain).
+
+    Certain means the fractional part is further than a 1e-12 relative
+    margin from one half, which bounds the double's own error many times
+    over; everything else (near ties, nulls, huge values) is not certain.
+    """
+    aq = F.abs(q)
+    frac = aq - F.floor(aq)
+    tolerance = F.greatest(magnitude, F.lit(1.0)) * F.lit(1e-12)
+    certain = F.coalesce((F.abs(frac - F.lit(0.5)) > tolerance) & (magnitude < F.lit(1e12)), F.lit(False))
+    rounded = F.floor(aq + F.lit(0.5)).cast("long")
+    return F.when(q < 0, -rounded).otherwise(rounded), certain
