@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.pseudonyms import METHODS
+from starloom.operators.ordering import with_position
 
 log = logging.getLogger(__name__)
 
@@ -15,14 +16,31 @@ log = logging.getLogger(__name__)
 def suffix_collisions(df: DataFrame, label: str, order: str, out: str | None = None) -> DataFrame:
     """Within each equal ``label``, in ``order``, the first row keeps the label and the n-th gets ``' #n'``.
 
-    Numbering needs every row of a label in order, so rows are shuffled by
-    label and sorted by ``order`` inside it.  Labels here are pseudonyms of
-    people, so a label's group is bounded by how many people share a name.
+    A label can be very common (a blank name, a frequent surname), so it is
+    never numbered in one task.  Rows get a global position in (label,
+    order) from a range-partitioned sort, which spreads a common label over
+    many ranges; a label's first position comes from a two-level aggregate
+    (per range, then per label) and is joined back on (label, range), so a
+    common label's rows stay spread out.  n = position - first + 1.
     """
     out = out or label
-    w = Window.partitionBy(label).orderBy(F.col(order).asc_nulls_first())
-    n = F.row_number().over(w)
-    return df.withColumn(out, F.when(n == 1, F.col(label)).otherwise(F.concat(F.col(label), F.lit(" #"), n.cast("string"))))
+    work = with_position(
+        df.withColumn("_lbl", F.col(label)),
+        [F.col("_lbl").asc_nulls_first(), F.col(order).asc_nulls_first()],
+        "_pos",
+        "_range",
+    )
+    per_range = work.groupBy("_lbl", "_range").agg(F.min("_pos").alias("_range_first"))
+    per_label = per_range.groupBy(F.col("_lbl").alias("_label_key")).agg(F.min("_range_first").alias("_first"))
+    firsts = per_range.join(per_label, F.col("_lbl").eqNullSafe(F.col("_label_key"))).select(
+        F.col("_lbl").alias("_first_lbl"), F.col("_range").alias("_first_range"), "_first"
+    )
+    joined = work.join(
+        firsts, F.col("_lbl").eqNullSafe(F.col("_first_lbl")) & (F.col("_range") == F.col("_first_range"))
+    )
+    n = F.col("_pos") - F.col("_first") + 1
+    suffixed = F.when(n == 1, F.col("_lbl")).otherwise(F.concat(F.col("_lbl"), F.lit(" #"), n.cast("string")))
+    return joined.withColumn(out, suffixed).select(*[c for c in df.columns if c != out], out)
 
 
 def collision_count(df: DataFrame, label: str) -> DataFrame:

@@ -25,8 +25,14 @@ def _orders(order: Sequence[Column | str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order]
 
 
-def with_position(df: DataFrame, order: Sequence[Column | str], position: str = "posicao") -> DataFrame:
-    """Add ``position`` = 1..n following ``order`` (ties in arbitrary but consistent order)."""
+def with_position(
+    df: DataFrame, order: Sequence[Column | str], position: str = "posicao", partition: str | None = None
+) -> DataFrame:
+    """Add ``position`` = 1..n following ``order`` (ties in arbitrary but consistent order).
+
+    With ``partition``, also keep the number of the sorted range each row
+    fell in; consecutive positions share a range except at range borders.
+    """
     shared_dir(df.sparkSession)
     tagged = (
         df.orderBy(*_orders(order))
@@ -43,6 +49,8 @@ def with_position(df: DataFrame, order: Sequence[Column | str], position: str =
     numbered = tagged.join(F.broadcast(starts), "_part").withColumn(
         position, (F.col("_start") + F.col("_local") + 1).cast("long")
     )
+    if partition:
+        numbered = numbered.withColumnRenamed("_part", partition)
     return numbered.drop("_mid", "_part", "_local", "_start")
 
 
