@@ -219,17 +219,17 @@ def audited_load(
 ) -> LoadResult:
     """Create ``table`` if absent, append ``transform(source)`` and report counts.
 
-    Source and processed counts are observed during the write.  The target
-    count is taken from the table afterwards; for a replacing table it is
-    the number of current rows.
+    The source count is a column-free scan; the processed count is observed
+    while the rows are written.  The target count is taken from the table
+    afterwards; for a replacing table it is the number of current rows.
+    Any error, including one reading the source, fails the load.
     """
-    src_obs, out_obs = Observation(f"{name}_source"), Observation(f"{name}_processed")
-    observed_source = source.observe(src_obs, F.count(F.lit(1)).alias("rows"))
-    processed = transform(observed_source).observe(out_obs, F.count(F.lit(1)).alias("rows"))
+    source_rows = source.count()
+    out_obs = Observation(f"{name}_processed")
     table.create(spark)
-    table.append(processed)
+    table.append(transform(source), out_obs)
     target = table.current(spark) if isinstance(table, ReplacingTable) else table.read(spark)
-    result = LoadResult(name, _count(src_obs), _count(out_obs), target.count())
+    result = LoadResult(name, source_rows, _count(out_obs), target.count())
     log.info("load of %s: source=%d processed=%d target=%d", name, result.source_rows, result.processed_rows, result.target_rows)
     return result
 
@@ -354,19 +354,12 @@ def fact_year_load(
         staged = rows.checkpoint(eager=True)
         source_rows = staged.count()
         if source_rows:
-            table.overwrite_folder(staged.observe(written_obs, F.count(F.lit(1)).alias("rows")), folder, ["mes"])
+            table.overwrite_folder(staged, folder, ["mes"], written_obs)
             written, status = _count(written_obs), "loaded"
         else:
             written, status = 0, "empty"
     else:
-        source_obs = Observation(f"fact_source_{year}")
-        table.append_folder(
-            rows.observe(source_obs, F.count(F.lit(1)).alias("rows")).observe(
-                written_obs, F.count(F.lit(1)).alias("rows")
-            ),
-            folder,
-            ["mes"],
-        )
+        table.append_folder(rows, folder, ["mes"], written_obs)
         source_rows = written = _count(written_obs)
         status = "loaded" if written else "empty"
 

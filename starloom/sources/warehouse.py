@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,6 +36,10 @@ def _exists(spark: SparkSession, path: str, schema: StructType) -> bool:
     return True
 
 
+def _observed(df: DataFrame, observation: Observation | None) -> DataFrame:
+    return df.observe(observation, F.count(F.lit(1)).alias("rows")) if observation else df
+
+
 @dataclass
 class ParquetTable:
     """A table stored as a Parquet folder with a fixed schema.
@@ -57,7 +61,8 @@ class ParquetTable:
         """Create the table if absent; ``recreate`` first empties it of every row."""
         if recreate or not self.exists(spark):
             empty = spark.createDataFrame([], self.schema)
-            writer = empty.write.mode("overwrite")
+            # Static mode: an overwrite removes every existing partition.
+            writer = empty.write.mode("overwrite").option("partitionOverwriteMode", "static")
             if self.partition_by:
                 writer = writer.partitionBy(*self.partition_by)
             writer.parquet(self.path)
@@ -79,14 +84,21 @@ class ParquetTable:
             df = df.sortWithinPartitions(*self.sort_by)
         return df
 
-    def append(self, df: DataFrame, sub_path: str | None = None) -> None:
-        """Append rows; earlier rows are never changed."""
-        writer = self._laid_out(df).write.mode("append")
+    def append(self, df: DataFrame, observation: Observation | None = None) -> None:
+        """Append rows; earlier rows are never changed.
+
+        ``observation`` receives ``rows``, the number of rows written.  It is
+        attached after the range exchange, whose sampling pass would
+        otherwise count rows a second time.
+        """
+        writer = _observed(self._laid_out(df), observation).write.mode("append")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(self.path)
 
-    def overwrite_folder(self, df: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
+    def overwrite_folder(
+        self, df: DataFrame, folder: str, partition_by: Sequence[str], observation: Observation | None = None
+    ) -> None:
         """Replace everything below one partition folder of the table with ``df``.
 
         ``folder`` is a partition path relative to the table such as
@@ -99,12 +111,14 @@ class ParquetTable:
             laid = laid.repartitionByRange(*[F.col(c) for c in [*partition_by, *self.sort_by]]).sortWithinPartitions(
                 *partition_by, *self.sort_by
             )
-        writer = laid.write.mode("overwrite")
+        writer = _observed(laid, observation).write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(os.path.join(self.path, folder))
 
-    def append_folder(self, df: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
+    def append_folder(
+        self, df: DataFrame, folder: str, partition_by: Sequence[str], observation: Observation | None = None
+    ) -> None:
         """Append ``df`` below one partition folder of the table."""
         sub_schema = StructType([f for f in self.schema.fields if f.name not in self._outer(folder)])
         laid = df.select(*[F.col(f.name).cast(f.dataType) for f in sub_schema.fields])
@@ -112,7 +126,7 @@ class ParquetTable:
             laid = laid.repartitionByRange(*[F.col(c) for c in [*partition_by, *self.sort_by]]).sortWithinPartitions(
                 *partition_by, *self.sort_by
             )
-        writer = laid.write.mode("append")
+        writer = _observed(laid, observation).write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(os.path.join(self.path, folder))
