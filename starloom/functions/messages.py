@@ -45,8 +45,12 @@ def wall_clock_text(ts: Column | str) -> Column:
 
 
 def utf8(c: Column | str) -> Column:
-    """Bytes decoded as UTF-8 text; null stays null."""
-    return F.decode(_col(c), "UTF-8")
+    """Bytes read as UTF-8 text; null stays null.
+
+    A message cut inside a multi-byte character is not valid UTF-8; its
+    invalid sequences become U+FFFD instead of failing the whole batch.
+    """
+    return F.make_valid_utf8(_col(c).cast("string"))
 
 
 def parse_json(text: Column | str) -> Column:

@@ -32,7 +32,7 @@ def write_topic_file(folder: str, name: str, topic: str, messages: list[tuple])
     os.makedirs(folder, exist_ok=True)
     rows = {
         "key": [None if k is None else k.encode() for k, _, _, _ in messages],
-        "value": [None if v is None else v.encode() for _, v, _, _ in messages],
+        "value": [v if v is None or isinstance(v, bytes) else v.encode() for _, v, _, _ in messages],
         "topic": [topic] * len(messages),
         "partition": [p for _, _, p, _ in messages],
         "offset": [o for _, _, _, o in messages],
@@ -170,3 +170,15 @@ def test_append_stream_restart_adds_no_duplicates(spark, scratch):
     landing.append_stream(spark, Topic("t", folder), table, ck)
     rows = sorted(tuple(r) for r in spark.read.parquet(table).select("id", "mensagem").collect())
     assert rows == [(1, "um"), (1, "um"), (2, "dois")]
+
+
+def test_value_cut_inside_a_character_is_rejected_not_fatal(spark, scratch):
+    # A made-up message truncated in the middle of a two-byte character.
+    folder = os.path.join(scratch, "topic")
+    write_topic_file(folder, "a", "dim_produto", [
+        ("1", b'{"id":1,"descricao":"CAMIS\xc3', 0, 0),
+        ("2", '{"id":2,"descricao":"ÇÃO"}', 0, 1),
+    ])
+    current, rejects = run_upsert(spark, STREAM_UPSERT, Topic("dim_produto", folder), os.path.join(scratch, "w"))
+    assert [(r["id"], r["descricao"]) for r in current.collect()] == [(2, "ÇÃO")]
+    assert [r["offset"] for r in rejects.collect()] == [0]
