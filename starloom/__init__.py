@@ -1,0 +1 @@
+"""Spark jobs that build and maintain a retail sales star schema."""

@@ -19,7 +19,7 @@ from starloom.functions import dates as D
 from starloom.functions import messages as M
 from starloom.functions import pseudonyms as N
 from starloom.functions.numbers import checked_unsigned, parse_plain_decimal
-from starloom.functions.text import clean_text, concat_description, strip_ws
+from starloom.functions.text import concat_description, strip_ws
 from starloom.operators.clean import dedupe_keep_first, fill_nulls, keep_latest, project_rename
 from starloom.operators.labels import collision_count as count_collisions
 from starloom.operators.labels import pseudonymize_column as pseudonymize

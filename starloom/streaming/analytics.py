@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.messages import is_object, parse_json, utf8
-from starloom.sources.topics import TOPIC_SCHEMA, Topic
-from starloom.streaming.landing import _file_sink
+from starloom.sources.topics import TOPIC_SCHEMA
+from starloom.streaming.landing import file_sink
 
 
 def traffic_by_hour(messages: DataFrame, lateness: str = "3 days") -> DataFrame:
@@ -52,8 +52,4 @@ def topic_traffic_stream(
 ):
     """Stream every topic in a file log into hourly traffic rows (append mode, finalised windows)."""
     stream = spark.readStream.schema(TOPIC_SCHEMA).option("pathGlobFilter", files).parquet(location)
-    return _file_sink(traffic_by_hour(stream, lateness), table_path, checkpoint, available_now)
-
-
-def all_topics(location: str, files: str) -> Topic:
-    return Topic(name="*", location=location, files=files)
+    return file_sink(traffic_by_hour(stream, lateness), table_path, checkpoint, available_now)

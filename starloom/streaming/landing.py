@@ -40,7 +40,7 @@ SKIPPED_SCHEMA = StructType(
 )
 
 
-def _file_sink(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True):
+def file_sink(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True):
     writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     if available_now:
         query = writer.trigger(availableNow=True).start(path)
@@ -116,7 +116,7 @@ def append_stream(
     available_now: bool = True,
 ):
     """Land ``(id, mensagem)`` rows of a keyed text topic in a plain append table."""
-    return _file_sink(keyed_text(stream_topic(spark, topic, max_files_per_trigger)), table_path, checkpoint, available_now)
+    return file_sink(keyed_text(stream_topic(spark, topic, max_files_per_trigger)), table_path, checkpoint, available_now)
 
 
 def decoded_messages(messages: DataFrame) -> DataFrame:
@@ -133,7 +133,7 @@ def replay_stream(
     available_now: bool = True,
 ):
     """Replay a topic from its earliest offset into a table of decoded messages."""
-    return _file_sink(decoded_messages(stream_topic(spark, topic, max_files_per_trigger)), table_path, checkpoint, available_now)
+    return file_sink(decoded_messages(stream_topic(spark, topic, max_files_per_trigger)), table_path, checkpoint, available_now)
 
 
 REPLAY_SCHEMA = StructType(
