@@ -41,6 +41,7 @@ SKIPPED_SCHEMA = StructType(
 
 
 def file_sink(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True):
+    """Append a stream to a Parquet folder through Spark's exactly-once file sink."""
     writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     if available_now:
         query = writer.trigger(availableNow=True).start(path)
