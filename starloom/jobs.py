@@ -21,7 +21,6 @@ from starloom.functions import pseudonyms as N
 from starloom.functions.numbers import checked_unsigned, parse_plain_decimal
 from starloom.functions.text import concat_description, strip_ws
 from starloom.operators.clean import dedupe_keep_first, fill_nulls, keep_latest, project_rename
-from starloom.operators.labels import collision_count as count_collisions
 from starloom.operators.labels import pseudonymize_column as pseudonymize
 from starloom.operators.labels import suffix_collisions as add_suffixes
 from starloom.operators.ordering import chunked, page_offset as ordered_page, slice_rows, with_position
@@ -277,9 +276,7 @@ def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def collision_count(spark: SparkSession, source_dir: str) -> DataFrame:
-    people = dimensions.cleaned_employees(_t(spark, source_dir, "funcionarios"))
-    labelled = people.withColumn("rotulo", N.name_role_alias("nome"))
-    return count_collisions(labelled, "rotulo")
+    return dimensions.label_collisions(_t(spark, source_dir, "funcionarios"), "vendedor")
 
 
 def _load_time(load_time: datetime | None) -> datetime:

@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.numbers import parse_plain_decimal
+from starloom.functions.pseudonyms import METHODS
 from starloom.functions.text import clean_text, concat_description
 from starloom.operators.clean import dedupe_keep_first, fill_nulls, keep_latest, project_rename, trim_strings
-from starloom.operators.labels import pseudonymize_column
+from starloom.operators.labels import collision_count, pseudonymize_column
 
 SUPPLIER_RENAMES = {
     "fornecedor": "id_fornecedor",
@@ -99,6 +100,14 @@ def dim_salesperson(funcionarios: DataFrame, load_time: datetime, method: str =
     )
 
 
+def label_collisions(funcionarios: DataFrame, method: str = "vendedor", enabled: bool = True) -> DataFrame:
+    """One row: how many distinct labels the cleaned employees share before suffixing."""
+    people = cleaned_employees(funcionarios)
+    fn = METHODS.get(method, METHODS["hash"])
+    labels = people.withColumn("rotulo", fn("nome") if enabled else F.col("nome"))
+    return collision_count(labels, "rotulo")
+
+
 def dim_user(usuarios: DataFrame) -> DataFrame:
     """Latest row per username: greatest load time, ties to the greatest (password, email)."""
     rows = usuarios.select("username", "password", "email", "data_carga")

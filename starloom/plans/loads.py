@@ -260,14 +260,22 @@ def load_salespeople(
     method: str = "vendedor",
     enabled: bool = True,
 ) -> LoadResult:
+    """Load pseudonymised salespeople and log how many labels collided before suffixing.
+
+    Any failure while pseudonymising fails the load, so real names are
+    never written in place of labels.
+    """
     src = read_table(spark, source_dir, "funcionarios")
-    return audited_load(
+    result = audited_load(
         spark,
         "dim_vendedor",
         src,
         lambda df: _with_load_month(dimensions.dim_salesperson(df, load_time, method, enabled)),
         table,
     )
+    collisions = dimensions.label_collisions(src, method, enabled).first()["colisoes"]
+    log.info("dim_vendedor: %d labels shared by more than one employee before suffixing", collisions)
+    return result
 
 
 def load_products(spark: SparkSession, source_dir: str, table: ReplacingTable, load_time: datetime) -> LoadResult:
