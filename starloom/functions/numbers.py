@@ -46,7 +46,9 @@ def checked_unsigned(c: Column | str, bits: int, name: str) -> Column:
     if upper is not None:
         ok = ok & (col <= upper)
     return F.when(ok, col).otherwise(
-        F.raise_error(F.concat(F.lit(f"{name} is null or outside unsigned {bits}-bit range: "), col.cast("string")))
+        F.raise_error(
+            F.concat(F.lit(f"{name} is null or outside unsigned {bits}-bit range: "), F.coalesce(col.cast("string"), F.lit("null")))
+        )
     )
 
 
