@@ -67,3 +67,27 @@ def test_month_partitioned_sink_round_trip(spark, sf001):
     source = all_years_fact(spark, sf001)
     assert written.exceptAll(source).count() == 0 and source.exceptAll(written).count() == 0
     assert back.where(F.col("mes") != F.year("data_venda") * 100 + F.month("data_venda")).count() == 0
+
+
+def test_replacing_table_keeps_last_load_and_compacts(spark, sf001, scratch):
+    table = loads.product_table(os.path.join(scratch, "dim_produto"))
+    first = loads.load_products(spark, sf001, table, T1)
+    second = loads.load_products(spark, sf001, table, T2)
+    assert second.target_rows == first.target_rows == first.processed_rows
+    current = table.current(spark)
+    assert current.select("data_carga").distinct().count() == 1
+    compacted = table.compact(spark, os.path.join(scratch, "dim_produto_v2"))
+    assert compacted.read(spark).count() == current.count()
+    assert compacted.current(spark).exceptAll(current).count() == 0
+
+
+def test_fact_does_not_depend_on_shuffle_partitions(spark, sf001):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        a = jobs.fact_sales(spark, sf001, 2024).collect()
+        spark.conf.set("spark.sql.shuffle.partitions", "17")
+        b = jobs.fact_sales(spark, sf001, 2024).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
