@@ -5,8 +5,10 @@ single task.  Here the rows are range-partitioned and sorted in parallel,
 each partition numbers its own rows, and a per-partition row count (one row
 per partition, a proven small size) supplies each partition's starting
 offset.  The sorted rows are checkpointed to the shared folder first, so the
-counts and the numbered rows come from the same materialised order and the
-lineage is cut if an executor is lost.
+counts and the numbered rows come from the same materialised order: without
+it the plan would evaluate the sort twice, and column pruning can plan the
+counting branch's inputs differently, which changes the sampled range
+boundaries.  The checkpoint also cuts the lineage if an executor is lost.
 """
 
 from __future__ import annotations
