@@ -27,6 +27,7 @@ def test_description_keeps_gaps(spark):
 
 
 def test_product_dimension_cleaning(spark):
+    # Made-up SKUs, products and cost texts for the test.
     skus = spark.createDataFrame(
         [(1, 10, None, 1, "M", "12,34"), (2, 10, 5, 9, None, " 12.3400 "), (3, 11, None, None, None, "abc"), (4, 99, None, 1, None, "1")],
         "sku long, produto long, cor long, unidade long, tamanho string, custo string",

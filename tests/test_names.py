@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions import pseudonyms as N
 from starloom.operators.labels import collision_count, pseudonymize_column
 
+# Made-up names for the test.
 CASES = [
     ("X", "4b68ab3847feda7d", "X*", "X.", "Vendedor_6899", "VENDEDOR_6899"),
     ("Jo", "78ae3ce3f04fbd00", "J*", "J.", "Vendedor_3319", "VENDEDOR_3319"),
@@ -44,7 +45,7 @@ def test_white_space_and_nulls(spark):
 def test_generic_bucket_covers_the_full_digest(spark):
     import hashlib
 
-    names = ["Zélu Ritá da Mobe", "LOJA VIRTUAL", "a" * 500, "名前"]
+    names = ["Zélu Ritá da Mobe", "LOJA VIRTUAL", "a" * 500, "名前"]  # made up for the test
     df = spark.createDataFrame([(n,) for n in names], "nome string")
     got = [r[0] for r in df.select(N.name_generic("nome")).collect()]
     want = [f"Vendedor_{int(hashlib.md5(n.encode()).hexdigest(), 16) % 10000:04d}" for n in names]
