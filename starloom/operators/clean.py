@@ -56,8 +56,11 @@ def dedupe_keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column
 
 
 def keep_latest(df: DataFrame, keys: Sequence[str], order_desc: Sequence[Column | str]) -> DataFrame:
-    """Keep one row per ``keys``: the greatest by ``order_desc`` (nulls lowest)."""
-    order = [F.col(c).desc_nulls_last() if isinstance(c, str) else c for c in order_desc]
+    """Keep one row per ``keys``: the greatest by ``order_desc`` (nulls lowest).
+
+    ``order_desc`` holds column names or expressions; each is ranked descending.
+    """
+    order = [(F.col(c) if isinstance(c, str) else c).desc_nulls_last() for c in order_desc]
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 

@@ -1,0 +1,25 @@
+"""Stream results against SQL over the whole topic, leaving out the load-time columns."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from starloom import jobs
+from tests.compare import assert_same_bag
+from tests.conftest import data_root
+
+CASES = {
+    "product_feed_rows": (jobs.product_feed, ["codigo", "descricao", "unidade", "custo"]),
+    "stream_upsert_rows": (jobs.stream_upsert, ["id", "descricao", "unidade", "custo"]),
+    "stream_bad_records_rows": (jobs.stream_bad_records, ["partition", "offset", "raw"]),
+}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_stream_rows_match_sql(spark, name, scale):
+    source_dir = os.path.join(data_root(), scale)
+    job, columns = CASES[name]
+    assert_same_bag(job(spark, source_dir).select(*columns), source_dir, jobs.reference_sql(name))
