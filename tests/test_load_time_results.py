@@ -1,4 +1,4 @@
-"""Stream results against SQL over the whole topic, leaving out the load-time columns."""
+"""Stream and dimension results against SQL, leaving out the load-time columns."""
 
 from __future__ import annotations
 
@@ -11,6 +11,10 @@ from tests.compare import assert_same_bag
 from tests.conftest import data_root
 
 CASES = {
+    "dim_customer_rows": (jobs.dim_customer, ["id_cliente", "cpf_cnpj", "nome_fantasia", "razao_social"]),
+    "dim_supplier_rows": (jobs.dim_supplier, ["id_fornecedor", "cpf_cnpj", "razao_social", "nome_fantasia", "fone1"]),
+    "dim_product_rows": (jobs.dim_product, ["id", "descricao", "unidade", "custo"]),
+    "dim_product_group_rows": (jobs.dim_product_group, ["id", "descricao"]),
     "product_feed_rows": (jobs.product_feed, ["codigo", "descricao", "unidade", "custo"]),
     "stream_upsert_rows": (jobs.stream_upsert, ["id", "descricao", "unidade", "custo"]),
     "stream_bad_records_rows": (jobs.stream_bad_records, ["partition", "offset", "raw"]),
