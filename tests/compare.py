@@ -43,27 +43,18 @@ def duck_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
-    """Rows with timestamps as UTC instants (Spark returns them in local time)."""
+    """Rows with timestamps as UTC instants, whatever the session or process time zone."""
     from pyspark.sql import functions as F
     from pyspark.sql.types import TimestampType
 
     cols = df.columns
-    fixed = df.select(
-        *[
-            F.date_format(F.col(f.name), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias(f.name)
-            if isinstance(f.dataType, TimestampType)
-            else F.col(f.name)
-            for f in df.schema.fields
-        ]
-    )
     ts_cols = {f.name for f in df.schema.fields if isinstance(f.dataType, TimestampType)}
+    fixed = df.select(*[F.unix_micros(F.col(c)).alias(c) if c in ts_cols else F.col(c) for c in cols])
+    epoch = dt.datetime(1970, 1, 1)
     rows = []
     for r in fixed.collect():
         rows.append(
-            tuple(
-                dt.datetime.strptime(r[c], "%Y-%m-%d %H:%M:%S.%f") if c in ts_cols and r[c] is not None else r[c]
-                for c in cols
-            )
+            tuple(epoch + dt.timedelta(microseconds=r[c]) if c in ts_cols and r[c] is not None else r[c] for c in cols)
         )
     return cols, rows
 
