@@ -182,3 +182,26 @@ def test_value_cut_inside_a_character_is_rejected_not_fatal(spark, scratch):
     current, rejects = run_upsert(spark, STREAM_UPSERT, Topic("dim_produto", folder), os.path.join(scratch, "w"))
     assert [(r["id"], r["descricao"]) for r in current.collect()] == [(2, "ÇÃO")]
     assert [r["offset"] for r in rejects.collect()] == [0]
+
+
+def test_compaction_keeps_the_merged_result(spark, scratch):
+    source = os.path.join(data_root(), "sf0.01")
+    for stream, name in ((PRODUCT_FEED, "dim_produto_topic"), (CDC_APPLY, "cdc.dbo.cliente")):
+        full = read_topic(spark, Topic(name, source, "mensagens.parquet")).toPandas()
+        half = len(full) // 2
+        folder = os.path.join(scratch, name, "topic")
+        os.makedirs(folder, exist_ok=True)
+        pq.write_table(pa.Table.from_pandas(full.iloc[:half], schema=ARROW_SCHEMA, preserve_index=False), os.path.join(folder, "a.parquet"))
+        work = os.path.join(scratch, name)
+        old, new, rejects, ck = (os.path.join(work, p) for p in ("log1", "log2", "rejects", "ck"))
+        topic = Topic(name, folder)
+        stream.run(spark, topic, old, rejects, ck)
+        stream.compact(spark, old, new)
+        pq.write_table(pa.Table.from_pandas(full.iloc[half:], schema=ARROW_SCHEMA, preserve_index=False), os.path.join(folder, "b.parquet"))
+        stream.run(spark, topic, new, rejects, ck)
+        once, _ = run_upsert(spark, stream, Topic(name, source, "mensagens.parquet"), os.path.join(work, "once"))
+        cols = [c for c in stream.columns if c not in ("data_carga", "_version")]
+        compacted = stream.current(spark, new).select(*cols)
+        expected = once.select(*cols)
+        assert compacted.exceptAll(expected).count() == 0 and expected.exceptAll(compacted).count() == 0
+        assert stream.log(spark, new).count() < len(full)
