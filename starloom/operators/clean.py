@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, NumericType, StringType
+from pyspark.sql.types import DecimalType, DoubleType, FloatType, NumericType, StringType
 
 from starloom.functions.text import strip_ws
 
@@ -19,7 +19,8 @@ def project_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
 def fill_nulls(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Null text becomes '' and null numbers become 0 of the column's own type.
 
-    ``columns`` limits the fill; by default every text and numeric column is filled.
+    Floating-point NaN counts as missing too and also becomes 0.  ``columns``
+    limits the fill; by default every text and numeric column is filled.
     """
     targets = set(columns) if columns is not None else set(df.columns)
     out = []
@@ -27,6 +28,9 @@ def fill_nulls(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame
         c = F.col(field.name)
         if field.name in targets and isinstance(field.dataType, StringType):
             c = F.coalesce(c, F.lit(""))
+        elif field.name in targets and isinstance(field.dataType, (FloatType, DoubleType)):
+            zero = F.lit(0).cast(field.dataType)
+            c = F.nanvl(F.coalesce(c, zero), zero)
         elif field.name in targets and isinstance(field.dataType, NumericType):
             zero = F.lit(0).cast(field.dataType)
             c = F.coalesce(c, zero)

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from starloom.functions.numbers import parse_plain_decimal
 from starloom.functions.text import WHITESPACE, concat_description, strip_ws
-from starloom.operators.clean import dedupe_keep_first
+from starloom.operators.clean import dedupe_keep_first, fill_nulls
 from starloom.operators.merge import latest_by_key, sum_by_key
 from starloom.operators.ordering import chunked, page_offset, with_position
 from starloom.plans.dimensions import dim_product
@@ -100,3 +100,9 @@ def test_results_do_not_depend_on_partition_count(spark):
     a = sorted(tuple(r) for r in dedupe_keep_first(df.repartition(1), ["id"], ["nome"]).collect())
     b = sorted(tuple(r) for r in dedupe_keep_first(df.repartition(13), ["id"], ["nome"]).collect())
     assert a == b
+
+
+def test_fill_nulls_by_type(spark):
+    df = spark.createDataFrame([(None, None, float("nan"), None)], "s string, d decimal(10,2), x double, k long")
+    row = fill_nulls(df, ["s", "d", "x"]).first()
+    assert (row["s"], row["d"], row["x"], row["k"]) == ("", Decimal("0.00"), 0.0, None)
