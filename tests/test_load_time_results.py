@@ -27,3 +27,16 @@ def test_stream_rows_match_sql(spark, name, scale):
     source_dir = os.path.join(data_root(), scale)
     job, columns = CASES[name]
     assert_same_bag(job(spark, source_dir).select(*columns), source_dir, jobs.reference_sql(name))
+
+
+def test_column_defaults_stamp_the_given_load_time(spark):
+    from datetime import datetime, timezone
+
+    from pyspark.sql import functions as F
+
+    source_dir = os.path.join(data_root(), "sf0.01")
+    load_time = datetime(2026, 1, 10, 12, 0, 0, tzinfo=timezone.utc)
+    out = jobs.column_defaults(spark, source_dir, load_time)
+    assert_same_bag(out.select("partition", "offset", "codigo"), source_dir, jobs.reference_sql("column_defaults_rows"))
+    stamps = out.select(F.unix_micros("data_carga").alias("t"), "_version").distinct().collect()
+    assert [(r["t"], r["_version"]) for r in stamps] == [(int(load_time.timestamp()) * 1_000_000, int(load_time.timestamp()))]
