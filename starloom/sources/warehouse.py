@@ -70,66 +70,55 @@ class ParquetTable:
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(self.schema).parquet(self.path)
 
-    def _conform(self, df: DataFrame) -> DataFrame:
-        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
-
-    def _laid_out(self, df: DataFrame) -> DataFrame:
-        df = self._conform(df)
-        if self.partition_by:
-            # Cluster each partition's rows into few files, sorted by key.
-            df = df.repartitionByRange(*[F.col(c) for c in [*self.partition_by, *self.sort_by]])
-            if self.sort_by or self.partition_by:
-                df = df.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        elif self.sort_by:
-            df = df.sortWithinPartitions(*self.sort_by)
-        return df
+    def _write(
+        self,
+        df: DataFrame,
+        mode: str,
+        folder: str = "",
+        partition_by: Sequence[str] | None = None,
+        observation: Observation | None = None,
+    ) -> None:
+        """Write ``df`` below ``folder`` of the table, laid out by partition and key.
+
+        Rows are range-partitioned on (partition columns, sort key) and sorted
+        within each task, so each partition folder gets few files with
+        disjoint, sorted key ranges.  ``observation`` receives ``rows``, the
+        number of rows written; it is attached after the range exchange,
+        whose sampling pass would otherwise count rows a second time.
+        Overwrites are static: every partition below ``folder`` is replaced,
+        including ones ``df`` has no rows for.
+        """
+        partition_by = list(self.partition_by if partition_by is None else partition_by)
+        outer = self._outer(folder)
+        fields = [f for f in self.schema.fields if f.name not in outer]
+        laid = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields])
+        order = [*partition_by, *self.sort_by]
+        if partition_by:
+            laid = laid.repartitionByRange(*[F.col(c) for c in order])
+        if order:
+            laid = laid.sortWithinPartitions(*order)
+        writer = _observed(laid, observation).write.mode(mode)
+        if mode == "overwrite":
+            writer = writer.option("partitionOverwriteMode", "static")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(os.path.join(self.path, folder) if folder else self.path)
 
     def append(self, df: DataFrame, observation: Observation | None = None) -> None:
-        """Append rows; earlier rows are never changed.
-
-        ``observation`` receives ``rows``, the number of rows written.  It is
-        attached after the range exchange, whose sampling pass would
-        otherwise count rows a second time.
-        """
-        writer = _observed(self._laid_out(df), observation).write.mode("append")
-        if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(self.path)
+        """Append rows; earlier rows are never changed."""
+        self._write(df, "append", observation=observation)
 
     def overwrite_folder(
         self, df: DataFrame, folder: str, partition_by: Sequence[str], observation: Observation | None = None
     ) -> None:
-        """Replace everything below one partition folder of the table with ``df``.
-
-        ``folder`` is a partition path relative to the table such as
-        ``ano=2025``; Spark's overwrite of that folder removes all of its
-        sub-partitions, including ones ``df`` has no rows for.
-        """
-        sub_schema = StructType([f for f in self.schema.fields if f.name not in self._outer(folder)])
-        laid = df.select(*[F.col(f.name).cast(f.dataType) for f in sub_schema.fields])
-        if self.sort_by or partition_by:
-            laid = laid.repartitionByRange(*[F.col(c) for c in [*partition_by, *self.sort_by]]).sortWithinPartitions(
-                *partition_by, *self.sort_by
-            )
-        writer = _observed(laid, observation).write.mode("overwrite").option("partitionOverwriteMode", "static")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(os.path.join(self.path, folder))
+        """Replace everything below one partition folder (such as ``ano=2025``) with ``df``."""
+        self._write(df, "overwrite", folder, partition_by, observation)
 
     def append_folder(
         self, df: DataFrame, folder: str, partition_by: Sequence[str], observation: Observation | None = None
     ) -> None:
         """Append ``df`` below one partition folder of the table."""
-        sub_schema = StructType([f for f in self.schema.fields if f.name not in self._outer(folder)])
-        laid = df.select(*[F.col(f.name).cast(f.dataType) for f in sub_schema.fields])
-        if self.sort_by or partition_by:
-            laid = laid.repartitionByRange(*[F.col(c) for c in [*partition_by, *self.sort_by]]).sortWithinPartitions(
-                *partition_by, *self.sort_by
-            )
-        writer = _observed(laid, observation).write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(os.path.join(self.path, folder))
+        self._write(df, "append", folder, partition_by, observation)
 
     @staticmethod
     def _outer(folder: str) -> set[str]:
