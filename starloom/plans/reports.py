@@ -4,6 +4,10 @@ Every report aggregates the fact first (partial aggregation before the
 shuffle, so hot customers or salespeople are pre-reduced) and joins the
 dimension to the aggregated rows, which are far fewer than fact rows.
 Fixed-size dimensions (groups, calendar days) are broadcast.
+
+Each report takes an optional ``fact`` DataFrame, such as the loaded fact
+table read with a filter on its ``ano``/``mes`` partitions; without it the
+fact of every year is built from the source tables.
 """
 
 from __future__ import annotations
@@ -17,8 +21,8 @@ from starloom.operators.merge import sum_by_key
 from starloom.plans.calendar import dim_calendar
 from starloom.plans.dimensions import dim_customer, dim_product_group, dim_salesperson
 from starloom.plans.sales import FACT_COLUMNS, FACT_MEASURES, FACT_SORT_KEY, fact_sales
-from starloom.sources.tables import read_table
 from starloom.functions.dates import month_key
+from starloom.sources.tables import read_table
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
@@ -32,9 +36,9 @@ def all_years_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     return fact_sales(spark, source_dir, year=None)
 
 
-def star_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def star_summary(spark: SparkSession, source_dir: str, fact: DataFrame | None = None) -> DataFrame:
     """Totals by sale year, month and product group, with the group's cleaned name."""
-    fact = all_years_fact(spark, source_dir)
+    fact = all_years_fact(spark, source_dir) if fact is None else fact
     totals = fact.groupBy(
         F.year("data_venda").cast("int").alias("ano"),
         F.month("data_venda").cast("int").alias("mes"),
@@ -53,9 +57,9 @@ def star_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def sales_by_salesperson(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_by_salesperson(spark: SparkSession, source_dir: str, fact: DataFrame | None = None) -> DataFrame:
     """Yearly orders, lines and net per salesperson, labelled with the salesperson's pseudonym."""
-    fact = all_years_fact(spark, source_dir)
+    fact = all_years_fact(spark, source_dir) if fact is None else fact
     totals = fact.groupBy(F.year("data_venda").cast("int").alias("ano"), "fk_id_vendedor").agg(
         F.count_distinct("id_venda").alias("pedidos"),
         F.count(F.lit(1)).alias("linhas"),
@@ -69,9 +73,9 @@ def sales_by_salesperson(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def customer_sales_year(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_sales_year(spark: SparkSession, source_dir: str, fact: DataFrame | None = None) -> DataFrame:
     """Yearly orders, discount and net per customer, with the cleaned legal name."""
-    fact = all_years_fact(spark, source_dir)
+    fact = all_years_fact(spark, source_dir) if fact is None else fact
     totals = fact.groupBy(F.year("data_venda").cast("int").alias("ano"), "fk_id_cliente").agg(
         F.count_distinct("id_venda").alias("pedidos"),
         _sum20("valor_desconto").alias("valor_desconto"),
@@ -85,9 +89,11 @@ def customer_sales_year(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def sales_by_weekday(spark: SparkSession, source_dir: str, as_of: date = date(2026, 1, 10)) -> DataFrame:
+def sales_by_weekday(
+    spark: SparkSession, source_dir: str, as_of: date = date(2026, 1, 10), fact: DataFrame | None = None
+) -> DataFrame:
     """Yearly lines and net by weekday (Sunday = 1) of the calendar day of each sale."""
-    fact = all_years_fact(spark, source_dir)
+    fact = all_years_fact(spark, source_dir) if fact is None else fact
     by_day = fact.groupBy("fk_tempo_id").agg(
         F.count(F.lit(1)).alias("linhas"), F.sum("valor_liquido").alias("valor_liquido")
     )
@@ -98,15 +104,18 @@ def sales_by_weekday(spark: SparkSession, source_dir: str, as_of: date = date(20
     )
 
 
-def period_count(spark: SparkSession, source_dir: str) -> DataFrame:
+def period_count(spark: SparkSession, source_dir: str, fact: DataFrame | None = None) -> DataFrame:
     """Fact rows per sale year present."""
-    fact = all_years_fact(spark, source_dir)
+    fact = all_years_fact(spark, source_dir) if fact is None else fact
     return fact.groupBy(F.year("data_venda").cast("int").alias("ano")).agg(F.count(F.lit(1)).alias("linhas"))
 
 
-def fact_sum_by_key(spark: SparkSession, source_dir: str, measures: list[str] | None = None) -> DataFrame:
+def fact_sum_by_key(
+    spark: SparkSession, source_dir: str, measures: list[str] | None = None, fact: DataFrame | None = None
+) -> DataFrame:
     """Fact rows collapsed per sale month and fact sort key, summing the measures."""
     measures = list(measures or FACT_MEASURES)
-    fact = all_years_fact(spark, source_dir).withColumn("_mes", month_key("data_venda"))
+    fact = all_years_fact(spark, source_dir) if fact is None else fact
+    fact = fact.withColumn("_mes", month_key("data_venda"))
     merged = sum_by_key(fact, ["_mes", *FACT_SORT_KEY], measures)
     return merged.select(*FACT_COLUMNS)

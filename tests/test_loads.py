@@ -91,3 +91,15 @@ def test_fact_does_not_depend_on_shuffle_partitions(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_reports_over_the_loaded_fact_table(spark, sf001, scratch):
+    from starloom.plans import reports
+
+    path = os.path.join(scratch, "fato")
+    for year in (2023, 2024):
+        jobs.fact_year_load(spark, sf001, year, table_path=path, load_time=T1)
+    table = loads.fact_table(path).read(spark).where(F.col("ano").isin(2023, 2024))
+    from_table = reports.star_summary(spark, sf001, fact=table.drop("data_carga", "ano", "mes"))
+    from_source = reports.star_summary(spark, sf001).where(F.col("ano").isin(2023, 2024))
+    assert from_table.exceptAll(from_source).count() == 0 and from_source.exceptAll(from_table).count() == 0
