@@ -15,6 +15,7 @@ CASES = {
     "dim_supplier_rows": (jobs.dim_supplier, ["id_fornecedor", "cpf_cnpj", "razao_social", "nome_fantasia", "fone1"]),
     "dim_product_rows": (jobs.dim_product, ["id", "descricao", "unidade", "custo"]),
     "dim_product_group_rows": (jobs.dim_product_group, ["id", "descricao"]),
+    "dim_salesperson_rows": (jobs.dim_salesperson, ["id_vendedor", "nome"]),
     "product_feed_rows": (jobs.product_feed, ["codigo", "descricao", "unidade", "custo"]),
     "stream_upsert_rows": (jobs.stream_upsert, ["id", "descricao", "unidade", "custo"]),
     "stream_bad_records_rows": (jobs.stream_bad_records, ["partition", "offset", "raw"]),
