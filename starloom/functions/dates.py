@@ -57,18 +57,22 @@ def month_key(d: Column | str) -> Column:
 
 
 def semester(d: Column | str) -> Column:
+    """1 for January-June, 2 for July-December."""
     return F.when(F.month(_col(d)) <= 6, 1).otherwise(2).cast("short")
 
 
 def quarter(d: Column | str) -> Column:
+    """Quarter 1-4."""
     return F.quarter(_col(d)).cast("short")
 
 
 def month_name(d: Column | str) -> Column:
+    """Portuguese month name."""
     return F.element_at(F.array(*[F.lit(n) for n in MONTH_NAMES]), F.month(_col(d)))
 
 
 def month_abbrev(d: Column | str) -> Column:
+    """First three letters of the Portuguese month name."""
     return F.substring(month_name(d), 1, 3)
 
 

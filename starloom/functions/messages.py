@@ -75,6 +75,7 @@ def field_present(v: Column, path: str) -> Column:
 
 
 def is_object(v: Column) -> Column:
+    """True when the VARIANT is a JSON object (false for null)."""
     return F.coalesce(json_kind(v) == "OBJECT", F.lit(False))
 
 

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, DoubleType, FloatType, NumericType, StringType
+from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
 from starloom.functions.text import strip_ws
 
@@ -67,7 +67,3 @@ def keep_latest(df: DataFrame, keys: Sequence[str], order_desc: Sequence[Column
     order = [(F.col(c) if isinstance(c, str) else c).desc_nulls_last() for c in order_desc]
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
-
-
-def decimal_columns(df: DataFrame) -> list[str]:
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, DecimalType)]

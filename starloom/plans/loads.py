@@ -156,18 +156,22 @@ def fact_table(path: str) -> ParquetTable:
 
 
 def customer_table(path: str) -> ParquetTable:
+    """Customer dimension: append table in load-month folders, sorted by id."""
     return ParquetTable(path, CUSTOMER_SCHEMA, partition_by=("mes",), sort_by=("id_cliente",), key=("id_cliente",))
 
 
 def supplier_table(path: str) -> ParquetTable:
+    """Supplier dimension: append table in load-month folders, sorted by id."""
     return ParquetTable(path, SUPPLIER_SCHEMA, partition_by=("mes",), sort_by=("id_fornecedor",), key=("id_fornecedor",))
 
 
 def salesperson_table(path: str) -> ParquetTable:
+    """Salesperson dimension: append table in load-month folders, sorted by id."""
     return ParquetTable(path, SALESPERSON_SCHEMA, partition_by=("mes",), sort_by=("id_vendedor",), key=("id_vendedor",))
 
 
 def product_table(path: str) -> ReplacingTable:
+    """Product dimension: replacing table, the latest load per id wins."""
     return ReplacingTable(
         path, PRODUCT_SCHEMA, sort_by=("id",), key=("id",), version=("data_carga",),
         sequence=("descricao", "unidade", "custo"),
@@ -175,12 +179,14 @@ def product_table(path: str) -> ReplacingTable:
 
 
 def product_group_table(path: str) -> ReplacingTable:
+    """Product-group dimension: replacing table, the latest load per id wins."""
     return ReplacingTable(
         path, PRODUCT_GROUP_SCHEMA, sort_by=("id",), key=("id",), version=("data_carga",), sequence=("descricao",)
     )
 
 
 def user_table(path: str) -> ReplacingTable:
+    """User dimension: replacing table, the latest change per username wins."""
     return ReplacingTable(
         path, USER_SCHEMA, sort_by=("username",), key=("username",), version=("data_carga",),
         sequence=("password", "email"),
@@ -192,6 +198,7 @@ def user_table(path: str) -> ReplacingTable:
 
 @dataclass
 class LoadResult:
+    """Row counts of one dimension load."""
     table: str
     source_rows: int
     processed_rows: int
@@ -199,9 +206,11 @@ class LoadResult:
 
     @property
     def counts_agree(self) -> bool:
+        """Whether the table holds exactly the processed rows."""
         return self.target_rows == self.processed_rows
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
+        """The counts as a one-row audit DataFrame."""
         row = (self.table, self.source_rows, self.processed_rows, self.target_rows, self.counts_agree)
         return spark.createDataFrame([row], AUDIT_SCHEMA)
 
@@ -239,6 +248,7 @@ def _with_load_month(df: DataFrame) -> DataFrame:
 
 
 def load_customers(spark: SparkSession, source_dir: str, table: ParquetTable, load_time: datetime) -> LoadResult:
+    """Audited load of the customer dimension."""
     cliente = read_table(spark, source_dir, "cliente")
     return audited_load(
         spark, "dim_cliente", cliente, lambda df: _with_load_month(dimensions.dim_customer(df, load_time)), table
@@ -246,6 +256,7 @@ def load_customers(spark: SparkSession, source_dir: str, table: ParquetTable, lo
 
 
 def load_suppliers(spark: SparkSession, source_dir: str, table: ParquetTable, load_time: datetime) -> LoadResult:
+    """Audited load of the supplier dimension."""
     src = read_table(spark, source_dir, "fornecedores")
     return audited_load(
         spark, "dim_fornecedor", src, lambda df: _with_load_month(dimensions.dim_supplier(df, load_time)), table
@@ -279,6 +290,7 @@ def load_salespeople(
 
 
 def load_products(spark: SparkSession, source_dir: str, table: ReplacingTable, load_time: datetime) -> LoadResult:
+    """Audited load of the product dimension."""
     skus = read_table(spark, source_dir, "skus")
     produtos = read_table(spark, source_dir, "produtos")
     cores = read_table(spark, source_dir, "cores")
@@ -293,6 +305,7 @@ def load_products(spark: SparkSession, source_dir: str, table: ReplacingTable, l
 
 
 def load_product_groups(spark: SparkSession, source_dir: str, table: ReplacingTable, load_time: datetime) -> LoadResult:
+    """Audited load of the product-group dimension."""
     grupos = read_table(spark, source_dir, "grupos")
     return audited_load(
         spark, "dim_produto_grupo", grupos, lambda df: dimensions.dim_product_group(df, load_time), table
@@ -300,6 +313,7 @@ def load_product_groups(spark: SparkSession, source_dir: str, table: ReplacingTa
 
 
 def load_users(spark: SparkSession, source_dir: str, table: ReplacingTable) -> LoadResult:
+    """Audited load of the user change history."""
     usuarios = read_table(spark, source_dir, "usuarios")
     return audited_load(
         spark, "dim_usuario", usuarios, lambda df: df.select("username", "password", "email", "data_carga"), table

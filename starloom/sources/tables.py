@@ -33,6 +33,7 @@ SOURCE_TABLES = (
 
 
 def table_path(source_dir: str, name: str) -> str:
+    """The Parquet file of a source table."""
     return os.path.join(source_dir, f"{name}.parquet")
 
 

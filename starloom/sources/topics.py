@@ -49,6 +49,7 @@ class Topic:
 
     @property
     def is_kafka(self) -> bool:
+        """Whether the topic lives on a Kafka cluster."""
         return bool(self.bootstrap_servers)
 
 

@@ -55,6 +55,7 @@ class ParquetTable:
     key: Sequence[str] = field(default_factory=tuple)
 
     def exists(self, spark: SparkSession) -> bool:
+        """Whether the table folder exists."""
         return _exists(spark, self.path, self.schema)
 
     def create(self, spark: SparkSession, recreate: bool = False) -> None:
@@ -68,6 +69,7 @@ class ParquetTable:
             writer.parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """Every stored row, read with the declared schema."""
         return spark.read.schema(self.schema).parquet(self.path)
 
     def _write(
@@ -133,6 +135,7 @@ class ReplacingTable(ParquetTable):
     sequence: Sequence[str] = ()
 
     def current(self, spark: SparkSession, per_partition: bool = False) -> DataFrame:
+        """One row per key (per key and partition with ``per_partition``)."""
         keys = [*self.key, *(self.partition_by if per_partition else ())]
         return latest_by_key(self.read(spark), keys, self.version, self.sequence)
 

@@ -96,6 +96,7 @@ def document_sink(
 
 
 def read_documents(spark: SparkSession, store_path: str) -> DataFrame:
+    """Every stored document."""
     return spark.read.schema(DOCUMENT_SCHEMA).parquet(store_path).drop("batch_id")
 
 
