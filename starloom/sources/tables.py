@@ -143,7 +143,8 @@ def read_jdbc_chunked(
 def key_bounds(spark: SparkSession, url: str, table: str, key: str, properties: dict[str, str] | None = None):
     """Smallest and largest key of a database table, computed at the source."""
     row = read_jdbc_query(spark, url, f"SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}", properties).first()
-    return row["LO"] if "LO" in row else row["lo"], row["HI"] if "HI" in row else row["hi"]
+    values = {name.lower(): value for name, value in row.asDict().items()}
+    return values["lo"], values["hi"]
 
 
 def register_federated_view(
