@@ -141,7 +141,11 @@ def read_jdbc_chunked(
 
 
 def key_bounds(spark: SparkSession, url: str, table: str, key: str, properties: dict[str, str] | None = None):
-    """Smallest and largest key of a database table, computed at the source."""
+    """Smallest and largest key of a database table, computed at the source.
+
+    ``key`` is written into the source query as given, quoted if the
+    database needs it.
+    """
     row = read_jdbc_query(spark, url, f"SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}", properties).first()
     values = {name.lower(): value for name, value in row.asDict().items()}
     return values["lo"], values["hi"]
