@@ -205,3 +205,28 @@ def test_compaction_keeps_the_merged_result(spark, scratch):
         expected = once.select(*cols)
         assert compacted.exceptAll(expected).count() == 0 and expected.exceptAll(compacted).count() == 0
         assert stream.log(spark, new).count() < len(full)
+
+
+def test_retries_are_bounded():
+    from starloom.streaming.runner import with_retries
+
+    calls = []
+
+    def flaky():
+        calls.append(1)
+        if len(calls) < 3:
+            raise OSError("store unavailable")
+
+    with_retries(flaky, retries=3, delay_seconds=0)
+    assert len(calls) == 3
+
+    def broken():
+        calls.append(1)
+        raise OSError("store down")
+
+    calls.clear()
+    import pytest
+
+    with pytest.raises(OSError):
+        with_retries(broken, retries=3, delay_seconds=0)
+    assert len(calls) == 4
