@@ -29,9 +29,9 @@ def test_no_python_evaluation_in_jobs(spark, sf01):
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text and "PythonUDF" not in text
 
 
-def test_dedupe_limits_groups_before_the_shuffle(spark, sf01):
-    text = plan_text(jobs.dedupe_keep_first_job(spark, sf01))
-    assert "WindowGroupLimit" in text
+def test_dedupe_and_latest_limit_groups_before_the_shuffle(spark, sf01):
+    for job in (jobs.dedupe_keep_first_job, jobs.latest_by_key, jobs.dim_user, jobs.stream_upsert):
+        assert "WindowGroupLimit" in plan_text(job(spark, sf01))
 
 
 def test_lookups_are_broadcast(spark, sf01):
