@@ -10,6 +10,7 @@ return what they wrote, read back.
 from __future__ import annotations
 
 import os
+import uuid
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -254,6 +255,19 @@ def concat_description_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return joined.select("sku", concat_description("descricao_fiscal", "cor_descricao", "tamanho").alias("descricao"))
 
 
+def federated_orders_by_year(
+    spark: SparkSession, source_dir: str, url: str, table: str = "PEDIDOS", properties: dict[str, str] | None = None
+) -> DataFrame:
+    """Orders per year read through a federated view of a source database, with line counts from Parquet.
+
+    The database table is registered as a view and read at execution time,
+    not copied first; its columns are matched by name, case-insensitively.
+    """
+    view = tables.register_federated_view(spark, f"pedidos_fonte_{uuid.uuid4().hex[:8]}", url, table, properties)
+    orders = view.select(F.col("pedido"), F.col("data_venda"))
+    return reports.orders_by_year(orders, _t(spark, source_dir, "pedido_itens", ["pedido"]))
+
+
 def scan_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customer columns of every source row, unchanged."""
     return tables.scan_table(spark, source_dir, "cliente", ["id_cliente", "cpf_cnpj", "nome_fantasia", "razao_social"])

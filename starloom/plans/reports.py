@@ -119,3 +119,16 @@ def fact_sum_by_key(
     fact = fact.withColumn("_mes", month_key("data_venda"))
     merged = sum_by_key(fact, ["_mes", *FACT_SORT_KEY], measures)
     return merged.select(*FACT_COLUMNS)
+
+
+def orders_by_year(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Orders per sale year with their line counts (undated orders under a null year).
+
+    Lines are counted per order first (combined map-side), so the join
+    carries one row per order rather than every line.
+    """
+    per_order = lines.groupBy("pedido").agg(F.count(F.lit(1)).alias("linhas"))
+    joined = orders.select("pedido", "data_venda").join(per_order, "pedido", "left")
+    return joined.groupBy(F.year("data_venda").cast("int").alias("ano")).agg(
+        F.count(F.lit(1)).alias("pedidos"), F.coalesce(F.sum("linhas"), F.lit(0)).cast("long").alias("linhas")
+    )
