@@ -59,14 +59,20 @@ class ParquetTable:
         return _exists(spark, self.path, self.schema)
 
     def create(self, spark: SparkSession, recreate: bool = False) -> None:
-        """Create the table if absent; ``recreate`` first empties it of every row."""
-        if recreate or not self.exists(spark):
-            empty = spark.createDataFrame([], self.schema)
+        """Create the table if absent; ``recreate`` first empties it of every row.
+
+        Without ``recreate`` the empty write uses mode ``ignore``, which does
+        nothing when the table folder already exists.
+        """
+        empty = spark.createDataFrame([], self.schema)
+        if recreate:
             # Static mode: an overwrite removes every existing partition.
             writer = empty.write.mode("overwrite").option("partitionOverwriteMode", "static")
-            if self.partition_by:
-                writer = writer.partitionBy(*self.partition_by)
-            writer.parquet(self.path)
+        else:
+            writer = empty.write.mode("ignore")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every stored row, read with the declared schema."""

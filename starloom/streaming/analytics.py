@@ -41,6 +41,11 @@ def traffic_by_hour(messages: DataFrame, lateness: str = "3 days") -> DataFrame:
     )
 
 
+# The state holds one row per hour window and topic, whatever the message
+# volume, so a small fixed number of state partitions suits any scale.
+STATE_PARTITIONS = 16
+
+
 def topic_traffic_stream(
     spark: SparkSession,
     location: str,
@@ -49,7 +54,17 @@ def topic_traffic_stream(
     checkpoint: str,
     lateness: str = "3 days",
     available_now: bool = True,
+    state_partitions: int = STATE_PARTITIONS,
 ):
-    """Stream every topic in a file log into hourly traffic rows (append mode, finalised windows)."""
+    """Stream every topic in a file log into hourly traffic rows (append mode, finalised windows).
+
+    The number of state partitions is fixed when the query first starts
+    (it is kept in the checkpoint); the session setting is restored after.
+    """
     stream = spark.readStream.schema(TOPIC_SCHEMA).option("pathGlobFilter", files).parquet(location)
-    return file_sink(traffic_by_hour(stream, lateness), table_path, checkpoint, available_now)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return file_sink(traffic_by_hour(stream, lateness), table_path, checkpoint, available_now)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
