@@ -29,6 +29,7 @@ from starloom.plans import dimensions
 from starloom.plans.sales import (
     FACT_COLUMNS,
     FACT_SORT_KEY,
+    FACT_SOURCE_COLUMNS,
     allocated_lines,
     fact_rows,
     join_inner,
@@ -326,7 +327,7 @@ def load_users(spark: SparkSession, source_dir: str, table: ReplacingTable) -> L
 def fact_extract(spark: SparkSession, source_dir: str, year: int) -> tuple[DataFrame, Observation]:
     """Fact rows of one year and an observation of the nulls found before filling."""
     allocated = allocated_lines(join_inner(spark, source_dir, year))
-    reported, nulls = null_report(allocated, f"fact_nulls_{year}")
+    reported, nulls = null_report(allocated, f"fact_nulls_{year}", FACT_SOURCE_COLUMNS)
     return fact_rows(reported), nulls
 
 

@@ -41,6 +41,10 @@ FACT_COLUMNS = [
     "data_venda",
 ]
 FACT_MEASURES = ["quantidade_vendida", "valor_desconto", "valor_liquido"]
+# Allocated-line columns that become fact columns, in fact order.
+FACT_SOURCE_COLUMNS = [
+    "pedido", "item", "cliente", "vendedor", "sku", "grupo", "data_venda", "qtd", "preco", "valor_desconto", "valor_liquido",
+]
 FACT_SORT_KEY = ["fk_tempo_id", "fk_id_cliente", "fk_id_produto", "id_venda", "numero_item"]
 
 
@@ -125,14 +129,16 @@ def fact_rows(allocated: DataFrame) -> DataFrame:
     )
 
 
-def null_report(df: DataFrame, name: str = "null_report") -> tuple[DataFrame, Observation]:
-    """Attach per-column null counts, gathered while the rows are produced.
+def null_report(
+    df: DataFrame, name: str = "null_report", columns: list[str] | None = None
+) -> tuple[DataFrame, Observation]:
+    """Attach per-column null counts (all columns, or ``columns``), gathered while the rows are produced.
 
     Returns the same rows and an ``Observation`` whose ``get`` holds
     ``{column: nulls}`` once an action has run; no extra pass is made.
     """
     observation = Observation(name)
-    metrics = [F.count_if(F.col(c).isNull()).alias(c) for c in df.columns]
+    metrics = [F.count_if(F.col(c).isNull()).alias(c) for c in (columns or df.columns)]
     return df.observe(observation, *metrics), observation
 
 
