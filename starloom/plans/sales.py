@@ -7,9 +7,12 @@ Plan shape (one lazy plan, nothing collected):
   planner measures the filtered orders as small) and SKUs on ``sku``
   (broadcast when small, else sort-merge with skew splitting of hot SKUs);
 * the order total is an aggregate over the joined lines, partially combined
-  before its shuffle and joined back on ``pedido`` with the partitioning the
-  join already produced;
-* the discount is shared in exact integer arithmetic.
+  before its shuffle and joined back on ``pedido``; orders with very many
+  lines get their totals by broadcast and their rows are salted, so no
+  single task carries a huge order (small totals are broadcast outright by
+  adaptive execution);
+* the discount is shared exactly: a double-precision rounding where it is
+  provably right, exact scaled integers near half cents.
 """
 
 from __future__ import annotations
