@@ -10,6 +10,7 @@ select theirs by the ``topic`` column, which the Parquet scan pushes down.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -89,6 +90,35 @@ def stream_topic(spark: SparkSession, topic: Topic, max_files_per_trigger: int |
     return reader.parquet(topic.location).where(F.col("topic") == topic.name)
 
 
+OFFSETS_FOLDER = "_offsets"
+_OFFSETS_SCHEMA = "partition int, _last long"
+
+
+def _missing_path(err: Exception) -> bool:
+    return "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err)
+
+
+def last_offsets(spark: SparkSession, topic: Topic) -> DataFrame:
+    """The highest offset per partition of a file topic (one row per partition).
+
+    Read from the topic's ``_offsets`` record (a few rows per publish) when
+    ``publish`` has kept one, else by scanning the log's partition and
+    offset columns; an absent topic has none.
+    """
+    record = os.path.join(topic.location, OFFSETS_FOLDER)
+    try:
+        return spark.read.schema(_OFFSETS_SCHEMA).parquet(record).groupBy("partition").agg(F.max("_last").alias("_last"))
+    except Exception as err:
+        if not _missing_path(err):
+            raise
+    try:
+        return read_topic(spark, topic).groupBy("partition").agg(F.max("offset").alias("_last"))
+    except Exception as err:
+        if not _missing_path(err):
+            raise
+    return spark.createDataFrame([], _OFFSETS_SCHEMA)
+
+
 def publish(
     messages: DataFrame,
     topic: Topic,
@@ -99,9 +129,11 @@ def publish(
 
     Messages go to a partition chosen by hashing the key, so one key's
     messages stay in one partition.  For file topics each partition's
-    offsets continue after the highest offset already in the log; they are
+    offsets continue after the highest offset already used; they are
     assigned from a distributed total order (by partition, then
-    ``order_by``), never by numbering one partition in a single task.
+    ``order_by``), never by numbering one partition in a single task.  The
+    new highest offsets are recorded before the messages are written, so a
+    failed write leaves a gap in the offsets, never a reused one.
     """
     spark = messages.sparkSession
     keyed = messages.select(
@@ -118,17 +150,11 @@ def publish(
             .save()
         )
         return
-    stamped = keyed.withColumn(
-        "partition", F.pmod(F.xxhash64("key"), F.lit(topic.partitions)).cast("int")
-    )
-    try:
-        existing = read_topic(spark, topic).groupBy("partition").agg(F.max("offset").alias("_last"))
-    except Exception as err:  # an empty or not yet created topic folder
-        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-            raise
-        existing = spark.createDataFrame([], "partition int, _last long")
+    stamped = keyed.withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(topic.partitions)).cast("int"))
+    # One row per topic partition, materialised so that recording the new
+    # offsets below cannot change the base the messages are numbered from.
+    existing = last_offsets(spark, topic).checkpoint(eager=True)
     numbered = with_position(stamped, ["partition", "_order"], "_pos")
-    # One row per topic partition: both lookups below have a proven small size.
     firsts = numbered.groupBy("partition").agg(F.min("_pos").alias("_first"))
     rows = (
         numbered.join(F.broadcast(firsts), "partition")
@@ -142,4 +168,6 @@ def publish(
             (F.lit(publish_time).cast("timestamp") if publish_time else F.current_timestamp()).alias("timestamp"),
         )
     )
+    new_last = rows.groupBy("partition").agg(F.max("offset").alias("_last"))
+    new_last.write.mode("append").parquet(os.path.join(topic.location, OFFSETS_FOLDER))
     rows.write.mode("append").parquet(topic.location)
