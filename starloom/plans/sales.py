@@ -78,15 +78,18 @@ def join_inner(spark: SparkSession, source_dir: str, year: int | None = None) ->
 def unmatched_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines the inner joins drop, with the reason: 'pedido' (no such order) else 'sku'.
 
-    Written as two anti joins so matched lines are never materialised twice.
+    One pass over the lines: order numbers and SKU ids are unique in their
+    tables, so left joins to their key columns flag each line without
+    duplicating it, and only unmatched lines are kept.
     """
     lines = read_table(spark, source_dir, "pedido_itens", ["pedido", "item", "sku"])
-    orders = read_table(spark, source_dir, "pedidos", ["pedido"])
-    skus = read_table(spark, source_dir, "skus", ["sku"])
-    no_order = lines.join(orders, "pedido", "left_anti").withColumn("motivo", F.lit("pedido"))
-    with_order = lines.join(orders, "pedido", "left_semi")
-    no_sku = with_order.join(skus, "sku", "left_anti").withColumn("motivo", F.lit("sku"))
-    return no_order.unionByName(no_sku).select("pedido", "item", "sku", "motivo")
+    orders = read_table(spark, source_dir, "pedidos", ["pedido"]).withColumn("_order", F.lit(True))
+    skus = read_table(spark, source_dir, "skus", ["sku"]).withColumn("_sku", F.lit(True))
+    flagged = lines.join(orders, "pedido", "left").join(skus, "sku", "left")
+    missing = flagged.where(F.col("_order").isNull() | F.col("_sku").isNull())
+    return missing.select(
+        "pedido", "item", "sku", F.when(F.col("_order").isNull(), "pedido").otherwise("sku").alias("motivo")
+    )
 
 
 def with_gross_and_total(joined: DataFrame) -> DataFrame:
