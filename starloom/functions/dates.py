@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starloom.functions.text import _col
+from starloom.functions.text import as_column
 
 # Portuguese month names, January to December.
 MONTH_NAMES = [
@@ -35,40 +35,40 @@ def in_year(ts: Column | str, year: int) -> Column:
     Written as a range on the column itself so it reaches the Parquet scan
     as a pushed filter (``year(ts) = y`` would not).
     """
-    c = _col(ts)
+    c = as_column(ts)
     return (c >= year_start(year)) & (c < year_start(year + 1))
 
 
 def truncate_seconds(ts: Column | str) -> Column:
     """Drop the sub-second part (never rounding up), keeping the wall-clock type."""
-    return F.date_trunc("second", _col(ts)).cast("timestamp_ntz")
+    return F.date_trunc("second", as_column(ts)).cast("timestamp_ntz")
 
 
 def day_key(d: Column | str) -> Column:
     """Integer ``yyyyMMdd`` of a date or wall-clock timestamp, as a long."""
-    c = _col(d)
+    c = as_column(d)
     return (F.year(c) * 10000 + F.month(c) * 100 + F.dayofmonth(c)).cast("long")
 
 
 def month_key(d: Column | str) -> Column:
     """Integer ``yyyyMM`` of a date or timestamp."""
-    c = _col(d)
+    c = as_column(d)
     return (F.year(c) * 100 + F.month(c)).cast("int")
 
 
 def semester(d: Column | str) -> Column:
     """1 for January-June, 2 for July-December."""
-    return F.when(F.month(_col(d)) <= 6, 1).otherwise(2).cast("short")
+    return F.when(F.month(as_column(d)) <= 6, 1).otherwise(2).cast("short")
 
 
 def quarter(d: Column | str) -> Column:
     """Quarter 1-4."""
-    return F.quarter(_col(d)).cast("short")
+    return F.quarter(as_column(d)).cast("short")
 
 
 def month_name(d: Column | str) -> Column:
     """Portuguese month name."""
-    return F.element_at(F.array(*[F.lit(n) for n in MONTH_NAMES]), F.month(_col(d)))
+    return F.element_at(F.array(*[F.lit(n) for n in MONTH_NAMES]), F.month(as_column(d)))
 
 
 def month_abbrev(d: Column | str) -> Column:
@@ -78,7 +78,7 @@ def month_abbrev(d: Column | str) -> Column:
 
 def weekday_number(d: Column | str, legacy_weekday: bool = False) -> Column:
     """1 = Sunday .. 7 = Saturday; with ``legacy_weekday``, 1 = Monday .. 7 = Sunday."""
-    c = _col(d)
+    c = as_column(d)
     n = F.weekday(c) + 1 if legacy_weekday else F.dayofweek(c)
     return n.cast("short")
 
@@ -99,5 +99,5 @@ def weekend_flag(d: Column | str, legacy_weekday: bool = False) -> Column:
 
 def week_of_year(d: Column | str) -> Column:
     """Sunday-first week number 0..53; days before the first Sunday are week 0 (not ISO)."""
-    c = _col(d)
+    c = as_column(d)
     return F.floor((F.dayofyear(c) + 7 - F.dayofweek(c)) / 7).cast("short")

@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starloom.functions.text import _col
+from starloom.functions.text import as_column
 
 INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
@@ -32,13 +32,13 @@ EPOCH_SECONDS = r"^\d+$"
 
 def to_json_object(fields: Mapping[str, Column | str]) -> Column:
     """A JSON object text of ``fields`` in order; null fields are written as ``null``."""
-    cols = [(_col(v) if not isinstance(v, str) else F.col(v)).alias(k) for k, v in fields.items()]
+    cols = [(as_column(v) if not isinstance(v, str) else F.col(v)).alias(k) for k, v in fields.items()]
     return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
 
 
 def wall_clock_text(ts: Column | str) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` plus a fraction when there is one."""
-    return _col(ts).cast("timestamp_ntz").cast("string")
+    return as_column(ts).cast("timestamp_ntz").cast("string")
 
 
 # --- decoding -------------------------------------------------------------------------
@@ -50,12 +50,12 @@ def utf8(c: Column | str) -> Column:
     A message cut inside a multi-byte character is not valid UTF-8; its
     invalid sequences become U+FFFD instead of failing the whole batch.
     """
-    return F.make_valid_utf8(_col(c).cast("string"))
+    return F.make_valid_utf8(as_column(c).cast("string"))
 
 
 def parse_json(text: Column | str) -> Column:
     """The text as a VARIANT; null for invalid JSON or null text."""
-    return F.try_parse_json(_col(text))
+    return F.try_parse_json(as_column(text))
 
 
 def json_kind(v: Column) -> Column:
@@ -145,7 +145,7 @@ def split_keyed_line(line: Column | str, separator: str = ":", keyed: bool = Tru
     A line without the separator, or any line when not ``keyed``, gives a
     null key and the whole line as value.  Nothing is trimmed.
     """
-    text = _col(line)
+    text = as_column(line)
     if not keyed:
         return F.lit(None).cast("string"), text
     pos = F.instr(text, separator)

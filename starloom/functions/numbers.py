@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starloom.functions.text import _col
+from starloom.functions.text import as_column
 
 # A plain decimal number: optional sign, digits, optional '.' and fraction,
 # surrounded by optional blanks.  Comma decimals, thousands separators,
@@ -23,8 +23,8 @@ def parse_plain_decimal(c: Column | str, precision: int = 10, scale: int = 4) ->
     Only plain numbers are accepted, and a number that does not fit the type
     gives null rather than an error.
     """
-    text = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
-    wide = F.when(_col(c).rlike(PLAIN_DECIMAL), text.try_cast("decimal(38,8)"))
+    text = F.regexp_replace(as_column(c), r"^\s+|\s+$", "")
+    wide = F.when(as_column(c).rlike(PLAIN_DECIMAL), text.try_cast("decimal(38,8)"))
     return _fit_decimal(wide, precision, scale)
 
 
@@ -40,7 +40,7 @@ def checked_unsigned(c: Column | str, bits: int, name: str) -> Column:
 
     Anything else raises, failing the job: keys are never wrapped or zeroed.
     """
-    col = _col(c)
+    col = as_column(c)
     upper = UNSIGNED_MAX[bits]
     ok = col.isNotNull() & (col >= 0)
     if upper is not None:
@@ -54,7 +54,7 @@ def checked_unsigned(c: Column | str, bits: int, name: str) -> Column:
 
 def checked_decimal(c: Column | str, precision: int, scale: int, name: str) -> Column:
     """Cast to ``decimal(precision, scale)``, raising when a value does not fit."""
-    col = _col(c)
+    col = as_column(c)
     bound = Decimal(10) ** (precision - scale)
     rounded = F.round(col, scale)
     return F.when(col.isNull(), F.lit(None).cast(f"decimal({precision},{scale})")).when(
@@ -64,7 +64,7 @@ def checked_decimal(c: Column | str, precision: int, scale: int, name: str) -> C
 
 def scaled_integer(c: Column | str, scale: int) -> Column:
     """``c * 10**scale`` as an exact ``decimal(38,0)``; ``c`` must have at most ``scale`` places."""
-    return (_col(c) * F.lit(Decimal(10) ** scale)).cast("decimal(38,0)")
+    return (as_column(c) * F.lit(Decimal(10) ** scale)).cast("decimal(38,0)")
 
 
 def round_ratio_half_away(numerator: Column, denominator: Column) -> Column:

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starloom.functions.text import _col, is_blank, split_ws, strip_ws
+from starloom.functions.text import as_column, is_blank, split_ws, strip_ws
 
 # 2**96, 2**64 and 2**32 modulo 10,000: the weights that reduce a 128-bit
 # number written as four 32-bit digits h0..h3 modulo 10,000.
@@ -43,7 +43,7 @@ def bucket_label(stripped: Column, prefix: str) -> Column:
 
 
 def _guarded(name: Column | str, method: Callable[[Column], Column]) -> Column:
-    raw = _col(name)
+    raw = as_column(name)
     return F.when(raw.isNull() | is_blank(raw), raw).otherwise(method(strip_ws(raw)))
 
 

@@ -22,13 +22,14 @@ WHITESPACE = "".join(chr(c) for c in WHITESPACE_CODEPOINTS)
 WHITESPACE_CLASS = "[" + "".join(f"\\x{{{c:04x}}}" for c in WHITESPACE_CODEPOINTS) + "]"
 
 
-def _col(c: Column | str) -> Column:
+def as_column(c: Column | str) -> Column:
+    """A column given by name or as an expression."""
     return F.col(c) if isinstance(c, str) else c
 
 
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing white space; null stays null."""
-    return F.btrim(_col(c), F.lit(WHITESPACE))
+    return F.btrim(as_column(c), F.lit(WHITESPACE))
 
 
 def is_blank(c: Column | str) -> Column:
@@ -38,12 +39,12 @@ def is_blank(c: Column | str) -> Column:
 
 def split_ws(c: Column | str) -> Column:
     """Tokens of already-stripped text, split at runs of white space."""
-    return F.split(_col(c), WHITESPACE_CLASS + "+")
+    return F.split(as_column(c), WHITESPACE_CLASS + "+")
 
 
 def fill_text(c: Column | str) -> Column:
     """Null text becomes the empty string."""
-    return F.coalesce(_col(c), F.lit(""))
+    return F.coalesce(as_column(c), F.lit(""))
 
 
 def clean_text(c: Column | str) -> Column:
@@ -57,4 +58,4 @@ def concat_description(product: Column | str, colour: Column | str, size: Column
     A null product gives null.  The gaps of missing parts stay, so a missing
     colour leaves two spaces (``concat_ws`` would drop them).
     """
-    return F.concat(_col(product), F.lit(" "), fill_text(colour), F.lit(" "), fill_text(size))
+    return F.concat(as_column(product), F.lit(" "), fill_text(colour), F.lit(" "), fill_text(size))
