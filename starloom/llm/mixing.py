@@ -106,6 +106,12 @@ def mix_sources(
     )
 
 
+def take_mix(docs: DataFrame) -> DataFrame:
+    """The mix itself: rows of ``docs``, unchanged, each as often as the mix takes the whole document."""
+    mixed = mix_sources(docs, whole_documents=True).where("copies > 0")
+    return mixed.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")
+
+
 def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The mix over the whole ``documents`` table: what it takes of every document."""
     docs = read_corpus(spark, source_dir, "documents").select("doc_id", "text", "source")

@@ -263,6 +263,12 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     )
 
 
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that stay when one document of each class does, unchanged.  See ``near_duplicates``."""
+    dropped = materialize(near_duplicates(docs).where("not kept").select("doc_id"), "dropped-copies")
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+
+
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Near-duplicate classes over the whole ``documents`` table."""
     return near_duplicates(read_corpus(spark, source_dir, "documents").select("doc_id", "text"))

@@ -1,9 +1,9 @@
 """Hashes of words and of word sequences, for many texts at a time.
 
-A word is a run of characters other than ASCII white space, in lower case.
-Its hash is a polynomial over its bytes.  With running sums of the bytes
-times powers of the base, every word's hash takes one subtraction and one
-multiplication, so whole batches of texts are hashed without a loop.
+A word is a run of characters without separators, in lower case.  Its hash is
+a polynomial over its bytes.  With running sums of the bytes times powers of
+the base, every word's hash takes one subtraction and one multiplication, so
+whole batches of texts are hashed without a loop.
 """
 
 from __future__ import annotations
@@ -16,8 +16,9 @@ import numpy as np
 SLICE_CHARS = 1 << 20
 _BASE = 0x100000001B3
 _STEP = 0x9E3779B97F4A7C15
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Which bytes separate words: ASCII white space, or everything in ASCII but letters and digits.
+WHITE_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+NOT_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
 def finish(x: np.ndarray) -> np.ndarray:
@@ -35,7 +36,8 @@ def _powers(base: int, n: int) -> np.ndarray:
 class WordHasher:
     """Keeps the powers it has computed, for the next group of texts."""
 
-    def __init__(self) -> None:
+    def __init__(self, separators: np.ndarray = WHITE_SPACE) -> None:
+        self._separators = separators
         self._up = self._down = np.ones(1, np.uint64)
 
     def words(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -46,7 +48,7 @@ class WordHasher:
             self._up, self._down = _powers(_BASE, len(data)), _powers(pow(_BASE, -1, 1 << 64), len(data))
         sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum((data.astype(np.uint64) + np.uint64(1)) * self._up[: len(data)], out=sums[1:])
-        space = np.concatenate([[True], _SPACE[data], [True]])
+        space = np.concatenate([[True], self._separators[data], [True]])
         borders = np.flatnonzero(space[1:] != space[:-1])
         starts, ends = borders[::2], borders[1::2]
         text_starts = np.cumsum([0, *(len(e) + 1 for e in encoded)])
