@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starloom.llm.storage import materialize
@@ -28,17 +28,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     of their size, each node is linked to its component's smallest one only.
     """
     a, b = F.col("a"), F.col("b")
-    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    edges = materialize(edges, "links")
+    edges = links.select("a", "b")
     signature = None
     while True:
-        both = edges.select("a", "b").union(edges.select(b.alias("a"), a.alias("b")))
-        large = _stars(both).where(b >= a).select(b.alias("a"), F.least("a", "least").alias("b")).distinct()
-        small = _stars(large)
-        edges = materialize(
-            small.select(b.alias("a"), F.col("least").alias("b")).union(small.select("a", F.col("least").alias("b"))).distinct(), "links"
-        )
-        now = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if now == signature:
+        both = edges.union(edges.select(b.alias("a"), a.alias("b")))
+        large = _stars(both).where(b >= a).select(b.alias("a"), F.least("a", "least").alias("b"))
+        small = _stars(large).select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b")).distinct()
+        seen = Observation()
+        edges = materialize(small.observe(seen, F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("a", "b") % (1 << 40)).alias("hash")), "links")
+        if seen.get == signature:
             return edges.groupBy(a.alias("node")).agg(F.min("b").alias("component"))
-        signature = now
+        signature = seen.get

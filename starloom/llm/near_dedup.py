@@ -41,6 +41,7 @@ BANDS = 10
 DRAWS_PER_BAND = 3
 #: Counters for document frequencies (4 MB).
 COUNTERS_LOG2 = 20
+PIECES = 64
 #: A shingle that only one text has weighs this much more than one that all texts have.
 RARITY = 0.25
 
@@ -78,18 +79,23 @@ def document_frequencies(docs: DataFrame) -> np.ndarray:
     """The weight of each counter's shingles by their document frequency, over all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, hasher, n = np.zeros((1 << COUNTERS_LOG2) + 1, np.uint32), WordHasher(), 0
+        counts, hasher, n = np.zeros(1 << COUNTERS_LOG2, np.uint32), WordHasher(), 0
         for batch in batches:
             texts = batch.column(0).to_pylist()
             n += len(texts)
             for start, end in text_groups(texts):
-                counts[:-1] += np.bincount(WeightedShingles(hasher, texts[start:end]).counters, minlength=1 << COUNTERS_LOG2).astype(np.uint32)
-        counts[-1] = n
-        yield pa.RecordBatch.from_pydict({"counts": [counts.tobytes()]}, schema=pa.schema([("counts", pa.binary())]))
-
-    counted = docs.select("text").mapInArrow(count, "counts binary").rdd.map(lambda r: np.frombuffer(r.counts, np.uint32).astype(np.float64))
-    total = counted.treeReduce(np.add)
-    counts, n = total[:-1], max(2.0, total[-1])
+                counts += np.bincount(WeightedShingles(hasher, texts[start:end]).counters, minlength=1 << COUNTERS_LOG2).astype(np.uint32)
+        # In pieces, so that sums are spread over tasks and the driver gets one table, however many partitions there are.
+        for number, piece in enumerate(np.split(counts, PIECES)):
+            yield pa.RecordBatch.from_pydict({"piece": [number], "counts": [piece.tobytes()], "n": [n if number == 0 else 0]}, schema=schema)
+
+    schema = pa.schema([("piece", pa.int64()), ("counts", pa.binary()), ("n", pa.int64())])
+    pieces = docs.select("text").mapInArrow(count, "piece long, counts binary, n long").rdd
+    sums = pieces.map(lambda r: (r.piece, (np.frombuffer(r.counts, np.uint32).astype(np.uint64), r.n)))
+    sums = dict(sums.reduceByKey(lambda x, y: (x[0] + y[0], x[1] + y[1])).collect())
+    if not sums:
+        return np.ones(1 << COUNTERS_LOG2, np.float32)
+    counts, n = np.concatenate([sums[i][0] for i in range(PIECES)]).astype(np.float32), max(2, sums[0][1])
     frequency = np.clip(counts - counts.mean(), 1, n)
     return (1 + RARITY * (1 - np.log(frequency) / np.log(n))).astype(np.float32)
 
@@ -169,35 +175,38 @@ def weighted_similarity(left: Sequence[str], right: Sequence[str], rarity: np.nd
 
 
 def shared_bands(sketches: DataFrame) -> DataFrame:
-    """A row for each text and band that it shares with another text; ``shared`` says how many texts it meets in all."""
-    banded = sketches.select("doc_id", F.posexplode("bands").alias("band", "bucket"))
-    sizes = banded.groupBy("band", "bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = materialize(banded.join(sizes, ["band", "bucket"]), "shared-bands")
+    """A row for each text and bucket that it shares with another text; ``shared`` says how many texts it meets in all."""
+    banded = sketches.select("doc_id", F.posexplode("bands").alias("band", "bucket")).select("doc_id", F.xxhash64("band", "bucket").alias("bucket"))
+    sizes = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = materialize(banded.join(sizes, "bucket"), "shared-bands")
     meets = shared.groupBy("doc_id").agg(F.sum("n").alias("shared"))
-    return shared.join(meets, "doc_id").select("band", "bucket", "doc_id", "shared", F.lit(False).alias("led"))
+    return shared.join(meets, "doc_id").select("bucket", "doc_id", "shared", F.lit(False).alias("led"), F.col("doc_id").alias("component"))
 
 
 def pairs_with_leaders(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Choose a leader for each bucket: of those that have not led it yet, the text that meets most others.
+    """Choose a leader for each bucket: a text that meets many others and has not led the bucket yet.
 
-    Returns the members, marked if they have led, and the pairs (doc_id, leader) of different components.
-    Buckets whose members have all led are left out.
+    What a text meets is varied by up to a quarter from bucket to bucket, so
+    that similar texts get several leaders.  Returns the members, marked if
+    they have led, and the pairs (doc_id, leader) of different components.
+    Buckets with one component, or whose members have all led, are left out.
     """
-    rank = F.struct(~F.col("led"), F.col("shared"), (-F.col("doc_id")).alias("negative"), F.col("component"))
+    meets = F.col("shared") * (1 + F.pmod(F.xxhash64("doc_id", "bucket"), F.lit(256)) / 1024)
+    rank = F.struct((~F.col("led")).alias("new"), meets.alias("meets"), "doc_id", "component")
     leaders = (
-        members.groupBy("band", "bucket")
+        members.groupBy("bucket")
         .agg(F.max(rank).alias("best"), F.min("component").alias("low"), F.max("component").alias("high"))
-        .where("low < high and best.col1")
-        .select("band", "bucket", (-F.col("best.negative")).alias("leader"), F.col("best.component").alias("led_by"))
+        .where("low < high and best.new")
+        .select("bucket", F.col("best.doc_id").alias("leader"), F.col("best.component").alias("led_by"))
     )
-    members = materialize(members.join(leaders, ["band", "bucket"]), "bucket-members")
+    members = materialize(members.join(leaders, "bucket"), "bucket-members")
     pairs = members.where("component != led_by").select("doc_id", "leader").distinct()
     marked = members.withColumn("led", F.col("led") | (F.col("doc_id") == F.col("leader")))
-    return marked.select("band", "bucket", "doc_id", "shared", "led"), pairs
+    return marked.select("bucket", "doc_id", "shared", "led", "component"), pairs
 
 
-def similar_pairs(sketches: DataFrame, docs: DataFrame, rarity, similarity: float) -> tuple[DataFrame, DataFrame | None]:
-    """Verified links (a, b) between texts that share a band, and the components they make (None without links).
+def similar_texts(sketches: DataFrame, docs: DataFrame, rarity, similarity: float) -> DataFrame:
+    """The components (node, component) that verified links between texts with a common band make.
 
     A text similar to its bucket's leader is linked to it.  Texts that are not
     may still be similar to another member, so further leaders are tried for
@@ -215,26 +224,23 @@ def similar_pairs(sketches: DataFrame, docs: DataFrame, rarity, similarity: floa
     def compare(left: pd.Series, right: pd.Series) -> pd.Series:
         return pd.Series(weighted_similarity(left.tolist(), right.tolist(), rarity.value))
 
-    links = classes = None
-    members = members.withColumn("component", F.col("doc_id"))
+    classes = None
     while True:
         members, pairs = pairs_with_leaders(members)
         compared = pairs.join(texts, "doc_id").join(others, "leader").where(compare("text", "other") >= similarity)
         found = materialize(compared.select(F.col("doc_id").alias("a"), F.col("leader").alias("b")), "similar-pairs")
-        links = found if links is None else links.union(found)
         if found.isEmpty():
-            return links, classes
+            return found.select(F.col("a").alias("node"), F.col("b").alias("component")) if classes is None else classes
         known = [] if classes is None else [classes.select(F.col("node").alias("a"), F.col("component").alias("b"))]
         classes = materialize(connected_components(reduce(DataFrame.union, known, found)), "classes")
-        members = members.join(classes, members.doc_id == classes.node, "left").drop("node")
+        members = members.drop("component").join(classes, members.doc_id == classes.node, "left").drop("node")
         members = members.withColumn("component", F.coalesce("component", "doc_id"))
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Group the rows of ``docs`` (doc_id, text) whose weighted Jaccard similarity is ``similarity`` or more.
 
-    Returns doc_id, class_id (the smallest doc_id of its class), links (pairs
-    in which the row's text was found similar to another text) and kept
+    Returns doc_id, class_id (the smallest doc_id of its class) and kept
     (whether it is the class's row that stays), one row per input row.
 
     Texts without words, null ones too, are copies of each other.  Rows that
@@ -245,20 +251,14 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     rarity = docs.sparkSession.sparkContext.broadcast(document_frequencies(docs))
     sketches = materialize(docs.mapInArrow(_sketch(rarity), SKETCHES), "sketches")
 
-    copies = sketches.where("doc_id is not null").groupBy("words").agg(F.min("doc_id").alias("original"))
-    copies = materialize(copies, "distinct-texts")
-    distinct = sketches.join(copies, (sketches.words == copies.words) & (sketches.doc_id == copies.original), "left_semi")
-    links, classes = similar_pairs(distinct, docs, rarity, similarity)
-    if classes is None:
-        classes = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    counts = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("links"))
-    groups = copies.join(classes.join(counts, "node"), copies.original == F.col("node"), "left").select(
-        "words", F.coalesce("component", "original").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links")
-    )
+    copies = sketches.where("doc_id is not null").groupBy("words").agg(F.min(F.struct("doc_id", "bands")).alias("first"))
+    copies = materialize(copies.select("words", "first.*"), "distinct-texts")
+    classes = similar_texts(copies.select("doc_id", "bands"), docs, rarity, similarity)
+
+    groups = copies.join(classes, copies.doc_id == classes.node, "left").select("words", F.coalesce("component", "doc_id").alias("class_id"))
     return sketches.select("doc_id", "words").join(groups, "words", "left").select(
         "doc_id",
         F.when(F.col("doc_id").isNotNull(), F.col("class_id")).alias("class_id"),
-        F.coalesce("links", F.lit(0)).alias("links"),
         (F.col("doc_id").isNull() | (F.col("doc_id") == F.col("class_id"))).alias("kept"),
     )
 
