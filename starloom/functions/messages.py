@@ -10,6 +10,8 @@ each rejected message a reason, all in JVM expressions.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +27,8 @@ PLAIN_DATE = r"^\d{4}-\d{2}-\d{2}$"
 BR_DATE = r"^\d{2}/\d{2}/\d{4}$"
 BR_DATETIME = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2}$"
 EPOCH_SECONDS = r"^\d+$"
+#: Seconds of the years 1 to 9999; other numbers, such as an epoch in microseconds, are no time in seconds.
+EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
 
 
 # --- encoding -------------------------------------------------------------------------
@@ -121,21 +125,16 @@ def parse_datetime_lenient(raw: Column, kind: Column, zone: str = "America/Sao_P
     ``zone``.  ``kind`` is the JSON type word of the raw value.
     """
 
-    def from_wall(ntz: Column) -> Column:
-        return F.convert_timezone(F.lit(zone), F.current_timezone(), ntz).cast("timestamp")
-
     epoch = kind.isin(*INTEGER_KINDS) | ((kind == "STRING") & raw.rlike(EPOCH_SECONDS))
-    is_text = kind == "STRING"
-    zoned_iso = raw.rlike(ISO_DATETIME) & raw.rlike(ZONE_SUFFIX)
-    return (
-        F.when(epoch, F.timestamp_seconds(raw.try_cast("long")))
-        .when(is_text & zoned_iso, raw.try_cast("timestamp"))
-        .when(
-            is_text & (raw.rlike(ISO_DATETIME) | raw.rlike(SPACE_DATETIME) | raw.rlike(PLAIN_DATE)),
-            from_wall(raw.try_cast("timestamp_ntz")),
-        )
-        .when(is_text & raw.rlike(BR_DATETIME), from_wall(F.try_to_timestamp(raw, F.lit("dd/MM/yyyy HH:mm:ss")).cast("timestamp_ntz")))
-        .when(is_text & raw.rlike(BR_DATE), from_wall(F.try_to_timestamp(raw, F.lit("dd/MM/yyyy")).cast("timestamp_ntz")))
+    seconds = raw.try_cast("long")
+    # Brazilian dates in ISO order, and midnight for layouts without a time.
+    iso = F.regexp_replace(raw, r"^(\d{2})/(\d{2})/(\d{4})", "$3-$2-$1")
+    wall = F.when(iso.rlike(PLAIN_DATE), F.concat(iso, F.lit(" 00:00:00"))).otherwise(iso)
+    known = reduce(or_, (raw.rlike(p) for p in (ISO_DATETIME, SPACE_DATETIME, PLAIN_DATE, BR_DATETIME, BR_DATE)))
+    # The zone is part of the text, so the session's own zone and its clock changes play no role.
+    zoned = F.when(raw.rlike(ISO_DATETIME) & raw.rlike(ZONE_SUFFIX), raw).otherwise(F.concat(wall, F.lit(f" {zone}")))
+    return F.when(epoch, F.when(seconds.between(*EPOCH_RANGE), F.timestamp_seconds(seconds))).when(
+        (kind == "STRING") & known, zoned.try_cast("timestamp")
     )
 
 

@@ -200,7 +200,7 @@ def sort_rows(spark: SparkSession, source_dir: str, ano: int = 2025) -> DataFram
     fact = sales.fact_sales(spark, source_dir, ano).select(
         "id_venda", "numero_item", "fk_id_vendedor", "fk_id_produto", "valor_liquido"
     )
-    ordered = with_position(fact, [F.col("fk_id_vendedor").desc()], "posicao")
+    ordered = with_position(fact, [F.col("fk_id_vendedor").desc(), "id_venda", "numero_item", "fk_id_produto"], "posicao")
     return ordered.select("posicao", "id_venda", "numero_item", "fk_id_vendedor", "fk_id_produto", "valor_liquido")
 
 
@@ -229,9 +229,9 @@ def customer_sales_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.customer_sales_year(spark, source_dir)
 
 
-def sales_by_weekday(spark: SparkSession, source_dir: str, as_of: date = date(2026, 1, 10)) -> DataFrame:
+def sales_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly lines and net by weekday of the calendar day of each sale."""
-    return reports.sales_by_weekday(spark, source_dir, as_of)
+    return reports.sales_by_weekday(spark, source_dir)
 
 
 # --- lookups, scans, pages --------------------------------------------------------------
@@ -284,7 +284,7 @@ CUSTOMER_ORDER = ["id_cliente", "cpf_cnpj", "nome_fantasia", "razao_social"]
 def scan_chunked(spark: SparkSession, source_dir: str, size: int = 50_000) -> DataFrame:
     """The customer table split into key-ordered chunks of at most ``size`` rows, for parallel extraction."""
     rows = scan_table(spark, source_dir)
-    return chunked(rows, ["id_cliente"], size).select("chunk", *CUSTOMER_ORDER)
+    return chunked(rows, CUSTOMER_ORDER, size).select("chunk", *CUSTOMER_ORDER)
 
 
 def page_offset(spark: SparkSession, source_dir: str, offset: int = 0, size: int = 50_000) -> DataFrame:

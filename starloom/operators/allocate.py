@@ -4,50 +4,21 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from starloom.functions.numbers import cents_to_decimal, round_ratio_half_away, scaled_integer
 
 
-# A group with more rows than this is "hot".  There are at most
-# rows / HOT_GROUP_ROWS hot groups, which bounds the list that is broadcast
-# (a thousand entries per ten billion rows).
-HOT_GROUP_ROWS = 10_000_000
-# Hot groups' rows are spread over this many shuffle keys.
-HOT_GROUP_SPREAD = 256
+def with_group_total(df: DataFrame, key: str, value: str, total: str) -> DataFrame:
+    """Add ``total`` = sum of non-null ``value`` over the rows sharing ``key``; null for rows with a null key.
 
-
-def with_group_total(
-    df: DataFrame,
-    key: str,
-    value: str,
-    total: str,
-    hot_group_rows: int = HOT_GROUP_ROWS,
-    spread: int = HOT_GROUP_SPREAD,
-) -> DataFrame:
-    """Add ``total`` = sum of non-null ``value`` over the rows sharing ``key``.
-
-    Written as an aggregate joined back rather than an unbounded window: the
-    aggregate is combined map-side before its shuffle, so no task ever holds
-    a whole group.  Groups larger than ``hot_group_rows`` are split: their
-    totals (a list bounded by rows / ``hot_group_rows``) are broadcast to
-    their rows, which are then shuffled under a deterministic hash salt that
-    spreads them over ``spread`` tasks instead of one; every other row is
-    joined to its group's total under salt 0.  Rows with a null key get a
-    null total.
+    A window, so rows that a join has already shuffled by ``key`` are not
+    shuffled or read again.  It keeps one group's rows together, which suits
+    groups of bounded size such as the lines of an order.
     """
-    totals = df.groupBy(key).agg(F.sum(value).alias("_group_total"), F.count(F.lit(1)).alias("_rows"))
-    hot = totals.where(F.col("_rows") > hot_group_rows).select(
-        F.col(key).alias("_hot_key"), F.col("_group_total").alias("_hot_total")
-    )
-    cold = totals.where(F.col("_rows") <= hot_group_rows).select(key, "_group_total", F.lit(0).alias("_salt"))
-    marked = df.join(F.broadcast(hot), df[key] == hot["_hot_key"], "left")
-    salt = F.when(F.col("_hot_key").isNotNull(), F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))).otherwise(0)
-    joined = marked.withColumn("_salt", salt.cast("int")).join(cold, [key, "_salt"], "left")
-    out = joined.withColumn(total, F.coalesce(F.col("_hot_total"), F.col("_group_total")))
-    return out.select(*df.columns, total)
+    return df.withColumn(total, F.when(F.col(key).isNotNull(), F.sum(value).over(Window.partitionBy(key))))
 
 
 def _scale(df: DataFrame, column: str) -> int:

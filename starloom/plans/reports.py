@@ -12,16 +12,15 @@ fact of every year is built from the source tables.
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.merge import sum_by_key
-from starloom.plans.calendar import dim_calendar
 from starloom.plans.dimensions import dim_customer, dim_product_group, dim_salesperson
 from starloom.plans.sales import FACT_COLUMNS, FACT_MEASURES, FACT_SORT_KEY, fact_sales
-from starloom.functions.dates import month_key
+from starloom.functions.dates import month_key, weekday_name, weekday_number
 from starloom.sources.tables import read_table
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
@@ -89,17 +88,17 @@ def customer_sales_year(spark: SparkSession, source_dir: str, fact: DataFrame |
     )
 
 
-def sales_by_weekday(
-    spark: SparkSession, source_dir: str, as_of: date = date(2026, 1, 10), fact: DataFrame | None = None
-) -> DataFrame:
-    """Yearly lines and net by weekday (Sunday = 1) of the calendar day of each sale."""
+def sales_by_weekday(spark: SparkSession, source_dir: str, fact: DataFrame | None = None) -> DataFrame:
+    """Yearly lines and net by weekday (Sunday = 1) of each sale's calendar day, whatever years there are."""
     fact = all_years_fact(spark, source_dir) if fact is None else fact
     by_day = fact.groupBy("fk_tempo_id").agg(
         F.count(F.lit(1)).alias("linhas"), F.sum("valor_liquido").alias("valor_liquido")
     )
-    days = dim_calendar(spark, as_of=as_of).select("tempo_id", "ano", "dia_semana", "dia_semana_nome")
-    joined = by_day.join(F.broadcast(days), by_day["fk_tempo_id"] == days["tempo_id"], "inner")
-    return joined.groupBy("ano", "dia_semana", "dia_semana_nome").agg(
+    day = F.to_date(F.col("fk_tempo_id").cast("string"), "yyyyMMdd")
+    days = by_day.withColumns(
+        {"ano": F.year(day).cast("int"), "dia_semana": weekday_number(day, False), "dia_semana_nome": weekday_name(day, False)}
+    )
+    return days.groupBy("ano", "dia_semana", "dia_semana_nome").agg(
         F.sum("linhas").cast("long").alias("linhas"), _sum20("valor_liquido").alias("valor_liquido")
     )
 

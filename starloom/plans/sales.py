@@ -3,20 +3,19 @@
 Plan shape (one lazy plan, nothing collected):
 
 * orders are filtered to the year on the scan (pushed range filter);
-* lines join orders on ``pedido`` (sort-merge join, or broadcast when the
-  planner measures the filtered orders as small) and SKUs on ``sku``
-  (broadcast when small, else sort-merge with skew splitting of hot SKUs);
-* the order total is an aggregate over the joined lines, partially combined
-  before its shuffle and joined back on ``pedido``; orders with very many
-  lines get their totals by broadcast and their rows are salted, so no
-  single task carries a huge order (small totals are broadcast outright by
-  adaptive execution);
+* lines join SKUs on ``sku`` (broadcast when small, else sort-merge with skew
+  splitting of hot SKUs), then orders on ``pedido``;
+* the order total is a window over ``pedido``, which reuses that join's
+  shuffle: an order has few lines, as line numbers end at 65,535;
 * the discount is shared exactly: a double-precision rounding where it is
   provably right, exact scaled integers near half cents.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,7 +56,7 @@ def order_lines_joined(lines: DataFrame, orders: DataFrame, skus: DataFrame) ->
     Repeated line rows stay repeated.  Columns: pedido, item, sku, qtd, preco,
     cliente, vendedor, data_venda, desconto, grupo.
     """
-    joined = lines.join(orders, "pedido", "inner").join(skus, "sku", "inner")
+    joined = lines.join(skus, "sku", "inner").join(orders, "pedido", "inner")
     return joined.select(
         "pedido", "item", "sku", "qtd", "preco", "cliente", "vendedor", "data_venda", "desconto", "grupo"
     )
@@ -117,9 +116,10 @@ def fact_rows(allocated: DataFrame) -> DataFrame:
     """Shape allocated lines into fact rows, with range checks that fail the job.
 
     Keys must be non-null unsigned integers of the fact's widths and amounts
-    must fit ``decimal(10,4)``; null measures become 0.
+    must fit ``decimal(10,4)``; null measures become 0.  Keys are checked in a
+    filter, so that the check holds for callers that select other columns too.
     """
-    return allocated.select(
+    fact = allocated.select(
         checked_unsigned("pedido", 64, "id_venda").alias("id_venda"),
         checked_unsigned("item", 16, "numero_item").alias("numero_item"),
         checked_unsigned("cliente", 32, "fk_id_cliente").alias("fk_id_cliente"),
@@ -133,6 +133,8 @@ def fact_rows(allocated: DataFrame) -> DataFrame:
         checked_decimal(_fill_zero("valor_liquido", "decimal(18,2)"), 10, 4, "valor_liquido").alias("valor_liquido"),
         truncate_seconds("data_venda").alias("data_venda"),
     )
+    keys = FACT_COLUMNS[: FACT_COLUMNS.index("quantidade_vendida")]
+    return fact.where(reduce(and_, (F.col(key).isNotNull() for key in keys)))
 
 
 def null_report(

@@ -30,6 +30,7 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
     # Let Spark delete the checkpoint files of sorts that are no longer referenced.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -46,6 +47,11 @@ def build_session(master: str | None = None, app_name: str = "starloom", **conf:
     return builder.getOrCreate()
 
 
+def accept_repeated_fields(spark: SparkSession) -> None:
+    """Let JSON objects repeat a field, as ``{"a":1,"a":2}`` does; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from starloom.operators.ordering import with_position
+from starloom.session import accept_repeated_fields
 
 TOPIC_SCHEMA = StructType(
     [
@@ -33,6 +34,11 @@ TOPIC_SCHEMA = StructType(
 TOPIC_COLUMNS = [f.name for f in TOPIC_SCHEMA.fields]
 
 
+def log_path(location: str, files: str) -> str:
+    """A path pattern that matches ``files`` in ``location``, both as single files and as folders of part files."""
+    return location if files == "*.parquet" else f"{location.rstrip('/')}/{{{files}}}"
+
+
 @dataclass(frozen=True)
 class Topic:
     """Where a topic lives.
@@ -48,6 +54,11 @@ class Topic:
     bootstrap_servers: str | None = None
     partitions: int = 6
 
+    @property
+    def path(self) -> str:
+        """What to read of a file topic: ``files`` names files or folders of part files below ``location``."""
+        return log_path(self.location, self.files)
+
     @property
     def is_kafka(self) -> bool:
         """Whether the topic lives on a Kafka cluster."""
@@ -56,6 +67,7 @@ class Topic:
 
 def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
     """Every message of the topic from the earliest offset, as a batch."""
+    accept_repeated_fields(spark)
     if topic.is_kafka:
         df = (
             spark.read.format("kafka")
@@ -65,29 +77,36 @@ def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
             .load()
         )
         return df.select(*TOPIC_COLUMNS)
-    df = spark.read.schema(TOPIC_SCHEMA).option("pathGlobFilter", topic.files).parquet(topic.location)
+    df = spark.read.schema(TOPIC_SCHEMA).option("pathGlobFilter", "*.parquet").parquet(topic.path)
     return df.where(F.col("topic") == topic.name)
 
 
+#: What one micro-batch takes at most, so that a first run over a long topic proceeds in steps.
+MAX_FILES_PER_BATCH = 1_000
+MAX_OFFSETS_PER_BATCH = 50_000_000
+
+
 def stream_topic(spark: SparkSession, topic: Topic, max_files_per_trigger: int | None = None) -> DataFrame:
     """The topic as a stream starting at its earliest offset.
 
-    For file topics each new file is read once; ``max_files_per_trigger``
-    bounds how much one micro-batch takes.
+    For file topics each new file is read once, and ``max_files_per_trigger``
+    (default MAX_FILES_PER_BATCH) bounds how much one micro-batch takes.
+    Kafka topics are read MAX_OFFSETS_PER_BATCH messages at a time.
     """
+    accept_repeated_fields(spark)
     if topic.is_kafka:
         df = (
             spark.readStream.format("kafka")
             .option("kafka.bootstrap.servers", topic.bootstrap_servers)
             .option("subscribe", topic.name)
             .option("startingOffsets", "earliest")
+            .option("maxOffsetsPerTrigger", str(MAX_OFFSETS_PER_BATCH))
             .load()
         )
         return df.select(*TOPIC_COLUMNS)
-    reader = spark.readStream.schema(TOPIC_SCHEMA).option("pathGlobFilter", topic.files)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(topic.location).where(F.col("topic") == topic.name)
+    reader = spark.readStream.schema(TOPIC_SCHEMA).option("pathGlobFilter", "*.parquet")
+    reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger or MAX_FILES_PER_BATCH))
+    return reader.parquet(topic.path).where(F.col("topic") == topic.name)
 
 
 OFFSETS_FOLDER = "_offsets"

@@ -1,8 +1,7 @@
 """Continuous analytics over topic traffic before it reaches the warehouse.
 
 Hourly, per topic: message count, bytes, distinct keys (approximate, a
-bounded sketch per group), values that are not JSON objects, and the number
-of redelivered messages (same key and value as an earlier delivery).  The
+bounded sketch per group), values that are not JSON objects, and null values.  The
 windows are keyed by the append time with a watermark that tolerates the
 late messages a topic is known to carry, so state is dropped once a window
 can no longer change.
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.messages import is_object, parse_json, utf8
-from starloom.sources.topics import TOPIC_SCHEMA
+from starloom.sources.topics import TOPIC_SCHEMA, log_path
 from starloom.streaming.landing import file_sink
 
 
@@ -61,7 +60,7 @@ def topic_traffic_stream(
     The number of state partitions is fixed when the query first starts
     (it is kept in the checkpoint); the session setting is restored after.
     """
-    stream = spark.readStream.schema(TOPIC_SCHEMA).option("pathGlobFilter", files).parquet(location)
+    stream = spark.readStream.schema(TOPIC_SCHEMA).option("pathGlobFilter", "*.parquet").parquet(log_path(location, files))
     previous = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     try:

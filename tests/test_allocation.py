@@ -90,11 +90,9 @@ def test_matches_exact_rational_arithmetic(spark, lines, discount):
             assert abs(Fraction(d) - share) <= Fraction(1, 200)
 
 
-def test_hot_groups_get_the_same_totals(spark):
+def test_group_totals(spark):
     # One order far larger than the others, made up for the test.
     rows = [(1, D(1), D(i % 7 + 1), D(3)) for i in range(60)] + [(k, D(2), D(k), D(1)) for k in range(2, 12)] + [(None, D(1), D(1), D(0))]
     df = spark.createDataFrame(rows, SCHEMA).withColumn("gross", F.col("qtd") * F.col("preco"))
-    plain = with_group_total(df, "pedido", "gross", "t")
-    split = with_group_total(df, "pedido", "gross", "t", hot_group_rows=5)
-    assert sorted(map(tuple, plain.collect()), key=repr) == sorted(map(tuple, split.collect()), key=repr)
-    assert split.where(F.col("pedido") == 1).select("t").distinct().first()[0] == sum(Decimal(i % 7 + 1) for i in range(60))
+    totals = {r.pedido: r.t for r in with_group_total(df, "pedido", "gross", "t").collect()}
+    assert totals == {1: sum(Decimal(i % 7 + 1) for i in range(60)), None: None} | {k: Decimal(2 * k) for k in range(2, 12)}

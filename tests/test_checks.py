@@ -59,3 +59,10 @@ def test_negative_customer_key_fails(spark):
     when = datetime(2025, 3, 1)
     with pytest.raises(Exception, match="fk_id_cliente"):
         _fact(spark, [(1, 1, 7, Decimal(1), Decimal(1))], [(1, -5, 2, when, Decimal(0))], [(7, 3)]).collect()
+
+
+def test_a_bad_key_fails_callers_that_do_not_select_it(spark):
+    when = datetime(2025, 3, 1)
+    fact = _fact(spark, [(1, 1, 7, Decimal(1), Decimal(1))], [(1, -5, 2, when, Decimal(0))], [(7, 3)])
+    with pytest.raises(Exception, match="fk_id_cliente"):
+        fact.select("valor_liquido").collect()

@@ -37,3 +37,7 @@ def test_dedupe_and_latest_limit_groups_before_the_shuffle(spark, sf01):
 def test_lookups_are_broadcast(spark, sf01):
     text = plan_text(jobs.join_left_lookup(spark, sf01))
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_fact_reads_each_table_once(spark, sf01):
+    assert plan_text(jobs.fact_sales(spark, sf01, 2025)).count("Location: InMemoryFileIndex") == 3
