@@ -19,7 +19,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.storage import read_corpus
+from starloom.llm.storage import materialize, read_corpus
 
 #: Hash ranges per source, a power of two.
 RANGES_LOG2 = 10
@@ -72,7 +72,7 @@ def mix_sources(
         F.shiftrightunsigned(order, 64 - RANGES_LOG2).alias("range"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
     )
-    ranges = rows.groupBy("origin", "range").agg(F.sum("size").alias("range_size"))
+    ranges = materialize(rows.groupBy("origin", "range").agg(F.sum("size").alias("range_size")), "source-sizes")
     # One row per source: the sources that someone chose weights for.
     sizes = {r.origin: r.n for r in ranges.groupBy("origin").agg(F.sum("range_size").alias("n")).collect()}
     names = sorted(sizes, key=lambda name: (name == "", name))
