@@ -7,9 +7,10 @@ same with a probability equal to their weighted Jaccard similarity.  Groups
 of draws (bands) bring similar texts together.
 
 Copies with the same words count as one text from then on.  In each band,
-texts are compared with the one text of their bucket that meets most others,
-not with each other: a bucket of n texts gives n - 1 pairs.  Pairs are
-verified on the whole texts, and the links that pass are joined into classes.
+texts are compared with a few texts of their bucket that meet most others, not
+with each other, so pairs grow with the size of a bucket and not its square.
+Pairs are verified on the whole texts, and the links that pass are joined into
+classes.
 
 Document frequencies come from a table of counters of fixed size, to which
 shingles are assigned by hash.  The load expected from other shingles is
@@ -39,6 +40,8 @@ SIMILARITY = 0.8
 #: At a similarity of 0.8, a pair meets in at least one band with a probability of 0.999.
 BANDS = 10
 DRAWS_PER_BAND = 3
+#: Texts of a bucket that all others are compared with, per round.
+LEADERS = 4
 #: Counters for document frequencies (4 MB).
 COUNTERS_LOG2 = 20
 PIECES = 64
@@ -184,31 +187,36 @@ def shared_bands(sketches: DataFrame) -> DataFrame:
 
 
 def pairs_with_leaders(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Choose a leader for each bucket: a text that meets many others and has not led the bucket yet.
+    """Choose up to LEADERS leaders for each bucket: texts that meet many others and have not led the bucket yet.
 
     What a text meets is varied by up to a quarter from bucket to bucket, so
-    that similar texts get several leaders.  Returns the members, marked if
+    that similar texts get different leaders.  Returns the members, marked if
     they have led, and the pairs (doc_id, leader) of different components.
     Buckets with one component, or whose members have all led, are left out.
     """
     meets = F.col("shared") * (1 + F.pmod(F.xxhash64("doc_id", "bucket"), F.lit(256)) / 1024)
-    rank = F.struct((~F.col("led")).alias("new"), meets.alias("meets"), "doc_id", "component")
+    rank = F.struct(meets.alias("meets"), "doc_id", "component")
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(LEADERS))
+    best = [F.max(F.when(~F.col("led") & (part == i), rank)) for i in range(LEADERS)]
     leaders = (
         members.groupBy("bucket")
-        .agg(F.max(rank).alias("best"), F.min("component").alias("low"), F.max("component").alias("high"))
-        .where("low < high and best.new")
-        .select("bucket", F.col("best.doc_id").alias("leader"), F.col("best.component").alias("led_by"))
+        .agg(F.array_compact(F.array(*best)).alias("leaders"), F.min("component").alias("low"), F.max("component").alias("high"))
+        .where((F.col("low") < F.col("high")) & (F.size("leaders") > 0))
+        .select("bucket", "leaders")
     )
     members = materialize(members.join(leaders, "bucket"), "bucket-members")
-    pairs = members.where("component != led_by").select("doc_id", "leader").distinct()
-    marked = members.withColumn("led", F.col("led") | (F.col("doc_id") == F.col("leader")))
-    return marked.select("bucket", "doc_id", "shared", "led", "component"), pairs
+    pairs = members.select("doc_id", "component", F.explode("leaders").alias("leader")).where("component != leader.component")
+    led = F.col("led") | F.exists("leaders", lambda leader: leader["doc_id"] == F.col("doc_id"))
+    return (
+        members.select("bucket", "doc_id", "shared", led.alias("led"), "component"),
+        pairs.select("doc_id", F.col("leader.doc_id").alias("leader")).distinct(),
+    )
 
 
 def similar_texts(sketches: DataFrame, docs: DataFrame, rarity, similarity: float) -> DataFrame:
     """The components (node, component) that verified links between texts with a common band make.
 
-    A text similar to its bucket's leader is linked to it.  Texts that are not
+    A text similar to a leader of its bucket is linked to it.  Texts that are not
     may still be similar to another member, so further leaders are tried for
     the buckets that hold more than one component, until a round of them finds
     no link any more.
