@@ -37,10 +37,10 @@ END_ID = 2
 SHARD_IDS = 1 << 20
 SHARD_DOCUMENTS = 1 << 16
 
-#: Words whose ids a Python worker remembers (about 100 MB).
-CACHED_WORDS = 400_000
+#: Words whose ids a Python worker remembers (about 60 MB).
+CACHED_WORDS = 250_000
 #: Bytes of text encoded at a time.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 SHARD_SCHEMA = (
     "part int, shard int, first_key long, last_key long, start_in_part long, n_documents int, n_ids long, "
