@@ -21,7 +21,6 @@ which are those that an inverse document frequency is there to find.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -193,6 +192,7 @@ def pairs_with_leaders(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     that similar texts get different leaders.  Returns the members, marked if
     they have led, and the pairs (doc_id, leader) of different components.
     Buckets with one component, or whose members have all led, are left out.
+    Each pair also names the components that it would join, a and b.
     """
     meets = F.col("shared") * (1 + F.pmod(F.xxhash64("doc_id", "bucket"), F.lit(256)) / 1024)
     rank = F.struct(meets.alias("meets"), "doc_id", "component")
@@ -209,7 +209,7 @@ def pairs_with_leaders(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     led = F.col("led") | F.exists("leaders", lambda leader: leader["doc_id"] == F.col("doc_id"))
     return (
         members.select("bucket", "doc_id", "shared", led.alias("led"), "component"),
-        pairs.select("doc_id", F.col("leader.doc_id").alias("leader")).distinct(),
+        pairs.select("doc_id", F.col("leader.doc_id").alias("leader"), F.col("component").alias("a"), F.col("leader.component").alias("b")).distinct(),
     )
 
 
@@ -232,17 +232,18 @@ def similar_texts(sketches: DataFrame, docs: DataFrame, rarity, similarity: floa
     def compare(left: pd.Series, right: pd.Series) -> pd.Series:
         return pd.Series(weighted_similarity(left.tolist(), right.tolist(), rarity.value))
 
-    classes = None
+    classes = members.select(F.col("doc_id").alias("node"), "component").distinct()
     while True:
         members, pairs = pairs_with_leaders(members)
         compared = pairs.join(texts, "doc_id").join(others, "leader").where(compare("text", "other") >= similarity)
-        found = materialize(compared.select(F.col("doc_id").alias("a"), F.col("leader").alias("b")), "similar-pairs")
+        found = materialize(compared.select("a", "b"), "joined-components")
         if found.isEmpty():
-            return found.select(F.col("a").alias("node"), F.col("b").alias("component")) if classes is None else classes
-        known = [] if classes is None else [classes.select(F.col("node").alias("a"), F.col("component").alias("b"))]
-        classes = materialize(connected_components(reduce(DataFrame.union, known, found)), "classes")
-        members = members.drop("component").join(classes, members.doc_id == classes.node, "left").drop("node")
-        members = members.withColumn("component", F.coalesce("component", "doc_id"))
+            return classes
+        joined = connected_components(found).select(F.col("node").alias("component"), F.col("component").alias("into"))
+        classes = classes.join(joined, "component", "left").select("node", F.coalesce("into", "component").alias("component"))
+        classes = materialize(classes, "classes")
+        # By document, so that a component with very many texts is spread over tasks.
+        members = members.drop("component").join(classes.withColumnRenamed("node", "doc_id"), "doc_id")
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
