@@ -39,7 +39,7 @@ SIMILARITY = 0.8
 #: At a similarity of 0.8, a pair meets in at least one band with a probability of 0.999.
 BANDS = 10
 DRAWS_PER_BAND = 3
-#: Texts of a bucket that all others are compared with, per round.
+#: Texts of a bucket that all others are compared with, per round after the first.
 LEADERS = 4
 #: Counters for document frequencies (4 MB).
 COUNTERS_LOG2 = 20
@@ -124,11 +124,11 @@ def draw(group: WeightedShingles, weights: np.ndarray, draws: int) -> tuple[np.n
     return texts, samples
 
 
-SKETCHES = "doc_id long, words long, bands array<long>"
+SKETCHES = "doc_id long, words long, bands array<long>, weight double"
 
 
 def _sketch(rarity):
-    """For each text: a hash of all its words, and its bands."""
+    """For each text: a hash of all its words, its bands and the sum of its weights."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
@@ -136,7 +136,8 @@ def _sketch(rarity):
             ids, texts = batch.column(0), batch.column(1).to_pylist()
             for start, end in text_groups(texts):
                 group = WeightedShingles(hasher, texts[start:end])
-                with_words, samples = draw(group, group.weights(rarity.value), BANDS * DRAWS_PER_BAND)
+                weights = group.weights(rarity.value)
+                with_words, samples = draw(group, weights, BANDS * DRAWS_PER_BAND)
                 bands = np.zeros((len(with_words), BANDS), np.uint64)
                 for i in range(DRAWS_PER_BAND):
                     bands = finish(bands * np.uint64(31) + samples[:, i::DRAWS_PER_BAND])
@@ -144,8 +145,13 @@ def _sketch(rarity):
                 for i, row in zip(with_words.tolist(), bands.astype(np.int64).tolist()):
                     rows[i] = row
                 yield pa.RecordBatch.from_arrays(
-                    [ids.slice(start, end - start), pa.array(_word_digests(group)), pa.array(rows, pa.list_(pa.int64()))],
-                    names=["doc_id", "words", "bands"],
+                    [
+                        ids.slice(start, end - start),
+                        pa.array(_word_digests(group)),
+                        pa.array(rows, pa.list_(pa.int64())),
+                        pa.array(np.bincount(group.texts, weights, end - start)),
+                    ],
+                    names=["doc_id", "words", "bands", "weight"],
                 )
 
     return run
@@ -178,26 +184,30 @@ def weighted_similarity(left: Sequence[str], right: Sequence[str], rarity: np.nd
 
 def shared_bands(sketches: DataFrame) -> DataFrame:
     """A row for each text and bucket that it shares with another text; ``shared`` says how many texts it meets in all."""
-    banded = sketches.select("doc_id", F.posexplode("bands").alias("band", "bucket")).select("doc_id", F.xxhash64("band", "bucket").alias("bucket"))
+    banded = sketches.select("doc_id", "weight", F.posexplode("bands").alias("band", "bucket"))
+    banded = banded.select("doc_id", "weight", F.xxhash64("band", "bucket").alias("bucket"))
     sizes = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = materialize(banded.join(sizes, "bucket"), "shared-bands")
     meets = shared.groupBy("doc_id").agg(F.sum("n").alias("shared"))
-    return shared.join(meets, "doc_id").select("bucket", "doc_id", "shared", F.lit(False).alias("led"), F.col("doc_id").alias("component"))
+    return shared.join(meets, "doc_id").select("bucket", "doc_id", "weight", "shared", F.lit(False).alias("led"), F.col("doc_id").alias("component"))
 
 
-def pairs_with_leaders(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Choose up to LEADERS leaders for each bucket: texts that meet many others and have not led the bucket yet.
+def pairs_with_leaders(members: DataFrame, similarity: float, n_leaders: int = LEADERS) -> tuple[DataFrame, DataFrame]:
+    """Choose up to ``n_leaders`` leaders for each bucket: texts that meet many others and have not led the bucket yet.
 
-    What a text meets is varied by up to a quarter from bucket to bucket, so
-    that similar texts get different leaders.  Returns the members, marked if
+    With several leaders, what a text meets is varied by up to a quarter from
+    bucket to bucket, so that similar texts get different leaders.  Returns the members, marked if
     they have led, and the pairs (doc_id, leader) of different components.
     Buckets with one component, or whose members have all led, are left out.
+    So are pairs whose weights differ too much: texts share at most the weight
+    of the lighter one, so its part of the heavier one bounds their similarity.
     Each pair also names the components that it would join, a and b.
     """
-    meets = F.col("shared") * (1 + F.pmod(F.xxhash64("doc_id", "bucket"), F.lit(256)) / 1024)
-    rank = F.struct(meets.alias("meets"), "doc_id", "component")
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(LEADERS))
-    best = [F.max(F.when(~F.col("led") & (part == i), rank)) for i in range(LEADERS)]
+    varied = F.col("shared") * (1 + F.pmod(F.xxhash64("doc_id", "bucket"), F.lit(256)) / 1024)
+    meets = varied if n_leaders > 1 else F.col("shared")
+    rank = F.struct(meets.alias("meets"), "doc_id", "component", "weight")
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(n_leaders))
+    best = [F.max(F.when(~F.col("led") & (part == i), rank)) for i in range(n_leaders)]
     leaders = (
         members.groupBy("bucket")
         .agg(F.array_compact(F.array(*best)).alias("leaders"), F.min("component").alias("low"), F.max("component").alias("high"))
@@ -205,10 +215,12 @@ def pairs_with_leaders(members: DataFrame) -> tuple[DataFrame, DataFrame]:
         .select("bucket", "leaders")
     )
     members = materialize(members.join(leaders, "bucket"), "bucket-members")
-    pairs = members.select("doc_id", "component", F.explode("leaders").alias("leader")).where("component != leader.component")
+    pairs = members.select("doc_id", "component", "weight", F.explode("leaders").alias("leader")).where("component != leader.component")
+    # A little below the bound, as weights are sums of rounded numbers.
+    pairs = pairs.where(F.least("weight", "leader.weight") >= F.greatest("weight", "leader.weight") * (similarity - 0.001))
     led = F.col("led") | F.exists("leaders", lambda leader: leader["doc_id"] == F.col("doc_id"))
     return (
-        members.select("bucket", "doc_id", "shared", led.alias("led"), "component"),
+        members.select("bucket", "doc_id", "weight", "shared", led.alias("led"), "component"),
         pairs.select("doc_id", F.col("leader.doc_id").alias("leader"), F.col("component").alias("a"), F.col("leader.component").alias("b")).distinct(),
     )
 
@@ -216,10 +228,12 @@ def pairs_with_leaders(members: DataFrame) -> tuple[DataFrame, DataFrame]:
 def similar_texts(sketches: DataFrame, docs: DataFrame, rarity, similarity: float) -> DataFrame:
     """The components (node, component) that verified links between texts with a common band make.
 
-    A text similar to a leader of its bucket is linked to it.  Texts that are not
-    may still be similar to another member, so further leaders are tried for
-    the buckets that hold more than one component, until a round of them finds
-    no link any more.
+    A text similar to a leader of its bucket is linked to it.  The first round
+    has one leader per bucket, the same for most buckets of a large group, so
+    that most of its texts are linked by a few comparisons each.  Texts that
+    are not may still be similar to another member, so further leaders are
+    tried for the buckets that hold more than one component, until a round of
+    them finds no link any more.
     """
     members = materialize(shared_bands(sketches), "bucket-members")
     # Ids of any sign are listed by their low bits, which are never negative.
@@ -233,17 +247,20 @@ def similar_texts(sketches: DataFrame, docs: DataFrame, rarity, similarity: floa
         return pd.Series(weighted_similarity(left.tolist(), right.tolist(), rarity.value))
 
     classes = members.select(F.col("doc_id").alias("node"), "component").distinct()
+    n_leaders = 1
     while True:
-        members, pairs = pairs_with_leaders(members)
+        members, pairs = pairs_with_leaders(members, similarity, n_leaders)
         compared = pairs.join(texts, "doc_id").join(others, "leader").where(compare("text", "other") >= similarity)
         found = materialize(compared.select("a", "b"), "joined-components")
-        if found.isEmpty():
+        if not found.isEmpty():
+            joined = connected_components(found).select(F.col("node").alias("component"), F.col("component").alias("into"))
+            classes = classes.join(joined, "component", "left").select("node", F.coalesce("into", "component").alias("component"))
+            classes = materialize(classes, "classes")
+            # By document, so that a component with very many texts is spread over tasks.
+            members = members.drop("component").join(classes.withColumnRenamed("node", "doc_id"), "doc_id")
+        elif n_leaders == LEADERS:
             return classes
-        joined = connected_components(found).select(F.col("node").alias("component"), F.col("component").alias("into"))
-        classes = classes.join(joined, "component", "left").select("node", F.coalesce("into", "component").alias("component"))
-        classes = materialize(classes, "classes")
-        # By document, so that a component with very many texts is spread over tasks.
-        members = members.drop("component").join(classes.withColumnRenamed("node", "doc_id"), "doc_id")
+        n_leaders = LEADERS
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -260,9 +277,9 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     rarity = docs.sparkSession.sparkContext.broadcast(document_frequencies(docs))
     sketches = materialize(docs.mapInArrow(_sketch(rarity), SKETCHES), "sketches")
 
-    copies = sketches.where("doc_id is not null").groupBy("words").agg(F.min(F.struct("doc_id", "bands")).alias("first"))
+    copies = sketches.where("doc_id is not null").groupBy("words").agg(F.min(F.struct("doc_id", "bands", "weight")).alias("first"))
     copies = materialize(copies.select("words", "first.*"), "distinct-texts")
-    classes = similar_texts(copies.select("doc_id", "bands"), docs, rarity, similarity)
+    classes = similar_texts(copies.select("doc_id", "bands", "weight"), docs, rarity, similarity)
 
     groups = copies.join(classes, copies.doc_id == classes.node, "left").select("words", F.coalesce("component", "doc_id").alias("class_id"))
     return sketches.select("doc_id", "words").join(groups, "words", "left").select(
