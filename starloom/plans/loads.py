@@ -30,9 +30,8 @@ from starloom.plans.sales import (
     FACT_COLUMNS,
     FACT_SORT_KEY,
     FACT_SOURCE_COLUMNS,
-    allocated_lines,
+    fact_lines,
     fact_rows,
-    join_inner,
     null_report,
 )
 from starloom.sources.tables import read_table
@@ -324,9 +323,11 @@ def load_users(spark: SparkSession, source_dir: str, table: ReplacingTable) -> L
 # --- the fact year load ----------------------------------------------------------------
 
 
-def fact_extract(spark: SparkSession, source_dir: str, year: int) -> tuple[DataFrame, Observation]:
+def fact_extract(
+    spark: SparkSession, source_dir: str, year: int, null_discount_as_zero: bool = False
+) -> tuple[DataFrame, Observation]:
     """Fact rows of one year and an observation of the nulls found before filling."""
-    allocated = allocated_lines(join_inner(spark, source_dir, year))
+    allocated = fact_lines(spark, source_dir, year, null_discount_as_zero)
     reported, nulls = null_report(allocated, f"fact_nulls_{year}", FACT_SOURCE_COLUMNS)
     return fact_rows(reported), nulls
 
@@ -344,6 +345,7 @@ def fact_year_load(
     if_exists: str = "error",
     recreate: bool = False,
     load_time: datetime | None = None,
+    null_discount_as_zero: bool = False,
 ) -> DataFrame:
     """Load one sale year into the fact table and return a one-row audit.
 
@@ -352,7 +354,8 @@ def fact_year_load(
     ``append`` adds the year again and ``replace`` swaps the whole year
     folder (every month, including months the new extract lacks).
     ``recreate`` empties the table of every year first.  An empty extract
-    writes nothing.  Other years are never touched.
+    writes nothing.  Other years are never touched.  ``null_discount_as_zero``
+    keeps the gross of lines whose order has no discount, see ``fact_sales``.
     """
     if if_exists not in ("error", "skip", "append", "replace"):
         raise ValueError(f"unknown if_exists {if_exists!r}")
@@ -362,7 +365,7 @@ def fact_year_load(
     if existing and if_exists == "error":
         raise RuntimeError(f"the fact table already holds {existing} rows of {year}")
 
-    fact, nulls = fact_extract(spark, source_dir, year)
+    fact, nulls = fact_extract(spark, source_dir, year, null_discount_as_zero)
     written_obs = Observation(f"fact_written_{year}")
     rows = fact.withColumn("data_carga", F.lit(load_time).cast("timestamp")).withColumn(
         "mes", month_key("data_venda")

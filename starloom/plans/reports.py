@@ -17,10 +17,11 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.clean import keep_latest
 from starloom.operators.merge import sum_by_key
-from starloom.plans.dimensions import dim_customer, dim_product_group, dim_salesperson
-from starloom.plans.sales import FACT_COLUMNS, FACT_MEASURES, FACT_SORT_KEY, fact_sales
-from starloom.functions.dates import month_key, weekday_name, weekday_number
+from starloom.plans.dimensions import dim_customer, dim_product, dim_product_group, dim_salesperson
+from starloom.plans.sales import FACT_COLUMNS, FACT_MEASURES, FACT_SORT_KEY, fact_lines, fact_rows, fact_sales
+from starloom.functions.dates import month_key, month_name, quarter, semester, weekday_name, weekday_number
 from starloom.sources.tables import read_table
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
@@ -103,6 +104,73 @@ def sales_by_weekday(spark: SparkSession, source_dir: str, fact: DataFrame | Non
     )
 
 
+def sales_by_group_month_calendar(spark: SparkSession, source_dir: str, fact: DataFrame | None = None) -> DataFrame:
+    """Totals by calendar month and product group, with semester, quarter, month name and group name.
+
+    Months come from the fact's day key, whatever years there are.
+    """
+    totals = star_summary(spark, source_dir, _dated_by_key(all_years_fact(spark, source_dir) if fact is None else fact))
+    first = F.make_date("ano", "mes", F.lit(1))
+    return totals.select(
+        "ano",
+        "mes",
+        "fk_id_produto_grupo",
+        semester(first).cast("int").alias("semestre"),
+        quarter(first).cast("int").alias("trimestre"),
+        month_name(first).alias("mes_nome"),
+        "grupo",
+        "linhas",
+        "quantidade",
+        "valor_desconto",
+        "valor_liquido",
+    )
+
+
+def _dated_by_key(fact: DataFrame) -> DataFrame:
+    """Fact rows whose sale date is the day that ``fk_tempo_id`` names."""
+    return fact.withColumn("data_venda", F.to_date(F.col("fk_tempo_id").cast("string"), "yyyyMMdd"))
+
+
+def product_margin(spark: SparkSession, source_dir: str, fact: DataFrame | None = None) -> DataFrame:
+    """Yearly gross margin per product: net sales less the product dimension's unit cost for the quantity sold.
+
+    Cost and margin are exact, and null for products that the dimension lacks.
+    """
+    fact = all_years_fact(spark, source_dir) if fact is None else fact
+    totals = fact.groupBy(F.year("data_venda").cast("int").alias("ano"), "fk_id_produto").agg(
+        _sum20("quantidade_vendida").alias("quantidade"), _sum20("valor_liquido").alias("valor_liquido")
+    )
+    sources = (read_table(spark, source_dir, name) for name in ("skus", "produtos", "cores", "unidades"))
+    products = keep_latest(dim_product(*sources, _EPOCH), ["id"], ["descricao", "unidade", "custo"])
+    costs = products.select(F.col("id").alias("fk_id_produto"), "descricao", "custo")
+    cost = (F.col("quantidade") * F.col("custo")).cast("decimal(30,8)")
+    return totals.join(costs, "fk_id_produto", "left").select(
+        "ano",
+        "fk_id_produto",
+        "descricao",
+        "quantidade",
+        "valor_liquido",
+        cost.alias("custo_total"),
+        (F.col("valor_liquido") - cost).cast("decimal(30,8)").alias("margem"),
+    )
+
+
+def net_sales_restated(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly net sales as the fact has them, and as they are when a missing order discount counts as 0.
+
+    One pass: only lines of orders without a discount differ, and their
+    restated net value is their gross.
+    """
+    fact = fact_rows(fact_lines(spark, source_dir, year=None), keep=["desconto", "gross"])
+    missing = F.col("desconto").isNull()
+    restated = F.when(missing, F.coalesce(F.round("gross", 2), F.lit(0))).otherwise(F.col("valor_liquido"))
+    return fact.groupBy(F.year("data_venda").cast("int").alias("ano"), F.month("data_venda").cast("int").alias("mes")).agg(
+        F.count_distinct(F.when(missing, F.col("id_venda"))).alias("pedidos_sem_desconto"),
+        _sum20("valor_liquido").alias("valor_liquido"),
+        F.sum(restated).cast("decimal(20,4)").alias("valor_liquido_corrigido"),
+    )
+
+
 def period_count(spark: SparkSession, source_dir: str, fact: DataFrame | None = None) -> DataFrame:
     """Fact rows per sale year present."""
     fact = all_years_fact(spark, source_dir) if fact is None else fact

@@ -13,11 +13,13 @@ Plan shape (one lazy plan, nothing collected):
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from starloom.functions.dates import day_key, in_year, truncate_seconds
 from starloom.functions.numbers import checked_decimal, checked_unsigned
@@ -108,16 +110,17 @@ def allocated_lines(joined: DataFrame) -> DataFrame:
     )
 
 
-def _fill_zero(c: str, dtype: str) -> Column:
+def _fill_zero(c: str, dtype: str | DataType) -> Column:
     return F.coalesce(F.col(c), F.lit(0).cast(dtype))
 
 
-def fact_rows(allocated: DataFrame) -> DataFrame:
+def fact_rows(allocated: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Shape allocated lines into fact rows, with range checks that fail the job.
 
     Keys must be non-null unsigned integers of the fact's widths and amounts
     must fit ``decimal(10,4)``; null measures become 0.  Keys are checked in a
     filter, so that the check holds for callers that select other columns too.
+    ``keep`` names columns of ``allocated`` to carry along.
     """
     fact = allocated.select(
         checked_unsigned("pedido", 64, "id_venda").alias("id_venda"),
@@ -132,6 +135,7 @@ def fact_rows(allocated: DataFrame) -> DataFrame:
         checked_decimal(_fill_zero("valor_desconto", "decimal(18,2)"), 10, 4, "valor_desconto").alias("valor_desconto"),
         checked_decimal(_fill_zero("valor_liquido", "decimal(18,2)"), 10, 4, "valor_liquido").alias("valor_liquido"),
         truncate_seconds("data_venda").alias("data_venda"),
+        *keep,
     )
     keys = FACT_COLUMNS[: FACT_COLUMNS.index("quantidade_vendida")]
     return fact.where(reduce(and_, (F.col(key).isNotNull() for key in keys)))
@@ -150,15 +154,28 @@ def null_report(
     return df.observe(observation, *metrics), observation
 
 
-def fact_sales(spark: SparkSession, source_dir: str, year: int | None = 2025) -> DataFrame:
-    """Fact rows for one sale year (``year=None``: every year with a sale date).
-
-    Lines whose order has a null sale date never enter the fact.
-    """
+def fact_lines(
+    spark: SparkSession, source_dir: str, year: int | None = 2025, null_discount_as_zero: bool = False
+) -> DataFrame:
+    """Lines that enter the fact, with their shared discount and net; see ``fact_sales``."""
     joined = join_inner(spark, source_dir, year)
     if year is None:
         joined = joined.where(F.col("data_venda").isNotNull())
-    return fact_rows(allocated_lines(joined))
+    if null_discount_as_zero:
+        joined = joined.withColumn("desconto", _fill_zero("desconto", joined.schema["desconto"].dataType))
+    return allocated_lines(joined)
+
+
+def fact_sales(
+    spark: SparkSession, source_dir: str, year: int | None = 2025, null_discount_as_zero: bool = False
+) -> DataFrame:
+    """Fact rows for one sale year (``year=None``: every year with a sale date).
+
+    Lines whose order has a null sale date never enter the fact.  A missing
+    order discount leaves the net value of its lines 0, unless
+    ``null_discount_as_zero``: then the net value is the gross.
+    """
+    return fact_rows(fact_lines(spark, source_dir, year, null_discount_as_zero))
 
 
 def window_total(spark: SparkSession, source_dir: str) -> DataFrame:
