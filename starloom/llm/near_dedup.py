@@ -8,7 +8,9 @@ of draws (bands) bring similar texts together.
 
 Copies with the same words count as one text from then on.  In each band,
 texts are compared with a few texts of their bucket that meet most others, not
-with each other, so pairs grow with the size of a bucket and not its square.
+with each other, so pairs grow with the size of a bucket and not its square.  Texts that
+this leaves apart are then compared with all others that have a rare shingle
+in common with them, which every similar pair has.
 Pairs are verified on the whole texts, and the links that pass are joined into
 classes.
 
@@ -25,7 +27,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -182,6 +184,41 @@ def weighted_similarity(left: Sequence[str], right: Sequence[str], rarity: np.nd
     return np.concatenate(out) if out else np.zeros(0)
 
 
+RARE_SHINGLES = "doc_id long, component long, weight double, shingle long, rest double"
+
+
+def _rarest_shingles(rarity, similarity: float):
+    """The shingles of each text (doc_id, component, text), rarest first, until less than ``similarity`` of its weight is left.
+
+    ``rest`` is the weight of a shingle and of all that follow it.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
+        for batch in batches:
+            texts = batch.column(2).to_pylist()
+            for start, end in text_groups(texts):
+                group = WeightedShingles(hasher, texts[start:end])
+                order = np.lexsort((group.ids, -rarity.value[group.counters], group.texts))
+                text, weights = group.texts[order], group.weights(rarity.value)[order].astype(np.float64)
+                totals = np.bincount(text, weights, end - start)
+                rest = np.cumsum(totals)[text] - np.cumsum(weights) + weights
+                first = np.flatnonzero(rest >= similarity * totals[text])
+                of = pa.array(text[first] + start)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column(0).take(of),
+                        batch.column(1).take(of),
+                        pa.array(totals[text[first]]),
+                        pa.array(group.ids[order][first].astype(np.int64)),
+                        pa.array(rest[first]),
+                    ],
+                    names=["doc_id", "component", "weight", "shingle", "rest"],
+                )
+
+    return run
+
+
 def shared_bands(sketches: DataFrame) -> DataFrame:
     """A row for each text and bucket that it shares with another text; ``shared`` says how many texts it meets in all."""
     banded = sketches.select("doc_id", "weight", F.posexplode("bands").alias("band", "bucket"))
@@ -192,13 +229,19 @@ def shared_bands(sketches: DataFrame) -> DataFrame:
     return shared.join(meets, "doc_id").select("bucket", "doc_id", "weight", "shared", F.lit(False).alias("led"), F.col("doc_id").alias("component"))
 
 
+def _components_left() -> list[Column]:
+    """The lowest and highest component among members that have not led their bucket."""
+    waiting = F.when(~F.col("led"), F.col("component"))
+    return [F.min(waiting).alias("low"), F.max(waiting).alias("high")]
+
+
 def pairs_with_leaders(members: DataFrame, similarity: float, n_leaders: int = LEADERS) -> tuple[DataFrame, DataFrame]:
     """Choose up to ``n_leaders`` leaders for each bucket: texts that meet many others and have not led the bucket yet.
 
     With several leaders, what a text meets is varied by up to a quarter from
     bucket to bucket, so that similar texts get different leaders.  Returns the members, marked if
     they have led, and the pairs (doc_id, leader) of different components.
-    Buckets with one component, or whose members have all led, are left out.
+    Buckets are left out once all members that have not led are in one component.
     So are pairs whose weights differ too much: texts share at most the weight
     of the lighter one, so its part of the heavier one bounds their similarity.
     Each pair also names the components that it would join, a and b.
@@ -210,8 +253,8 @@ def pairs_with_leaders(members: DataFrame, similarity: float, n_leaders: int = L
     best = [F.max(F.when(~F.col("led") & (part == i), rank)) for i in range(n_leaders)]
     leaders = (
         members.groupBy("bucket")
-        .agg(F.array_compact(F.array(*best)).alias("leaders"), F.min("component").alias("low"), F.max("component").alias("high"))
-        .where((F.col("low") < F.col("high")) & (F.size("leaders") > 0))
+        .agg(F.array_compact(F.array(*best)).alias("leaders"), *_components_left())
+        .where("low < high")
         .select("bucket", "leaders")
     )
     members = materialize(members.join(leaders, "bucket"), "bucket-members")
@@ -225,6 +268,41 @@ def pairs_with_leaders(members: DataFrame, similarity: float, n_leaders: int = L
     )
 
 
+def pairs_with_rare_shingles(members: DataFrame, texts: DataFrame, rarity, similarity: float) -> DataFrame:
+    """The pairs that leaders have left untested and that may be similar, in the form of ``pairs_with_leaders``.
+
+    These are texts of different components that share a bucket which neither
+    has led.  All shingles have one order, rarest first.  What two texts share
+    is at most what is left of the lighter rest from their first common
+    shingle on, and similar texts share at least ``needed`` of their joint
+    weight.  So a similar pair has a common shingle near the start of both
+    texts, and texts that have only frequent shingles in common do not meet.
+    """
+    similarity -= 0.001  # as weights are sums of rounded numbers
+    needed = similarity / (1 + similarity)
+    unfinished = members.groupBy("bucket").agg(*_components_left()).where("low < high").select("bucket")
+    waiting = members.where("not led").join(unfinished, "bucket").select("doc_id", "component").distinct()
+    rare = texts.join(waiting, "doc_id").select("doc_id", "component", "text").mapInArrow(_rarest_shingles(rarity, similarity), RARE_SHINGLES)
+    rare = materialize(rare, "rare-shingles")
+
+    # Most texts with a shingle may be in one component; they need not meet each other.
+    held = rare.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
+    held = held.groupBy("shingle").agg(F.max(F.struct("n", "component")).alias("most"), F.count(F.lit(1)).alias("components"))
+    common = held.where("components > 1").select("shingle", F.col("most.component").alias("main"))
+    rare = materialize(rare.join(common, "shingle").withColumn("in_main", F.col("component") == F.col("main")).drop("main"), "common-shingles")
+
+    light, heavy = rare.where(F.col("rest") >= 2 * needed * F.col("weight")).alias("x"), rare.alias("y")
+    meet = (
+        (F.col("x.shingle") == F.col("y.shingle"))
+        & (F.col("x.component") != F.col("y.component"))
+        & (F.struct("x.weight", "x.doc_id") < F.struct("y.weight", "y.doc_id"))
+        & (F.least("x.rest", "y.rest") >= needed * (F.col("x.weight") + F.col("y.weight")))
+    )
+    ids = [F.col("x.doc_id"), F.col("y.doc_id").alias("leader"), F.col("x.component").alias("a"), F.col("y.component").alias("b")]
+    strays = light.where("not x.in_main").join(heavy, meet).select(ids)
+    return strays.union(light.where("x.in_main").join(heavy.where("not y.in_main"), meet).select(ids)).distinct()
+
+
 def similar_texts(sketches: DataFrame, docs: DataFrame, rarity, similarity: float) -> DataFrame:
     """The components (node, component) that verified links between texts with a common band make.
 
@@ -233,7 +311,8 @@ def similar_texts(sketches: DataFrame, docs: DataFrame, rarity, similarity: floa
     that most of its texts are linked by a few comparisons each.  Texts that
     are not may still be similar to another member, so further leaders are
     tried for the buckets that hold more than one component, until a round of
-    them finds no link any more.
+    them finds no link any more.  The pairs that are untested then are found
+    by their rare shingles.
     """
     members = materialize(shared_bands(sketches), "bucket-members")
     # Ids of any sign are listed by their low bits, which are never negative.
@@ -246,21 +325,29 @@ def similar_texts(sketches: DataFrame, docs: DataFrame, rarity, similarity: floa
     def compare(left: pd.Series, right: pd.Series) -> pd.Series:
         return pd.Series(weighted_similarity(left.tolist(), right.tolist(), rarity.value))
 
+    def links(pairs: DataFrame) -> DataFrame:
+        compared = pairs.join(texts, "doc_id").join(others, "leader").where(compare("text", "other") >= similarity)
+        return materialize(compared.select("a", "b"), "joined-components")
+
+    def join_classes(classes: DataFrame, found: DataFrame) -> DataFrame:
+        joined = connected_components(found).select(F.col("node").alias("component"), F.col("component").alias("into"))
+        classes = classes.join(joined, "component", "left").select("node", F.coalesce("into", "component").alias("component"))
+        return materialize(classes, "classes")
+
     classes = members.select(F.col("doc_id").alias("node"), "component").distinct()
     n_leaders = 1
     while True:
         members, pairs = pairs_with_leaders(members, similarity, n_leaders)
-        compared = pairs.join(texts, "doc_id").join(others, "leader").where(compare("text", "other") >= similarity)
-        found = materialize(compared.select("a", "b"), "joined-components")
+        found = links(pairs)
         if not found.isEmpty():
-            joined = connected_components(found).select(F.col("node").alias("component"), F.col("component").alias("into"))
-            classes = classes.join(joined, "component", "left").select("node", F.coalesce("into", "component").alias("component"))
-            classes = materialize(classes, "classes")
+            classes = join_classes(classes, found)
             # By document, so that a component with very many texts is spread over tasks.
             members = members.drop("component").join(classes.withColumnRenamed("node", "doc_id"), "doc_id")
         elif n_leaders == LEADERS:
-            return classes
+            break
         n_leaders = LEADERS
+    found = links(pairs_with_rare_shingles(members, texts, rarity, similarity))
+    return classes if found.isEmpty() else join_classes(classes, found)
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

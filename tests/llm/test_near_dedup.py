@@ -95,5 +95,15 @@ def test_classes_equal_links_between_all_pairs(spark):
     assert all(got[i].kept == (classes[i] == i) for i in texts) and got[None].kept and got[None].class_id is None
 
 
+def test_similar_pairs_among_pages_of_one_template(spark):
+    template, rows = some_text(1, 100), []
+    for i in range(400):
+        # Pages share two thirds of their shingles; two by two, most of the rest as well.
+        own = some_text(1000 + i // 2, 24)
+        rows.append((i, " ".join(template + own[: 24 - 6 * (i % 2)] + some_text(5000 + i, 6 * (i % 2)))))
+    got = N.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 for i in range(400)}
+
+
 def test_empty_table(spark):
     assert N.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
