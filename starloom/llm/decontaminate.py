@@ -1,11 +1,12 @@
 """Benchmark passages in a training corpus.
 
 Paraphrased or edited copies of test items share some short word sequences
-with them.  The sequences of every item are counted over the corpus.  Those
-that are rare for their item seed the search: where a text has several of an
-item's seeds in about the item's order, the passage and the item are aligned
-word by word (Smith-Waterman).  The score is the share of the item that the
-passage repeats, less penalties for changes.
+with them.  All sequences of an item seed the search, however frequent they
+are, as a copy that many texts have makes its own sequences frequent.  Where a
+text has several of an item's seeds in about the item's order, and enough of
+its words to reach the score, the passage and the item are aligned word by
+word (Smith-Waterman).  The score is the share of the item that the passage
+repeats, less penalties for changes.
 
 The test items are small beside the corpus.  They go to the texts, in blocks
 of bounded size, and no text is shuffled.
@@ -27,8 +28,6 @@ from starloom.llm.shingles import NOT_ALPHANUMERIC, WordHasher, sequences, text_
 from starloom.llm.storage import read_corpus
 
 SEED_WORDS = 3
-#: A seed may be this many times as frequent in the corpus as its item's median sequence.
-SEED_FREQUENCY = 4
 #: Seeds of one item that must lie near each other before its words are aligned.
 SEEDS_NEEDED = 2
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -51,19 +50,17 @@ class Items(NamedTuple):
     filter: np.ndarray
 
 
-def _all_sequences(items: list[tuple[int, str]]) -> Items:
+def _with_seeds(items: list[tuple[int, str]]) -> Items:
+    """The items with all their word sequences as seeds."""
     words, borders = WordHasher(NOT_ALPHANUMERIC).words([text for _, text in items])
     of_item = np.repeat(np.arange(len(items)), np.diff(borders))
     runs = sequences(words, SEED_WORDS)
     inside = np.flatnonzero(of_item[: len(runs)] == of_item[len(words) - len(runs) :])
-    return _with_seeds(Items([i for i, _ in items], words, borders, *[np.zeros(0)] * 4), runs[inside], of_item[inside], inside - borders[of_item[inside]])
-
-
-def _with_seeds(items: Items, seeds: np.ndarray, item: np.ndarray, place: np.ndarray) -> Items:
+    seeds, item = runs[inside], of_item[inside]
     order = np.argsort(seeds, kind="stable")
     listed = np.zeros(1 << _FILTER_BITS, bool)
     listed[(seeds & np.uint64((1 << _FILTER_BITS) - 1)).astype(np.int64)] = True
-    return items._replace(seeds=seeds[order], seed_item=item[order], seed_place=place[order], filter=listed)
+    return Items([i for i, _ in items], words, borders, seeds[order], item[order], (inside - borders[item])[order], listed)
 
 
 def _places(runs: np.ndarray, items: Items) -> np.ndarray:
@@ -73,34 +70,6 @@ def _places(runs: np.ndarray, items: Items) -> np.ndarray:
     return maybe[items.seeds[at] == runs[maybe]] if len(items.seeds) else maybe[:0]
 
 
-def _rare(items: Items, docs: DataFrame) -> Items:
-    """Keep the sequences that few texts have, as seeds.  At least half of each item's sequences are kept."""
-    distinct = np.unique(items.seeds)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, counts, known = WordHasher(NOT_ALPHANUMERIC), np.zeros(len(distinct), np.int64), shared.value
-        for batch in batches:
-            texts = batch.column(0).to_pylist()
-            for start, end in text_groups(texts):
-                words, borders = hasher.words(texts[start:end])
-                runs = sequences(words, SEED_WORDS)
-                found = _places(runs, known)
-                text = np.searchsorted(borders, found, side="right")
-                pairs = np.unique(np.column_stack([text, np.searchsorted(distinct, runs[found])]), axis=0)
-                counts += np.bincount(pairs[:, 1], minlength=len(distinct))
-        some = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts[some])], names=["sequence", "n"])
-
-    shared = docs.sparkSession.sparkContext.broadcast(items)
-    found = docs.select("text").mapInArrow(count, "sequence long, n long").groupBy("sequence").agg(F.sum("n").alias("n")).toPandas()
-    frequency = np.zeros(len(distinct))
-    frequency[found["sequence"].to_numpy(np.int64)] = found["n"].to_numpy()
-    frequency = frequency[np.searchsorted(distinct, items.seeds)]
-    usual = pd.Series(frequency).groupby(items.seed_item).transform("median").to_numpy()
-    rare = frequency <= SEED_FREQUENCY * np.maximum(usual, 1)
-    return _with_seeds(items, items.seeds[rare], items.seed_item[rare], items.seed_place[rare])
-
-
 def alignment_score(item: np.ndarray, passage: np.ndarray) -> float:
     """Smith-Waterman score of the best local alignment, as a share of the score of an exact copy of ``item``.
 
@@ -140,7 +109,11 @@ def find_items(hasher: WordHasher, texts: Sequence[str | None], items: Items) ->
             continue
         first = max(int(borders[at]), int(begin[start]) - size // 2)
         last = min(int(borders[at + 1]), int(begin[end - 1]) + size + size // 2)
-        score = alignment_score(items.words[items.borders[number] : items.borders[number + 1]], words[first:last])
+        wanted, passage = items.words[items.borders[number] : items.borders[number + 1]], words[first:last]
+        # The score is at most the share of the item's words that the passage has.
+        if np.isin(wanted, passage).mean() < CONTAMINATED:
+            continue
+        score = alignment_score(wanted, passage)
         if score >= CONTAMINATED and score > found.get((at, number), (0.0,))[0]:
             found[at, number] = (score, first - int(borders[at]), last - int(borders[at]))
     return [(at, items.ids[number], *passage) for (at, number), passage in found.items()]
@@ -185,7 +158,7 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         return run
 
     for block in _item_blocks(benchmark):
-        items = spark.sparkContext.broadcast(_rare(_all_sequences(block), docs))
+        items = spark.sparkContext.broadcast(_with_seeds(block))
         results = results.union(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(search(items), results.schema))
     return results
 
@@ -207,7 +180,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` without a passage of any test item, unchanged."""
     kept = docs
     for block in _item_blocks(benchmark):
-        kept = kept.where(_is_clean(docs.sparkSession.sparkContext.broadcast(_rare(_all_sequences(block), docs))))
+        kept = kept.where(_is_clean(docs.sparkSession.sparkContext.broadcast(_with_seeds(block))))
     return kept
 
 

@@ -53,3 +53,15 @@ def test_edited_copies_are_found_and_other_texts_are_not(spark):
     assert kept.columns == table.columns and {r.doc_id for r in kept.collect()} == {i for i, _, _ in clean}
     assert D.drop_contaminated(table, benchmark.limit(0)).count() == table.count()
     assert D.contaminated_passages(table.limit(0), benchmark).count() == 0
+
+
+def test_edited_copies_in_many_documents_are_found(spark):
+    rng = random.Random(5)
+    item = words(rng, 40)
+    copy = " ".join("edited" if k % 5 == 4 else word for k, word in enumerate(item))
+    docs = [(i, " ".join([*words(rng, 50), copy, *words(rng, 50)])) for i in range(50)]
+    # Some sequences of the item stand in few other texts, which makes those of the copy frequent beside them.
+    docs += [(100 + k, " ".join([*words(rng, 50), *item[k : k + 3], *words(rng, 50)])) for k in range(38)]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    got = D.contaminated_passages(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
+    assert {r.doc_id for r in got} == set(range(50))
