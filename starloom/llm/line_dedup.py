@@ -5,10 +5,15 @@ distinct sites.  Each line's sites are counted with a HyperLogLog sketch, a
 small mergeable summary, so a line that a third of all documents share is
 combined before the shuffle.  Sketches are estimates: lines near the
 threshold are counted exactly.
+
+Short lines are counted like all others.  As some of them recur by chance, and
+on more sites the more sites there are, they need a share of all sites.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,18 +21,20 @@ from starloom.llm.storage import materialize, read_corpus
 
 #: A line on so many distinct sites is boilerplate.
 MIN_SITES = 3
-#: Shorter lines recur by chance.
+#: Lines with fewer words also recur by chance.  They are boilerplate on this share of all sites, and on SHORT_FACTOR times MIN_SITES at least.
 MIN_WORDS = 5
+SHORT_SHARE = 0.1
+SHORT_FACTOR = 3
 #: Log2 of a sketch's registers; the error of an estimate is about 7 %.
 SKETCH_LOG2 = 8
-#: Lines with an estimate within this factor of MIN_SITES, either way, are counted exactly.
+#: Lines with an estimate within this factor of the sites they need, either way, are counted exactly.
 NEAR = 2
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
 def _document_lines(docs: DataFrame, site: str) -> DataFrame:
-    """A narrow row for each line that is long enough: its document, position, site and hash."""
+    """A narrow row for each line with text: its document, position, site and hash, and whether it is short."""
     rows = docs.select(
         "doc_id",
         F.xxhash64("doc_id", "text").alias("row_hash"),
@@ -35,29 +42,35 @@ def _document_lines(docs: DataFrame, site: str) -> DataFrame:
         F.posexplode(F.split("text", "\n")).alias("place", "line"),
     )
     line = F.trim(F.regexp_replace("line", WHITE_SPACE, " "))
-    rows = rows.withColumn("line", line).where(F.length("line") - F.length(F.replace("line", F.lit(" "))) >= MIN_WORDS - 1)
-    return rows.select("doc_id", "row_hash", "place", "site", F.xxhash64("line").alias("line"), F.length("line").alias("size"))
+    rows = rows.withColumn("line", line).where("line != ''")
+    short = F.length("line") - F.length(F.replace("line", F.lit(" "))) < MIN_WORDS - 1
+    return rows.select("doc_id", "row_hash", "place", "site", F.xxhash64("line").alias("line"), F.length("line").alias("size"), short.alias("short"))
 
 
 def spread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """The lines (line, size) on at least ``min_sites`` distinct sites, with the place where each stays (``first``)."""
+    """The lines (line, size) on enough distinct sites, with the place where each stays (``first``).
+
+    That is ``min_sites``, and more for short lines.
+    """
+    all_sites = lines.select("site").distinct().count()
+    needed = F.when(F.col("short"), F.lit(max(SHORT_FACTOR * min_sites, math.ceil(SHORT_SHARE * all_sites)))).otherwise(F.lit(min_sites))
     first = F.min(F.struct("doc_id", "row_hash", "place")).alias("first")
-    sketched = lines.groupBy("line", "size").agg(
+    sketched = lines.groupBy("line", "size", needed.alias("needed")).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_LOG2))).alias("sites"), F.count(F.lit(1)).alias("times"), first
     )
     # A line that occurs less often than the threshold can't reach it, whatever its estimate.
-    sketched = materialize(sketched.where((F.col("sites") * NEAR >= min_sites) & (F.col("times") >= min_sites)), "line-spread")
-    near = F.col("sites") <= min_sites * NEAR
+    sketched = materialize(sketched.where((F.col("sites") * NEAR >= F.col("needed")) & (F.col("times") >= F.col("needed"))), "line-spread")
+    near = F.col("sites") <= F.col("needed") * NEAR
     exact = (
-        lines.join(sketched.where(near).select("line", "size"), ["line", "size"], "left_semi")
-        .select("line", "size", "site")
+        lines.join(sketched.where(near).select("line", "size", "needed"), ["line", "size"])
+        .select("line", "size", "needed", "site")
         .distinct()
-        .groupBy("line", "size")
+        .groupBy("line", "size", "needed")
         .agg(F.count(F.lit(1)).alias("exact"))
-        .where(F.col("exact") >= min_sites)
+        .where("exact >= needed")
     )
     return sketched.where(~near).select("line", "size", "first").union(
-        sketched.where(near).join(exact, ["line", "size"]).select("line", "size", "first")
+        sketched.where(near).join(exact, ["line", "size"], "left_semi").select("line", "size", "first")
     )
 
 
@@ -70,7 +83,8 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = M
 
     A null site is a site of its own.  A null text stays null.  Rows that
     repeat both doc_id and text are cleaned alike.  Lines with fewer than
-    MIN_WORDS words are never removed.
+    MIN_WORDS words need more sites: SHORT_FACTOR times ``min_sites``, and
+    SHORT_SHARE of all sites.  Empty lines are never removed.
     """
     lines = materialize(_document_lines(docs, site), "document-lines")
     here = F.struct("doc_id", "row_hash", "place")

@@ -21,7 +21,8 @@ def expected(rows, min_sites=3):
     for doc_id, text, _, _ in rows:
         kept = []
         for line in (text or "").split("\n"):
-            if len(name(line).split()) >= 5 and len(sites[name(line)]) >= min_sites:
+            short, all_sites = len(name(line).split()) < 5, len({site for _, text, site, _ in rows if (text or "").strip()})
+            if name(line) and len(sites[name(line)]) >= (max(3 * min_sites, all_sites / 10) if short else min_sites):
                 if name(line) in seen:
                     continue
                 seen.add(name(line))
@@ -43,6 +44,15 @@ def test_lines_on_many_sites_stay_once(spark):
     assert sorted(map(str, ((r.doc_id, r.text) for r in high))) == sorted(map(str, expected(rows, 30)))
 
 
+def test_short_lines_need_a_share_of_all_sites(spark):
+    rows = [(i, f"Home\n{'Yes.' if i < 11 else 'No.'}\n\nText {i}", f"site{i}") for i in range(120)]
+    rows += [(200 + i, "On eight sites", f"site{i}") for i in range(8)]
+    got = {r.doc_id: r.text for r in remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert [i for i in range(120) if "Home" in got[i]] == [0] and [i for i in range(120) if "No." in got[i]] == [11]
+    assert all("Yes." in got[i] for i in range(11)) and all(got[200 + i] == "On eight sites" for i in range(8))
+    assert got[5] == "Yes.\n\nText 5"
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, COMMON, None)] * 2 + [(1, COMMON, "a"), (1, COMMON, "b")], "doc_id long, text string, source string")
     assert sorted(str(r.text) for r in remove_boilerplate(docs).collect()) == ["", ""] + [COMMON] * 2
