@@ -6,7 +6,8 @@ ratio; menus and link lists a low one.  The ratios are smoothed with a
 Gaussian, so that a short paragraph between long ones counts with them, and
 lines above a threshold form clusters.  The clusters say which part of the
 page is the article.  Parts that pages mark as something else (menus,
-footers, adverts, comments and so on) never count.
+footers, adverts, comments and so on) do not count, unless they hold most of
+the article: a wrapper is often named after what stands beside the article.
 """
 
 from __future__ import annotations
@@ -48,6 +49,10 @@ MARKED = re.compile(
 )
 
 
+#: Names that say what stands beside an element, or doesn't, such as has-sidebar.
+LAYOUT = re.compile(r"(?<![a-z])(?:has|with|no)[-_]\S*")
+
+
 class Line(NamedTuple):
     text: str
     tags: int
@@ -55,13 +60,31 @@ class Line(NamedTuple):
     article: int  # number of the outermost article or main element around it, -1 if there is none
 
 
+class Element(NamedTuple):
+    tag: str
+    number: int
+    never: bool  # whether its text never belongs to an article
+    out: bool  # whether it is left out
+
+
 class PageLines(HTMLParser):
-    """Collects the lines of a page that may belong to its article."""
+    """Collects the lines of a page that may belong to its article.
+
+    Elements that can hold several blocks, or that are left out, are numbered
+    in page order from 1; 0 is the page.  Marked elements are left out, but
+    for those whose numbers are in ``wrappers``.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, wrappers: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self._open: list[tuple[str, bool]] = []  # open holders, and whether each began something to leave out
+        self._wrappers = wrappers
+        self._open: list[Element] = []
+        self._above = [0]  # for each number, the element around it
+        self._inner = [0]  # the innermost article or main element
+        self._chars = [0]  # the characters of text right in it
+        self._marked: list[int] = []
+        self._never = 0
         self._left_out = 0
         self._articles = 0
         self._in_article = 0
@@ -69,6 +92,9 @@ class PageLines(HTMLParser):
         self._pieces: list[str] = []
         self._tags = 0
 
+    def _around(self) -> int:
+        return self._open[-1].number if self._open else 0
+
     def _end_line(self) -> None:
         text = " ".join("".join(self._pieces).split())
         if text:
@@ -77,19 +103,15 @@ class PageLines(HTMLParser):
             self._tags = 0
         self._pieces = []
 
-    def _is_left_out(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in NOT_TEXT:
-            return True
-        if tag == "header" and not self._in_article:
+    def _is_never_text(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        if tag in NOT_TEXT or tag == "header" and not self._in_article:
             return True
+        return tag not in ARTICLES and tag != "body" and any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)
+
+    def _is_marked(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in ARTICLES or tag == "body":
             return False
-        for name, value in attrs:
-            if name == "hidden" or name == "aria-hidden" and value == "true":
-                return True
-            if name in ("class", "id", "role") and value and MARKED.search(value.lower()):
-                return True
-        return False
+        return any(name in ("class", "id", "role") and value and MARKED.search(LAYOUT.sub("", value.lower())) for name, value in attrs)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self._tags += 1
@@ -98,13 +120,23 @@ class PageLines(HTMLParser):
             self._heading = tag in HEADINGS
         elif tag == "br":
             self._pieces.append(" ")
-        if tag in HOLDERS or attrs and tag not in VOID and self._is_left_out(tag, attrs):
-            out = self._is_left_out(tag, attrs)
+        if tag in VOID:
+            return
+        never, marked = self._is_never_text(tag, attrs), self._is_marked(tag, attrs)
+        if tag in HOLDERS or never or marked:
+            number, around = len(self._above), self._around()
             if tag in ARTICLES:
                 self._articles += not self._in_article
                 self._in_article += 1
+            if marked:
+                self._marked.append(number)
+            self._above.append(around)
+            self._inner.append(number if tag in ARTICLES else self._inner[around])
+            self._chars.append(0)
+            out = never or marked and number not in self._wrappers
+            self._never += never
             self._left_out += out
-            self._open.append((tag, out))
+            self._open.append(Element(tag, number, never, out))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         # A slash does not close an element in HTML, unless it is one without content.
@@ -118,15 +150,18 @@ class PageLines(HTMLParser):
         if tag in BLOCKS:
             self._end_line()
             self._heading = False
-        if any(name == tag for name, _ in self._open):
+        if any(element.tag == tag for element in self._open):
             while True:
-                name, out = self._open.pop()
-                self._left_out -= out
-                self._in_article -= name in ARTICLES
-                if name == tag:
+                element = self._open.pop()
+                self._never -= element.never
+                self._left_out -= element.out
+                self._in_article -= element.tag in ARTICLES
+                if element.tag == tag:
                     break
 
     def handle_data(self, data: str) -> None:
+        if not self._never:
+            self._chars[self._around()] += len(data.strip())
         if not self._left_out:
             self._pieces.append(data)
 
@@ -136,6 +171,18 @@ class PageLines(HTMLParser):
         self._end_line()
         return self.lines
 
+    def wrappers(self) -> frozenset[int]:
+        """The marked elements with most text of the largest article or main element, or of the page if it has none."""
+        sizes: dict[int, int] = {}
+        for inner, chars in zip(self._inner, self._chars):
+            if inner and chars:
+                sizes[inner] = sizes.get(inner, 0) + chars
+        largest = max(sizes, key=sizes.__getitem__, default=0)
+        held = [chars if inner == largest else 0 for inner, chars in zip(self._inner, self._chars)]
+        for number in range(len(held) - 1, 0, -1):
+            held[self._above[number]] += held[number]
+        return frozenset(number for number in self._marked if 2 * held[number] > held[0])
+
 
 def content_lines(lines: list[Line]) -> tuple[np.ndarray, np.ndarray]:
     """Which lines lie in clusters of text, and which of those could begin or end one.
@@ -162,7 +209,10 @@ def main_text(html: str | None) -> str:
     >>> main_text("<nav>Menu</nav><article><h1>A &amp; B</h1><p>Some<br>text</article><footer>(c)</footer>")
     'A & B\\nSome text'
     """
-    lines = PageLines().read(html or "")
+    page = PageLines()
+    lines = page.read(html or "")
+    if wrappers := page.wrappers():
+        lines = PageLines(wrappers).read(html or "")
     if not lines:
         return ""
     inside, ends = content_lines(lines)

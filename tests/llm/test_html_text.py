@@ -27,6 +27,11 @@ PAGES = [
     ),
     ("<article><p>unclosed <div hidden>secret</div>text<ul><li>a<li>b</ul>", "unclosed\ntext\na\nb"),
     ("<article><p>a</p></article></article></div><p>", "a"),
+    (f"<div class='content has-sidebar'><article><p>{LONG}</article></div><div class='sidebar'>{LONG * 3}</div>", LONG.strip()),
+    (f"<div id='page-menu'><div class='menu'>Menu</div><main><p>{LONG}</main></div>", LONG.strip()),
+    (f"<div class='sidebar-left'><p>{LONG}<p>{LONG}<div class='related'>{LONG}</div></div>", f"{LONG.strip()}\n{LONG.strip()}"),
+    (f"<article><div class='text search'><p>{LONG}</div></article><div id='comments'>" + f"<article>{LONG[:90]}</article>" * 9 + "</div>", LONG.strip()),
+    (f"<div class='no-sidebar'>{LONG}</div><p>{LONG}", f"{LONG.strip()}\n{LONG.strip()}"),
 ]
 
 
