@@ -3,12 +3,16 @@
 Rules allow or block hosts and paths.  For the rest, trust spreads over the
 links between hosts from those that the rules allow, and distrust spreads
 against the links from hosts that are known to be bad: whoever links to a bad
-host is suspect.  Both are personalised PageRanks.  A host without links in
-either direction keeps what it has.
+host is suspect.  Both are personalised PageRanks: trust is the rank that a
+host gets from trusted ones, distrust the rank that it gives to bad ones.  So
+distrust depends on the share of a host's links that lead to bad hosts, and
+not on how many others link to them too.  A host without links in either
+direction keeps what it has.
 
 A host and the domain above it are linked to each other, so that www.a.org
 and a.org share their reputation.  A domain with very many hosts passes on
-only a small part to each.
+only a small part of its trust to each, and is hardly suspect for a few of
+them.
 """
 
 from __future__ import annotations
@@ -44,7 +48,8 @@ DAMPING = 0.85
 ROUNDS = 12
 #: Ranks are written out after so many rounds, which keeps plans short.
 ROUNDS_PER_STEP = 4
-#: A host is blocked if its distrust exceeds its trust by this much; a known bad host starts at 1 - DAMPING.
+#: A host is blocked if its distrust exceeds its trust by this much.  A known bad host starts at 1 - DAMPING, and one
+#: that links to nothing else has DAMPING times that.
 MARGIN = 0.05
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -84,12 +89,14 @@ def host_reputation(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """Trust and distrust per host.
 
     ``seeds`` has host and kind ('trust' or 'distrust').  Trust follows the
-    links, distrust goes against them.  Both run in the same rounds.
+    links, distrust goes against them.  Both run in the same rounds, and each
+    link counts as its part of all links of the host that it starts from.
+    Distrust is at most 1.
     """
     a, b = F.col("a"), F.col("b")
-    ways = links.select(F.lit("trust").alias("kind"), "a", "b").union(links.select(F.lit("distrust"), b, a))
-    shares = ways.groupBy("kind", "a").agg((DAMPING / F.count(F.lit(1))).alias("share"))
-    ways = materialize(ways.join(shares, ["kind", "a"]), "host-links")
+    shared = links.join(links.groupBy("a").agg((DAMPING / F.count(F.lit(1))).alias("share")), "a")
+    ways = shared.select(F.lit("trust").alias("kind"), "a", "b", "share").union(shared.select(F.lit("distrust"), b, a, "share"))
+    ways = materialize(ways, "host-links")
     start = materialize(seeds.select("kind", F.col("host").alias("a"), F.lit(1 - DAMPING).alias("rank")).distinct(), "host-seeds")
     ranks = start
     for number in range(1, ROUNDS + 1):

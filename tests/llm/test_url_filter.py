@@ -44,6 +44,14 @@ def test_hosts_that_link_to_bad_ones_are_blocked(spark):
     assert len(got) == 7
 
 
+def test_hosts_are_blocked_however_many_link_to_the_same_bad_one(spark):
+    rows = [(i, f"http://ring{i}.org/", link("casino-x.org")) for i in range(60)]
+    rows += [(100 + i, f"http://list{i}.org/", link("casino-x.org", *(f"other{k}.org" for k in range(9)))) for i in range(5)]
+    rows += [(200, "http://casino-x.org/", None)]
+    got = judge_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id for r in got if r.verdict == "block"} == {*range(60), 200}
+
+
 def test_ranks_equal_a_plain_loop(spark):
     links = [("a", "b"), ("b", "c"), ("a", "c"), ("c", "a"), ("d", "a")]
     ranks = {"a": 0.15}
