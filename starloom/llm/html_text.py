@@ -53,11 +53,16 @@ MARKED = re.compile(
 LAYOUT = re.compile(r"(?<![a-z])(?:has|with|no)[-_]\S*")
 
 
+#: Elements that can be the part of a page that holds an article without an ``article`` or ``main`` element.
+PARTS = ARTICLES | frozenset("body center div section td".split())
+
+
 class Line(NamedTuple):
     text: str
     tags: int
     heading: bool
     article: int  # number of the outermost article or main element around it, -1 if there is none
+    part: int  # number of the innermost part around it, 0 for the page
 
 
 class Element(NamedTuple):
@@ -82,6 +87,7 @@ class PageLines(HTMLParser):
         self._open: list[Element] = []
         self._above = [0]  # for each number, the element around it
         self._inner = [0]  # the innermost article or main element
+        self._part = [0]  # the innermost part
         self._chars = [0]  # the characters of text right in it
         self._marked: list[int] = []
         self._never = 0
@@ -99,7 +105,7 @@ class PageLines(HTMLParser):
         text = " ".join("".join(self._pieces).split())
         if text:
             inside = self._articles if self._in_article else -1
-            self.lines.append(Line(text, self._tags, self._heading, inside))
+            self.lines.append(Line(text, self._tags, self._heading, inside, self._part[self._around()]))
             self._tags = 0
         self._pieces = []
 
@@ -132,6 +138,7 @@ class PageLines(HTMLParser):
                 self._marked.append(number)
             self._above.append(around)
             self._inner.append(number if tag in ARTICLES else self._inner[around])
+            self._part.append(number if tag in PARTS else self._part[around])
             self._chars.append(0)
             out = never or marked and number not in self._wrappers
             self._never += never
@@ -171,6 +178,20 @@ class PageLines(HTMLParser):
         self._end_line()
         return self.lines
 
+    def lines_around(self, chosen: np.ndarray) -> tuple[int, int]:
+        """The first and last line of the innermost part that holds all ``chosen`` lines."""
+        held = [0] * len(self._above)
+        for i in chosen:
+            held[self.lines[i].part] += 1
+        for number in range(len(held) - 1, 0, -1):
+            held[self._above[number]] += held[number]
+        part = max(number for number, n in enumerate(held) if n == len(chosen) and self._part[number] == number)
+        inside = [number == part for number in range(len(held))]
+        for number in range(part + 1, len(held)):
+            inside[number] = inside[self._above[number]]
+        lines = [i for i, line in enumerate(self.lines) if inside[line.part]]
+        return lines[0], lines[-1]
+
     def wrappers(self) -> frozenset[int]:
         """The marked elements with most text of the largest article or main element, or of the page if it has none."""
         sizes: dict[int, int] = {}
@@ -185,26 +206,26 @@ class PageLines(HTMLParser):
 
 
 def content_lines(lines: list[Line]) -> tuple[np.ndarray, np.ndarray]:
-    """Which lines lie in clusters of text, and which of those could begin or end one.
+    """Which lines lie in clusters of text, and which of those are heavy with text themselves.
 
-    In a cluster the smoothed text-to-tag ratio passes the threshold; at its ends, the line's own ratio does too.
+    In a cluster the smoothed text-to-tag ratio passes the threshold; in a heavy line, its own ratio does too.
     """
     ratios = np.array([len(line.text) / max(1, line.tags) for line in lines])
     reach = int(np.ceil(3 * SMOOTHING))
     weights = np.exp(-0.5 * (np.arange(-reach, reach + 1) / SMOOTHING) ** 2)
     smooth = np.convolve(ratios, weights / weights.sum())[reach : reach + len(ratios)]
     inside = smooth >= THRESHOLD * smooth.mean()
-    ends = inside & (ratios >= THRESHOLD * ratios.mean())
-    return inside, ends if ends.any() else inside
+    heavy = inside & (ratios >= THRESHOLD * ratios.mean())
+    return inside, heavy if heavy.any() else inside
 
 
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, one per line.
 
     If most clustered text stands in one ``article`` or ``main`` element, that
-    element's lines are the article, short ones too.  Otherwise the article
-    runs from the first clustered line, and headings right before it, to the
-    last one.  A page without text, or null, gives an empty text.
+    element's lines are the article, short ones too.  Otherwise the article is
+    the innermost part of the page that holds all text-heavy lines, with its
+    short lines and the headings right before it.  A page without text, or null, gives an empty text.
 
     >>> main_text("<nav>Menu</nav><article><h1>A &amp; B</h1><p>Some<br>text</article><footer>(c)</footer>")
     'A & B\\nSome text'
@@ -212,10 +233,11 @@ def main_text(html: str | None) -> str:
     page = PageLines()
     lines = page.read(html or "")
     if wrappers := page.wrappers():
-        lines = PageLines(wrappers).read(html or "")
+        page = PageLines(wrappers)
+        lines = page.read(html or "")
     if not lines:
         return ""
-    inside, ends = content_lines(lines)
+    inside, heavy = content_lines(lines)
     weight: dict[int, int] = {}
     for line, counts in zip(lines, inside):
         if counts:
@@ -223,7 +245,7 @@ def main_text(html: str | None) -> str:
     best = max(weight, key=weight.__getitem__)
     if best >= 0 and 2 * weight[best] >= sum(weight.values()):
         return "\n".join(line.text for line in lines if line.article == best)
-    first, last = np.flatnonzero(ends)[[0, -1]]
+    first, last = page.lines_around(np.flatnonzero(heavy))
     while first and lines[first - 1].heading:
         first -= 1
     return "\n".join(line.text for line in lines[first : last + 1])

@@ -31,6 +31,11 @@ PAGES = [
     (f"<div id='page-menu'><div class='menu'>Menu</div><main><p>{LONG}</main></div>", LONG.strip()),
     (f"<div class='sidebar-left'><p>{LONG}<p>{LONG}<div class='related'>{LONG}</div></div>", f"{LONG.strip()}\n{LONG.strip()}"),
     (f"<article><div class='text search'><p>{LONG}</div></article><div id='comments'>" + f"<article>{LONG[:90]}</article>" * 9 + "</div>", LONG.strip()),
+    (
+        f"<div><a href='/'>Home</a></div><h1>Title</h1><div><p>Short.<p>{LONG}<blockquote>{LONG}</blockquote><p>The end.</div><div><a href='/1'>More</a></div>",
+        f"Title\nShort.\n{LONG.strip()}\n{LONG.strip()}\nThe end.",
+    ),
+    (f"<div><section><h2>One</h2><p>Short.<p>{LONG}</section><section><p>{LONG}<p>End.</section></div>", f"One\nShort.\n{LONG.strip()}\n{LONG.strip()}\nEnd."),
     (f"<div class='no-sidebar'>{LONG}</div><p>{LONG}", f"{LONG.strip()}\n{LONG.strip()}"),
 ]
 
