@@ -151,7 +151,7 @@ def _sketch(rarity):
                         ids.slice(start, end - start),
                         pa.array(_word_digests(group)),
                         pa.array(rows, pa.list_(pa.int64())),
-                        pa.array(np.bincount(group.texts, weights, end - start)),
+                        pa.array(np.bincount(group.texts, weights, end - start).astype(np.float64)),
                     ],
                     names=["doc_id", "words", "bands", "weight"],
                 )
@@ -201,7 +201,7 @@ def _rarest_shingles(rarity, similarity: float):
                 group = WeightedShingles(hasher, texts[start:end])
                 order = np.lexsort((group.ids, -rarity.value[group.counters], group.texts))
                 text, weights = group.texts[order], group.weights(rarity.value)[order].astype(np.float64)
-                totals = np.bincount(text, weights, end - start)
+                totals = np.bincount(text, weights, end - start).astype(np.float64)  # integers where there are no words
                 rest = np.cumsum(totals)[text] - np.cumsum(weights) + weights
                 first = np.flatnonzero(rest >= similarity * totals[text])
                 of = pa.array(text[first] + start)
