@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from starloom.functions.text import as_column
 
-# A plain decimal number: optional sign, digits, optional '.' and fraction,
-# surrounded by optional blanks.  Comma decimals, thousands separators,
+# A plain decimal number: optional sign, one digit or more, optional '.' and
+# fraction, surrounded by optional blanks.  Comma decimals, thousands separators,
 # words and empty text do not match.
-PLAIN_DECIMAL = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"
+PLAIN_DECIMAL = r"^\s*[+-]?\d+(\.\d*)?\s*$"
 
 UNSIGNED_MAX = {8: 255, 16: 65535, 32: 4294967295, 64: None}
 

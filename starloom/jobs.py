@@ -13,7 +13,7 @@ import os
 import uuid
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions import dates as D
@@ -165,9 +165,12 @@ def dim_calendar(spark: SparkSession, source_dir: str, legacy_weekday: bool = Fa
 # --- sales ------------------------------------------------------------------------------
 
 
-def fact_sales(spark: SparkSession, source_dir: str, ano: int = 2025) -> DataFrame:
-    """The sales fact of one year: keys, date key, shared discount and net per order line."""
-    return sales.fact_sales(spark, source_dir, ano)
+def fact_sales(spark: SparkSession, source_dir: str, ano: int = 2025, nulls: Observation | None = None) -> DataFrame:
+    """The sales fact of one year: keys, date key, shared discount and net per order line.
+
+    ``nulls`` receives the nulls found per source column, see ``sales.fact_sales``.
+    """
+    return sales.fact_sales(spark, source_dir, ano, nulls=nulls or Observation(f"fact_nulls_{ano}"))
 
 
 def join_inner(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -359,14 +362,14 @@ def dim_product(spark: SparkSession, source_dir: str, load_time: datetime | None
     """Loads the product dimension as a replacing table and returns its current rows."""
     table = loads.product_table(os.path.join(new_work_dir(spark, "dim_product"), "dim_produto"))
     loads.load_products(spark, source_dir, table, _load_time(load_time))
-    return table.current(spark)
+    return table.read(spark)
 
 
 def dim_product_group(spark: SparkSession, source_dir: str, load_time: datetime | None = None) -> DataFrame:
     """Loads the product-group dimension as a replacing table and returns its current rows."""
     table = loads.product_group_table(os.path.join(new_work_dir(spark, "dim_product_group"), "dim_produto_grupo"))
     loads.load_product_groups(spark, source_dir, table, _load_time(load_time))
-    return table.current(spark)
+    return table.read(spark)
 
 
 def dim_salesperson(
@@ -382,7 +385,7 @@ def dim_user(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loads the user change history into a replacing table and returns the latest row per username."""
     table = loads.user_table(os.path.join(new_work_dir(spark, "dim_user"), "dim_usuario"))
     loads.load_users(spark, source_dir, table)
-    return table.current(spark)
+    return table.read(spark)
 
 
 def latest_by_key(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,43 +4,36 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.pseudonyms import METHODS
-from starloom.operators.ordering import with_position
+from starloom.operators.ordering import sorted_ranges
 
 log = logging.getLogger(__name__)
 
 
-def suffix_collisions(df: DataFrame, label: str, order: str, out: str | None = None) -> DataFrame:
+def suffix_collisions(df: DataFrame, label: str, order: str, out: str | None = None, number: str | None = None) -> DataFrame:
     """Within each equal ``label``, in ``order``, the first row keeps the label and the n-th gets ``' #n'``.
 
+    ``number`` names a column for n itself.
+
     A label can be very common (a blank name, a frequent surname), so it is
-    never numbered in one task.  Rows get a global position in (label,
-    order) from a range-partitioned sort, which spreads a common label over
-    many ranges; a label's first position comes from a two-level aggregate
-    (per range, then per label) and is joined back on (label, range), so a
-    common label's rows stay spread out.  n = position - first + 1.
+    never numbered in one task.  Rows are sorted by (label, order) into ranges,
+    and numbered within each range.  Only the first label of a range can go on
+    from an earlier one; what it had there, one row a range at most, is added.
     """
     out = out or label
-    work = with_position(
-        df.withColumn("_lbl", F.col(label)),
-        [F.col("_lbl").asc_nulls_first(), F.col(order).asc_nulls_first()],
-        "_pos",
-        "_range",
-    )
-    per_range = work.groupBy("_lbl", "_range").agg(F.min("_pos").alias("_range_first"))
-    per_label = per_range.groupBy(F.col("_lbl").alias("_label_key")).agg(F.min("_range_first").alias("_first"))
-    firsts = per_range.join(per_label, F.col("_lbl").eqNullSafe(F.col("_label_key"))).select(
-        F.col("_lbl").alias("_first_lbl"), F.col("_range").alias("_first_range"), "_first"
-    )
-    joined = work.join(
-        firsts, F.col("_lbl").eqNullSafe(F.col("_first_lbl")) & (F.col("_range") == F.col("_first_range"))
-    )
-    n = F.col("_pos") - F.col("_first") + 1
-    suffixed = F.when(n == 1, F.col("_lbl")).otherwise(F.concat(F.col("_lbl"), F.lit(" #"), n.cast("string")))
-    return joined.withColumn(out, suffixed).select(*[c for c in df.columns if c != out], out)
+    work = sorted_ranges(df.withColumn("_lbl", F.col(label)), ["_lbl", order])
+    before = Window.partitionBy("_lbl").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    held = work.groupBy("_lbl", "_part").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = held.select(F.col("_lbl").alias("_l"), F.col("_part").alias("_p"), F.sum("_n").over(before).alias("_earlier")).where("_earlier > 0")
+    joined = work.join(F.broadcast(earlier), F.col("_lbl").eqNullSafe(F.col("_l")) & (F.col("_part") == F.col("_p")), "left")
+    within = F.row_number().over(Window.partitionBy("_lbl", "_part").orderBy("_local"))
+    joined = joined.withColumn("_number", within + F.coalesce("_earlier", F.lit(0)))
+    suffixed = F.when(F.col("_number") == 1, F.col("_lbl")).otherwise(F.concat("_lbl", F.lit(" #"), F.col("_number").cast("string")))
+    numbered = [F.col("_number").alias(number)] if number else []
+    return joined.select(*[c for c in df.columns if c != out], suffixed.alias(out), *numbered)
 
 
 def collision_count(df: DataFrame, label: str) -> DataFrame:
@@ -56,6 +49,7 @@ def pseudonymize_column(
     method: str = "vendedor",
     enabled: bool = True,
     out: str | None = None,
+    number: str | None = None,
 ) -> DataFrame:
     """Apply one pseudonym method to ``name``, then make labels unique in ``order``.
 
@@ -69,4 +63,4 @@ def pseudonymize_column(
         log.warning("unknown pseudonym method %r; using 'hash'", method)
         fn = METHODS["hash"]
     labelled = df.withColumn(out, fn(name) if enabled else F.col(name))
-    return suffix_collisions(labelled, out, order)
+    return suffix_collisions(labelled, out, order, number=number)

@@ -17,6 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from starloom.session import shared_dir
 
@@ -27,23 +28,17 @@ def _orders(order: Sequence[Column | str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order]
 
 
-def with_position(
-    df: DataFrame, order: Sequence[Column | str], position: str = "posicao", partition: str | None = None
-) -> DataFrame:
-    """Add ``position`` = 1..n following ``order`` (ties in arbitrary but consistent order).
-
-    With ``partition``, also keep the number of the sorted range each row
-    fell in; consecutive positions share a range except at range borders.
-    """
+def sorted_ranges(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """The rows in order, with the number of their sorted range (``_part``) and their place in it from 0 (``_local``)."""
     shared_dir(df.sparkSession)
-    tagged = (
-        df.orderBy(*_orders(order))
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
-    tagged = tagged.withColumn("_part", F.shiftright("_mid", _LOCAL_BITS)).withColumn(
-        "_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    )
+    tagged = df.orderBy(*_orders(order)).withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    local = F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
+    return tagged.withColumns({"_part": F.shiftright("_mid", _LOCAL_BITS), "_local": local}).drop("_mid")
+
+
+def with_position(df: DataFrame, order: Sequence[Column | str], position: str = "posicao") -> DataFrame:
+    """Add ``position`` = 1..n following ``order`` (ties in arbitrary but consistent order)."""
+    tagged = sorted_ranges(df, order)
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: ordering them in one task is bounded by the partition count.
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -51,19 +46,49 @@ def with_position(
     numbered = tagged.join(F.broadcast(starts), "_part").withColumn(
         position, (F.col("_start") + F.col("_local") + 1).cast("long")
     )
-    if partition:
-        numbered = numbered.withColumnRenamed("_part", partition)
-    return numbered.drop("_mid", "_part", "_local", "_start")
+    return numbered.drop("_part", "_local", "_start")
 
 
-def slice_rows(
-    df: DataFrame, order: Sequence[Column | str], offset: int, size: int, position: str = "n"
-) -> DataFrame:
-    """Rows numbered by ``order`` with ``offset < position <= offset + size``."""
-    numbered = with_position(df, order, position)
+#: How far the borders of a slice are set apart from its ends, as a part of the table.
+_MARGIN = 0.001
+
+
+def slice_rows(df: DataFrame, order: Sequence[Column | str], offset: int, size: int, position: str = "n") -> DataFrame:
+    """Rows numbered by ``order`` with ``offset < position <= offset + size``.
+
+    Only the slice is sorted.  Its first and last key are estimated from
+    quantiles of the first order column, and counting the rows below the first
+    one tells at which position the rows between them start.  If the estimate
+    misses an end of the slice, that side is left open.  First columns without
+    quantiles, such as text, need a sort of the whole table.
+    """
+    number, below = f"{position}_", 0
+    if isinstance(order[0], str) and isinstance(df.schema[order[0]].dataType, NumericType):
+        df, below = _around(df, order[0], offset, size)
+    numbered = with_position(df, order, number).withColumn(position, F.col(number) + below).drop(number)
     return numbered.where((F.col(position) > offset) & (F.col(position) <= offset + size))
 
 
+def _around(df: DataFrame, key: str, offset: int, size: int) -> tuple[DataFrame, int]:
+    """The rows between two keys that enclose a slice, and the number of rows before them.  Null keys come first."""
+    c = F.col(key)
+    rows, known = df.agg(F.count(F.lit(1)), F.count(c)).first()
+    if not known:
+        return df, 0
+    ends = [(offset - rows + known) / known - _MARGIN, (offset + size - rows + known) / known + _MARGIN]
+    quantiles = F.percentile_approx(c, [min(1.0, max(0.0, end)) for end in ends], F.lit(round(10 / _MARGIN)))
+    low, high = df.agg(quantiles).first()[0]
+    before, up_to = df.agg(F.count_if(c.isNull() | (c < low)), F.count_if(c.isNull() | (c <= high))).first()
+    inside = F.lit(True)
+    if before <= offset and ends[0] > 0:
+        inside &= c >= low
+    else:
+        before = 0
+    if up_to >= min(rows, offset + size):
+        inside &= c.isNull() | (c <= high)
+    return df.where(inside), before
+
+
 def page_offset(df: DataFrame, order: Sequence[Column | str], offset: int, size: int, position: str = "posicao") -> DataFrame:
     """One page of an ordered table: positions ``offset+1 .. offset+size``; past the end is empty."""
     return slice_rows(df, order, offset, size, position)

@@ -89,14 +89,17 @@ def cleaned_employees(funcionarios: DataFrame) -> DataFrame:
     return first.select("id_funcionario", clean_text("nome").alias("nome"))
 
 
-def dim_salesperson(funcionarios: DataFrame, load_time: datetime, method: str = "vendedor", enabled: bool = True) -> DataFrame:
-    """Every employee with a pseudonym made unique by ``' #n'`` suffixes in id order."""
+def dim_salesperson(
+    funcionarios: DataFrame, load_time: datetime, method: str = "vendedor", enabled: bool = True, number: str | None = None
+) -> DataFrame:
+    """Every employee with a pseudonym made unique by ``' #n'`` suffixes in id order; ``number`` names a column for n."""
     people = cleaned_employees(funcionarios)
-    labelled = pseudonymize_column(people, "nome", "id_funcionario", method=method, enabled=enabled, out="rotulo")
+    labelled = pseudonymize_column(people, "nome", "id_funcionario", method, enabled, out="rotulo", number=number)
     return labelled.select(
         F.col("id_funcionario").alias("id_vendedor"),
         F.col("rotulo").alias("nome"),
         load_time_literal(load_time).alias("data_carga"),
+        *([number] if number else []),
     )
 
 

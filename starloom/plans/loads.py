@@ -1,16 +1,20 @@
 """Loading the warehouse: the fact year load and audited dimension loads.
 
-Counts for the audit come from ``DataFrame.observe`` metrics gathered while
-the load writes, so auditing adds no extra pass over the source.
+Counts for the audit come from metrics gathered while the load writes, so
+auditing adds no extra pass over the source.  Sources are a folder of tables or
+DataFrames by table name, so that loads can read a database over JDBC.
 """
 
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+import os
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -26,16 +30,20 @@ from pyspark.sql.types import (
 
 from starloom.functions.dates import month_key
 from starloom.plans import dimensions
+from starloom.plans.calendar import calendar_for_dates
 from starloom.plans.sales import (
     FACT_COLUMNS,
+    FACT_MEASURES,
     FACT_SORT_KEY,
     FACT_SOURCE_COLUMNS,
+    NULL_FLAGS,
     fact_lines,
     fact_rows,
-    null_report,
+    null_counts,
+    null_flags,
 )
-from starloom.sources.tables import read_table
-from starloom.sources.warehouse import ParquetTable, ReplacingTable
+from starloom.sources.tables import Source, read_table
+from starloom.sources.warehouse import ReplacingTable, SummingTable, WarehouseTable
 
 log = logging.getLogger(__name__)
 
@@ -150,24 +158,32 @@ def load_month(ts_col: str = "data_carga", zone: str = LOAD_ZONE):
 # --- tables ---------------------------------------------------------------------------
 
 
-def fact_table(path: str) -> ParquetTable:
+def fact_table(path: str) -> WarehouseTable:
     """The sales fact: ``ano=YYYY/mes=YYYYMM`` folders, rows sorted by the fact key."""
-    return ParquetTable(path, FACT_SCHEMA, partition_by=("ano", "mes"), sort_by=tuple(FACT_SORT_KEY))
+    return WarehouseTable(path, FACT_SCHEMA, partition_by=("ano", "mes"), sort_by=tuple(FACT_SORT_KEY))
 
 
-def customer_table(path: str) -> ParquetTable:
+def customer_table(path: str) -> WarehouseTable:
     """Customer dimension: append table in load-month folders, sorted by id."""
-    return ParquetTable(path, CUSTOMER_SCHEMA, partition_by=("mes",), sort_by=("id_cliente",), key=("id_cliente",))
+    return WarehouseTable(path, CUSTOMER_SCHEMA, partition_by=("mes",), sort_by=("id_cliente",), key=("id_cliente",))
 
 
-def supplier_table(path: str) -> ParquetTable:
+def supplier_table(path: str) -> WarehouseTable:
     """Supplier dimension: append table in load-month folders, sorted by id."""
-    return ParquetTable(path, SUPPLIER_SCHEMA, partition_by=("mes",), sort_by=("id_fornecedor",), key=("id_fornecedor",))
+    return WarehouseTable(path, SUPPLIER_SCHEMA, partition_by=("mes",), sort_by=("id_fornecedor",), key=("id_fornecedor",))
 
 
-def salesperson_table(path: str) -> ParquetTable:
+def salesperson_table(path: str) -> WarehouseTable:
     """Salesperson dimension: append table in load-month folders, sorted by id."""
-    return ParquetTable(path, SALESPERSON_SCHEMA, partition_by=("mes",), sort_by=("id_vendedor",), key=("id_vendedor",))
+    return WarehouseTable(path, SALESPERSON_SCHEMA, partition_by=("mes",), sort_by=("id_vendedor",), key=("id_vendedor",))
+
+
+def summing_fact_table(path: str) -> SummingTable:
+    """The sales fact as a summing table in sale-month folders, without load times."""
+    sums = {name: DecimalType(20, 4) for name in FACT_MEASURES}
+    fields = [StructField(f.name, sums.get(f.name, f.dataType)) for f in FACT_SCHEMA.fields if f.name in FACT_COLUMNS or f.name == "mes"]
+    key = tuple(FACT_SORT_KEY)
+    return SummingTable(path, StructType(fields), partition_by=("mes",), sort_by=key, key=key, measures=tuple(FACT_MEASURES))
 
 
 def product_table(path: str) -> ReplacingTable:
@@ -203,6 +219,7 @@ class LoadResult:
     source_rows: int
     processed_rows: int
     target_rows: int
+    metrics: dict[str, int] = field(default_factory=dict)
 
     @property
     def counts_agree(self) -> bool:
@@ -215,30 +232,25 @@ class LoadResult:
         return spark.createDataFrame([row], AUDIT_SCHEMA)
 
 
-def _count(observation: Observation) -> int:
-    return int(observation.get.get("rows", 0))
-
-
 def audited_load(
     spark: SparkSession,
     name: str,
     source: DataFrame,
-    transform,
-    table: ParquetTable,
+    transform: Callable[[DataFrame], DataFrame],
+    table: WarehouseTable,
+    metrics: Mapping[str, Column] | None = None,
 ) -> LoadResult:
-    """Create ``table`` if absent, append ``transform(source)`` and report counts.
+    """Append ``transform(source)`` to ``table`` and report counts.
 
-    The source count is a column-free scan; the processed count is observed
-    while the rows are written.  The target count is taken from the table
-    afterwards; for a replacing table it is the number of current rows.
-    Any error, including one reading the source, fails the load.
+    The source count is a column-free scan; the processed count and
+    ``metrics`` are taken while the rows are written.  The target count is
+    what the table shows afterwards; for a replacing table, its current rows.
+    Any error, including one reading the source, fails the load and leaves the
+    table as it was.
     """
     source_rows = source.count()
-    out_obs = Observation(f"{name}_processed")
-    table.create(spark)
-    table.append(transform(source), out_obs)
-    target = table.current(spark) if isinstance(table, ReplacingTable) else table.read(spark)
-    result = LoadResult(name, source_rows, _count(out_obs), target.count())
+    found = table.append(transform(source), metrics=metrics)
+    result = LoadResult(name, source_rows, found.pop("rows"), table.read(spark).count(), found)
     log.info("load of %s: source=%d processed=%d target=%d", name, result.source_rows, result.processed_rows, result.target_rows)
     return result
 
@@ -247,7 +259,7 @@ def _with_load_month(df: DataFrame) -> DataFrame:
     return df.withColumn("mes", load_month("data_carga"))
 
 
-def load_customers(spark: SparkSession, source_dir: str, table: ParquetTable, load_time: datetime) -> LoadResult:
+def load_customers(spark: SparkSession, source_dir: Source, table: WarehouseTable, load_time: datetime) -> LoadResult:
     """Audited load of the customer dimension."""
     cliente = read_table(spark, source_dir, "cliente")
     return audited_load(
@@ -255,7 +267,7 @@ def load_customers(spark: SparkSession, source_dir: str, table: ParquetTable, lo
     )
 
 
-def load_suppliers(spark: SparkSession, source_dir: str, table: ParquetTable, load_time: datetime) -> LoadResult:
+def load_suppliers(spark: SparkSession, source_dir: Source, table: WarehouseTable, load_time: datetime) -> LoadResult:
     """Audited load of the supplier dimension."""
     src = read_table(spark, source_dir, "fornecedores")
     return audited_load(
@@ -265,8 +277,8 @@ def load_suppliers(spark: SparkSession, source_dir: str, table: ParquetTable, lo
 
 def load_salespeople(
     spark: SparkSession,
-    source_dir: str,
-    table: ParquetTable,
+    source_dir: Source,
+    table: WarehouseTable,
     load_time: datetime,
     method: str = "vendedor",
     enabled: bool = True,
@@ -281,15 +293,16 @@ def load_salespeople(
         spark,
         "dim_vendedor",
         src,
-        lambda df: _with_load_month(dimensions.dim_salesperson(df, load_time, method, enabled)),
+        lambda df: _with_load_month(dimensions.dim_salesperson(df, load_time, method, enabled, number="_n")),
         table,
+        # Every shared label has one second row.
+        {"colisoes": F.count_if(F.col("_n") == 2)},
     )
-    collisions = dimensions.label_collisions(src, method, enabled).first()["colisoes"]
-    log.info("dim_vendedor: %d labels shared by more than one employee before suffixing", collisions)
+    log.info("dim_vendedor: %d labels shared by more than one employee before suffixing", result.metrics["colisoes"])
     return result
 
 
-def load_products(spark: SparkSession, source_dir: str, table: ReplacingTable, load_time: datetime) -> LoadResult:
+def load_products(spark: SparkSession, source_dir: Source, table: ReplacingTable, load_time: datetime) -> LoadResult:
     """Audited load of the product dimension."""
     skus = read_table(spark, source_dir, "skus")
     produtos = read_table(spark, source_dir, "produtos")
@@ -304,7 +317,7 @@ def load_products(spark: SparkSession, source_dir: str, table: ReplacingTable, l
     )
 
 
-def load_product_groups(spark: SparkSession, source_dir: str, table: ReplacingTable, load_time: datetime) -> LoadResult:
+def load_product_groups(spark: SparkSession, source_dir: Source, table: ReplacingTable, load_time: datetime) -> LoadResult:
     """Audited load of the product-group dimension."""
     grupos = read_table(spark, source_dir, "grupos")
     return audited_load(
@@ -312,7 +325,7 @@ def load_product_groups(spark: SparkSession, source_dir: str, table: ReplacingTa
     )
 
 
-def load_users(spark: SparkSession, source_dir: str, table: ReplacingTable) -> LoadResult:
+def load_users(spark: SparkSession, source_dir: Source, table: ReplacingTable) -> LoadResult:
     """Audited load of the user change history."""
     usuarios = read_table(spark, source_dir, "usuarios")
     return audited_load(
@@ -320,86 +333,191 @@ def load_users(spark: SparkSession, source_dir: str, table: ReplacingTable) -> L
     )
 
 
-# --- the fact year load ----------------------------------------------------------------
+# --- fact loads ------------------------------------------------------------------------
 
 
-def fact_extract(
-    spark: SparkSession, source_dir: str, year: int, null_discount_as_zero: bool = False
-) -> tuple[DataFrame, Observation]:
-    """Fact rows of one year and an observation of the nulls found before filling."""
-    allocated = fact_lines(spark, source_dir, year, null_discount_as_zero)
-    reported, nulls = null_report(allocated, f"fact_nulls_{year}", FACT_SOURCE_COLUMNS)
-    return fact_rows(reported), nulls
+def _fact_extract(
+    spark: SparkSession, source_dir: Source, year: int | None, load_time: datetime, null_discount_as_zero: bool = False, which: Column | None = None
+) -> DataFrame:
+    """Rows for the fact table, with a flag for each null found before filling."""
+    lines = fact_lines(spark, source_dir, year, null_discount_as_zero, which).withColumn(NULL_FLAGS, null_flags())
+    rows = fact_rows(lines, keep=[NULL_FLAGS]).withColumn("data_carga", F.lit(load_time).cast("timestamp"))
+    return rows.withColumns({"ano": F.year("data_venda").cast("int"), "mes": month_key("data_venda")})
+
 
+def _report_nulls(name: str, found: Mapping[str, int]) -> None:
+    report = {c: found[c] for c in FACT_SOURCE_COLUMNS if found.get(c)}
+    if report:
+        log.warning("nulls in the extract of %s before filling: %s", name, report)
 
-def rows_in_year(spark: SparkSession, table: ParquetTable, year: int) -> int:
+
+def rows_in_year(spark: SparkSession, table: WarehouseTable, year: int) -> int:
     """Fact rows already loaded for a year (reads only that year's partition folders)."""
     return table.read(spark).where(F.col("ano") == year).count()
 
 
 def fact_year_load(
     spark: SparkSession,
-    source_dir: str,
-    table: ParquetTable,
+    source_dir: Source,
+    table: WarehouseTable,
     year: int,
     if_exists: str = "error",
     recreate: bool = False,
     load_time: datetime | None = None,
     null_discount_as_zero: bool = False,
+    which: Column | None = None,
 ) -> DataFrame:
     """Load one sale year into the fact table and return a one-row audit.
 
     ``if_exists`` decides what happens when the table already holds rows of
     the year: ``error`` raises and writes nothing, ``skip`` writes nothing,
-    ``append`` adds the year again and ``replace`` swaps the whole year
-    folder (every month, including months the new extract lacks).
+    ``append`` adds the year again and ``replace`` puts the new rows in place
+    of the whole year (every month, including months the new extract lacks).
+    The old rows stay readable until the new ones are complete.
     ``recreate`` empties the table of every year first.  An empty extract
-    writes nothing.  Other years are never touched.  ``null_discount_as_zero``
-    keeps the gross of lines whose order has no discount, see ``fact_sales``.
+    writes and replaces nothing.  Other years are never touched.
+    ``null_discount_as_zero`` keeps the gross of lines whose order has no
+    discount, see ``fact_sales``.  ``which`` limits the load to some orders.
     """
     if if_exists not in ("error", "skip", "append", "replace"):
         raise ValueError(f"unknown if_exists {if_exists!r}")
     load_time = load_time or datetime.now().replace(microsecond=0)
-    table.create(spark, recreate=recreate)
+    table.create(spark)
+    if recreate:
+        table.clear(spark)
     existing = rows_in_year(spark, table, year)
     if existing and if_exists == "error":
         raise RuntimeError(f"the fact table already holds {existing} rows of {year}")
 
-    fact, nulls = fact_extract(spark, source_dir, year, null_discount_as_zero)
-    written_obs = Observation(f"fact_written_{year}")
-    rows = fact.withColumn("data_carga", F.lit(load_time).cast("timestamp")).withColumn(
-        "mes", month_key("data_venda")
-    )
-    folder = f"ano={year}"
-
+    rows = _fact_extract(spark, source_dir, year, load_time, null_discount_as_zero, which)
     if existing and if_exists == "skip":
-        source_rows, written, status = fact.count(), 0, "skipped"
-    elif existing and if_exists == "replace":
-        # Materialise once: the row count decides whether the year is swapped,
-        # and the swap then writes these same rows.
-        staged = rows.checkpoint(eager=True)
-        source_rows = staged.count()
-        if source_rows:
-            table.overwrite_folder(staged, folder, ["mes"], written_obs)
-            written, status = _count(written_obs), "loaded"
-        else:
-            written, status = 0, "empty"
+        source_rows, written, status = rows.count(), 0, "skipped"
     else:
-        table.append_folder(rows, folder, ["mes"], written_obs)
-        source_rows = written = _count(written_obs)
+        found = table.append(rows, replace=[year] if if_exists == "replace" else [], metrics=null_counts())
+        _report_nulls(str(year), found)
+        source_rows = written = found["rows"]
         status = "loaded" if written else "empty"
-
-    report = {k: v for k, v in (nulls.get or {}).items() if v}
-    if report:
-        log.warning("nulls in the %d extract before filling: %s", year, report)
     target = rows_in_year(spark, table, year)
     return spark.createDataFrame([(year, source_rows, written, target, status)], YEAR_AUDIT_SCHEMA)
 
 
-def write_month_partitioned(df: DataFrame, path: str) -> ParquetTable:
+def load_all_years(spark: SparkSession, source_dir: Source, table: WarehouseTable, load_time: datetime) -> int:
+    """Load the fact of every year with sales and return the number of rows."""
+    found = table.append(_fact_extract(spark, source_dir, None, load_time), metrics=null_counts())
+    _report_nulls("all years", found)
+    return found["rows"]
+
+
+def load_new_orders(
+    spark: SparkSession, source_dir: Source, table: WarehouseTable, load_time: datetime, before: int | None = None
+) -> int:
+    """Add the fact rows of orders entered since the last such load, whatever their sale date, and return their number.
+
+    Order numbers rise with entry, so the table only notes the greatest one
+    it has read: a repeated load adds nothing.  Rows go to folders of their own,
+    so months without new orders are not touched.  ``before`` leaves out orders
+    from that number on, for a later load.
+    """
+    table.create(spark)
+    read_to = max((load.ate for load in table.loads(spark) if load.ate is not None), default=None)
+    orders = read_table(spark, source_dir, "pedidos", ["pedido"])
+    which = F.lit(True)
+    if read_to is not None:
+        which &= F.col("pedido") > read_to
+    if before is not None:
+        which &= F.col("pedido") < before
+    newest = orders.where(which).agg(F.max("pedido")).first()[0]
+    if newest is None:
+        return 0
+    rows = _fact_extract(spark, source_dir, None, load_time, which=which & (F.col("pedido") <= newest))
+    found = table.append(rows, read_to=newest, metrics=null_counts())
+    _report_nulls(f"orders up to {newest}", found)
+    return found["rows"]
+
+
+def load_sums(spark: SparkSession, source_dir: Source, table: SummingTable) -> int:
+    """Add every year's fact rows to a summing fact table."""
+    return table.append(_with_sale_month(fact_rows(fact_lines(spark, source_dir, None))))["rows"]
+
+
+def correct_missing_discounts(spark: SparkSession, source_dir: Source, table: SummingTable) -> int:
+    """Add what the net value lacks because an order's missing discount made it 0, as rows that change nothing else."""
+    rows = fact_rows(fact_lines(spark, source_dir, None, which=F.col("desconto").isNull()), keep=["gross"])
+    restated = F.coalesce(F.round("gross", 2), F.lit(0)) - F.col("valor_liquido")
+    nothing = F.lit(0).cast("decimal(10,4)")
+    rows = rows.withColumns({"valor_liquido": restated, "quantidade_vendida": nothing, "valor_desconto": nothing})
+    return table.append(_with_sale_month(rows))["rows"]
+
+
+def _with_sale_month(df: DataFrame) -> DataFrame:
+    return df.withColumn("mes", month_key("data_venda"))
+
+
+# --- the whole warehouse ---------------------------------------------------------------
+
+#: The fact's keys, and the table and column that each one refers to.
+FACT_KEYS = {
+    "fk_id_cliente": ("dim_cliente", "id_cliente"),
+    "fk_id_vendedor": ("dim_vendedor", "id_vendedor"),
+    "fk_id_produto": ("dim_produto", "id"),
+    "fk_id_produto_grupo": ("dim_produto_grupo", "id"),
+    "fk_tempo_id": ("dim_calendario", "tempo_id"),
+}
+
+
+def load_warehouse(spark: SparkSession, source_dir: Source, path: str, load_time: datetime) -> dict[str, DataFrame]:
+    """Load every dimension, the calendar and the fact of all years below the new folder ``path``.
+
+    Returns the tables by name.  They are handed over only once all of them
+    are loaded and their counts agree; any failure fails the whole load.
+    """
+    tables = {
+        "dim_cliente": (customer_table, load_customers),
+        "dim_fornecedor": (supplier_table, load_suppliers),
+        "dim_vendedor": (salesperson_table, load_salespeople),
+        "dim_produto": (product_table, load_products),
+        "dim_produto_grupo": (product_group_table, load_product_groups),
+    }
+    loaded = {}
+    for name, (table_at, load) in tables.items():
+        table = table_at(os.path.join(path, name))
+        result = load(spark, source_dir, table, load_time)
+        if not result.counts_agree:
+            raise RuntimeError(f"{name} holds {result.target_rows} rows instead of {result.processed_rows}")
+        loaded[name] = table.read(spark)
+    days = calendar_for_dates(read_table(spark, source_dir, "pedidos", ["data_venda"]), "data_venda")
+    days.write.parquet(os.path.join(path, "dim_calendario"))
+    loaded["dim_calendario"] = spark.read.schema(days.schema).parquet(os.path.join(path, "dim_calendario"))
+    fact = fact_table(os.path.join(path, "fato_vendas"))
+    log.info("load of fato_vendas: %d rows", load_all_years(spark, source_dir, fact, load_time))
+    return loaded | {"fato_vendas": fact.read(spark)}
+
+
+def unresolved_keys(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """For each key of the fact: its rows, and the rows and distinct values that its dimension lacks.
+
+    One pass over the fact counts the rows per key value, before anything is
+    shuffled; only these counts are joined with the dimensions' ids.
+    """
+    fact = tables["fato_vendas"]
+    pairs = F.array(*[F.struct(F.lit(key).alias("chave"), F.col(key).cast("long").alias("valor")) for key in FACT_KEYS])
+    held = fact.select(F.inline(pairs)).groupBy("chave", "valor").agg(F.count(F.lit(1)).alias("n"))
+    known = [
+        tables[name].select(F.lit(key).alias("chave"), F.col(column).cast("long").alias("valor"), F.lit(True).alias("achado")).distinct()
+        for key, (name, column) in FACT_KEYS.items()
+    ]
+    missing = F.col("achado").isNull()
+    counts = held.join(reduce(DataFrame.unionByName, known), ["chave", "valor"], "left").groupBy("chave").agg(
+        F.sum("n").alias("linhas_fato"), F.sum(F.when(missing, F.col("n"))).alias("linhas_sem_par"), F.count_if(missing).alias("chaves_sem_par")
+    )
+    every = spark.createDataFrame([(key,) for key in FACT_KEYS], "chave string")
+    numbers = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("linhas_fato", "linhas_sem_par", "chaves_sem_par")]
+    return every.join(counts, "chave", "left").select("chave", *numbers)
+
+
+def write_month_partitioned(df: DataFrame, path: str) -> WarehouseTable:
     """Write fact rows as ``mes=yyyyMM`` folders, each sorted by the fact key."""
     schema = StructType([f for f in FACT_SCHEMA.fields if f.name in FACT_COLUMNS] + [StructField("mes", IntegerType())])
-    table = ParquetTable(path, schema, partition_by=("mes",), sort_by=tuple(FACT_SORT_KEY))
-    table.create(spark=df.sparkSession)
-    table.append(df.withColumn("mes", month_key("data_venda")))
+    table = WarehouseTable(path, schema, partition_by=("mes",), sort_by=tuple(FACT_SORT_KEY))
+    table.append(_with_sale_month(df))
     return table

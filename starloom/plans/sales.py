@@ -3,10 +3,12 @@
 Plan shape (one lazy plan, nothing collected):
 
 * orders are filtered to the year on the scan (pushed range filter);
-* lines join SKUs on ``sku`` (broadcast when small, else sort-merge with skew
-  splitting of hot SKUs), then orders on ``pedido``;
-* the order total is a window over ``pedido``, which reuses that join's
-  shuffle: an order has few lines, as line numbers end at 65,535;
+* lines join the orders that are left on ``pedido``, and only then SKUs on
+  ``sku`` (broadcast when small, else sort-merge with skew splitting of hot
+  SKUs), so lines of other years are never shuffled by SKU;
+* the order total is a window over ``pedido``, which reuses the first join's
+  shuffle if SKUs are broadcast: an order has few lines, as line numbers end
+  at 65,535;
 * the discount is shared exactly: a double-precision rounding where it is
   provably right, exact scaled integers near half cents.
 """
@@ -24,7 +26,7 @@ from pyspark.sql.types import DataType
 from starloom.functions.dates import day_key, in_year, truncate_seconds
 from starloom.functions.numbers import checked_decimal, checked_unsigned
 from starloom.operators.allocate import allocate_pro_rata, with_group_total
-from starloom.sources.tables import read_table
+from starloom.sources.tables import Source, read_table
 
 LINE_COLUMNS = ["pedido", "item", "sku", "qtd", "preco"]
 ORDER_COLUMNS = ["pedido", "cliente", "vendedor", "data_venda", "desconto"]
@@ -49,6 +51,7 @@ FACT_MEASURES = ["quantidade_vendida", "valor_desconto", "valor_liquido"]
 FACT_SOURCE_COLUMNS = [
     "pedido", "item", "cliente", "vendedor", "sku", "grupo", "data_venda", "qtd", "preco", "valor_desconto", "valor_liquido",
 ]
+NULL_FLAGS = "_nulls"
 FACT_SORT_KEY = ["fk_tempo_id", "fk_id_cliente", "fk_id_produto", "id_venda", "numero_item"]
 
 
@@ -58,17 +61,19 @@ def order_lines_joined(lines: DataFrame, orders: DataFrame, skus: DataFrame) ->
     Repeated line rows stay repeated.  Columns: pedido, item, sku, qtd, preco,
     cliente, vendedor, data_venda, desconto, grupo.
     """
-    joined = lines.join(skus, "sku", "inner").join(orders, "pedido", "inner")
+    joined = lines.join(orders, "pedido", "inner").join(skus, "sku", "inner")
     return joined.select(
         "pedido", "item", "sku", "qtd", "preco", "cliente", "vendedor", "data_venda", "desconto", "grupo"
     )
 
 
-def join_inner(spark: SparkSession, source_dir: str, year: int | None = None) -> DataFrame:
-    """Order lines joined to orders and SKUs, optionally for one sale year."""
+def join_inner(spark: SparkSession, source_dir: Source, year: int | None = None, which: Column | None = None) -> DataFrame:
+    """Order lines joined to orders and SKUs, optionally for one sale year or for the orders that meet ``which``."""
     orders = read_table(spark, source_dir, "pedidos", ORDER_COLUMNS)
     if year is not None:
         orders = orders.where(in_year("data_venda", year))
+    if which is not None:
+        orders = orders.where(which)
     return order_lines_joined(
         read_table(spark, source_dir, "pedido_itens", LINE_COLUMNS),
         orders,
@@ -141,24 +146,26 @@ def fact_rows(allocated: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return fact.where(reduce(and_, (F.col(key).isNotNull() for key in keys)))
 
 
-def null_report(
-    df: DataFrame, name: str = "null_report", columns: list[str] | None = None
-) -> tuple[DataFrame, Observation]:
-    """Attach per-column null counts (all columns, or ``columns``), gathered while the rows are produced.
+def null_flags(columns: Sequence[str] = FACT_SOURCE_COLUMNS) -> Column:
+    """One bit per column, set where it is null; what is left of a row's nulls once they are filled."""
+    return reduce(Column.bitwiseOR, (F.shiftleft(F.col(c).isNull().cast("int"), i) for i, c in enumerate(columns))).alias(NULL_FLAGS)
 
-    Returns the same rows and an ``Observation`` whose ``get`` holds
-    ``{column: nulls}`` once an action has run; no extra pass is made.
-    """
-    observation = Observation(name)
-    metrics = [F.count_if(F.col(c).isNull()).alias(c) for c in (columns or df.columns)]
-    return df.observe(observation, *metrics), observation
+
+def null_counts(flags: Column | None = None, columns: Sequence[str] = FACT_SOURCE_COLUMNS) -> dict[str, Column]:
+    """Null counts per column as aggregates over ``null_flags``."""
+    flags = F.col(NULL_FLAGS) if flags is None else flags
+    return {c: F.count_if(F.getbit(flags, F.lit(i)) == 1) for i, c in enumerate(columns)}
 
 
 def fact_lines(
-    spark: SparkSession, source_dir: str, year: int | None = 2025, null_discount_as_zero: bool = False
+    spark: SparkSession,
+    source_dir: Source,
+    year: int | None = 2025,
+    null_discount_as_zero: bool = False,
+    which: Column | None = None,
 ) -> DataFrame:
     """Lines that enter the fact, with their shared discount and net; see ``fact_sales``."""
-    joined = join_inner(spark, source_dir, year)
+    joined = join_inner(spark, source_dir, year, which)
     if year is None:
         joined = joined.where(F.col("data_venda").isNotNull())
     if null_discount_as_zero:
@@ -167,15 +174,26 @@ def fact_lines(
 
 
 def fact_sales(
-    spark: SparkSession, source_dir: str, year: int | None = 2025, null_discount_as_zero: bool = False
+    spark: SparkSession,
+    source_dir: Source,
+    year: int | None = 2025,
+    null_discount_as_zero: bool = False,
+    nulls: Observation | None = None,
 ) -> DataFrame:
     """Fact rows for one sale year (``year=None``: every year with a sale date).
 
     Lines whose order has a null sale date never enter the fact.  A missing
     order discount leaves the net value of its lines 0, unless
     ``null_discount_as_zero``: then the net value is the gross.
+
+    ``nulls`` receives the null report: how many nulls each source column held
+    before they were filled, once the rows have been produced.  It takes no
+    pass of its own.
     """
-    return fact_rows(fact_lines(spark, source_dir, year, null_discount_as_zero))
+    lines = fact_lines(spark, source_dir, year, null_discount_as_zero)
+    if nulls is not None:
+        lines = lines.observe(nulls, *[F.count_if(F.col(c).isNull()).alias(c) for c in FACT_SOURCE_COLUMNS])
+    return fact_rows(lines)
 
 
 def window_total(spark: SparkSession, source_dir: str) -> DataFrame:

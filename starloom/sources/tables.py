@@ -9,7 +9,7 @@ Parquet scan (``ReadSchema`` / ``PushedFilters``) or the JDBC query.
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,9 +37,13 @@ def table_path(source_dir: str, name: str) -> str:
     return os.path.join(source_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, source_dir: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
+#: Where source tables come from: a folder with ``<name>.parquet`` tables, or the tables by name, such as JDBC reads.
+Source = str | Mapping[str, DataFrame]
+
+
+def read_table(spark: SparkSession, source: Source, name: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Read one source table; ``columns`` narrows the scan to those columns."""
-    df = spark.read.parquet(table_path(source_dir, name))
+    df = spark.read.parquet(table_path(source, name)) if isinstance(source, str) else source[name]
     return df.select(*columns) if columns else df
 
 

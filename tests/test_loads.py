@@ -8,9 +8,10 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from starloom import jobs
-from starloom.plans import loads
+from starloom import jobs, warehouse_jobs
+from starloom.plans import loads, sales
 from starloom.plans.reports import all_years_fact
+from starloom.sources import tables
 
 T1 = datetime(2026, 1, 10, 12, 0, tzinfo=timezone.utc)
 T2 = datetime(2026, 2, 10, 12, 0, tzinfo=timezone.utc)
@@ -45,10 +46,10 @@ def test_year_load_guards_and_modes(spark, sf001, scratch):
 def test_replace_clears_months_the_new_extract_lacks(spark, sf001, scratch):
     path = os.path.join(scratch, "fato")
     table = loads.fact_table(path)
-    table.create(spark)
     # A made-up stray row dated in a month of 2024, written as an earlier load would have.
     stray = jobs.fact_sales(spark, sf001, 2024).limit(1).withColumn("data_carga", F.lit(T1).cast("timestamp"))
-    table.append_folder(stray.withColumn("mes", F.lit(202499)), "ano=2024", ["mes"])
+    table.append(stray.withColumns({"ano": F.lit(2024), "mes": F.lit(202499)}))
+    assert table.read(spark).where(F.col("mes") == 202499).count() == 1
     jobs.fact_year_load(spark, sf001, 2024, "replace", table_path=path, load_time=T2)
     assert table.read(spark).where(F.col("mes") == 202499).count() == 0
 
@@ -74,11 +75,104 @@ def test_replacing_table_keeps_last_load_and_compacts(spark, sf001, scratch):
     first = loads.load_products(spark, sf001, table, T1)
     second = loads.load_products(spark, sf001, table, T2)
     assert second.target_rows == first.target_rows == first.processed_rows
-    current = table.current(spark)
+    current = table.read(spark)
     assert current.select("data_carga").distinct().count() == 1
-    compacted = table.compact(spark, os.path.join(scratch, "dim_produto_v2"))
-    assert compacted.read(spark).count() == current.count()
-    assert compacted.current(spark).exceptAll(current).count() == 0
+    assert table.stored(spark).count() == 2 * current.count()
+    table.compact(spark)
+    assert table.stored(spark).count() == current.count()
+    assert table.read(spark).exceptAll(current).count() == 0
+
+
+def test_a_reload_with_the_same_load_time_wins(spark, scratch):
+    table = loads.product_group_table(os.path.join(scratch, "grupos"))
+    for name in ("ZEBRA", "ABACATE", "MANGA"):
+        groups = spark.createDataFrame([(1, name), (2, "IGUAL")], "grupo long, nome string")
+        loads.load_product_groups(spark, {"grupos": groups}, table, T1)
+        assert {r.id: r.descricao for r in table.read(spark).collect()} == {1: name, 2: "IGUAL"}
+        table.compact(spark)
+
+
+def test_a_failed_replace_leaves_the_old_year(spark, sf001, scratch):
+    path = os.path.join(scratch, "fato")
+    jobs.fact_year_load(spark, sf001, 2024, table_path=path, load_time=T1)
+    table = loads.fact_table(path)
+    before = table.read(spark).collect()
+    source = {name: spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("pedidos", "pedido_itens", "skus")}
+    # A made-up negative customer id, which the load refuses while it writes.
+    bad = source | {"pedidos": source["pedidos"].withColumn("cliente", F.when(F.col("pedido") % 50 == 0, -1).otherwise(F.col("cliente")))}
+    with pytest.raises(Exception, match="fk_id_cliente"):
+        loads.fact_year_load(spark, bad, table, 2024, "replace", load_time=T2)
+    assert sorted(table.read(spark).collect()) == sorted(before)
+
+
+def test_null_report_counts_each_row_once(spark, sf01, scratch, caplog):
+    from pyspark.sql import Observation
+
+    joined = sales.join_inner(spark, sf01, 2025)
+    known = {"pedido": "pedido", "qtd": "qtd", "preco": "preco"}
+    expected = joined.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in known]).first().asDict()
+    assert expected["qtd"] > 0
+    nulls = Observation()
+    jobs.fact_sales(spark, sf01, 2025, nulls).write.format("noop").mode("overwrite").save()
+    assert {c: nulls.get[c] for c in known} == expected
+    with caplog.at_level("WARNING"):
+        jobs.fact_year_load(spark, sf01, 2025, table_path=os.path.join(scratch, "fato"), load_time=T1)
+    assert f"'qtd': {expected['qtd']}" in caplog.text
+
+
+def test_replaced_year(spark, sf001):
+    got = {(r.mes, r.carga): (r.linhas, r.valor_liquido) for r in warehouse_jobs.fact_year_load_replace(spark, sf001).collect()}
+    fact = all_years_fact(spark, sf001).groupBy((F.year("data_venda") * 100 + F.month("data_venda")).alias("mes"))
+    rows = fact.agg(F.count("*").alias("n"), F.sum("valor_liquido").alias("v")).collect()
+    assert got == {(r.mes, 2 if r.mes // 100 == 2025 else 1): (r.n, r.v) for r in rows if r.mes not in (202502, 202507, 202512)}
+
+
+def test_incremental_load_equals_one_load_and_repeats_add_nothing(spark, sf001, scratch):
+    table = loads.fact_table(os.path.join(scratch, "fato"))
+    middle = spark.read.parquet(f"{sf001}/pedidos.parquet").agg(F.median("pedido")).first()[0]
+    steps = [loads.load_new_orders(spark, sf001, table, T1, before=int(middle)), loads.load_new_orders(spark, sf001, table, T2)]
+    assert all(steps) and loads.load_new_orders(spark, sf001, table, T2) == 0
+    whole = all_years_fact(spark, sf001)
+    stored = table.read(spark).select(*whole.columns)
+    assert stored.exceptAll(whole).count() == 0 and whole.exceptAll(stored).count() == 0
+    months = warehouse_jobs.fact_incremental_load(spark, sf001, int(middle)).collect()
+    assert sum(r.linhas_novas for r in months) == steps[1]
+
+
+def test_sums_do_not_depend_on_loads_or_compaction(spark, sf001, scratch):
+    fact = all_years_fact(spark, sf001).withColumn("mes", F.year("data_venda") * 100 + F.month("data_venda"))
+    expected = sorted(jobs.sum_by_key_job(spark, sf001).collect())
+    for compact in (False, True):
+        table = loads.summing_fact_table(os.path.join(scratch, f"fato-{compact}"))
+        for part in range(3):
+            table.append(fact.where(F.pmod(F.xxhash64("id_venda", "numero_item", "valor_liquido"), F.lit(3)) == part))
+            if compact:
+                table.compact(spark, parts=[202501, 202502] if part == 1 else [])
+        assert sorted(table.read(spark).select(*sales.FACT_COLUMNS).collect()) == expected
+    table.compact(spark)
+    assert table.stored(spark).count() == len(expected)
+
+
+def test_summing_table_with_corrections(spark, sf001):
+    restated = sales.fact_sales(spark, sf001, None, null_discount_as_zero=True)
+    got = warehouse_jobs.fact_summing_table(spark, sf001)
+    total = F.sum("valor_liquido")
+    assert got.agg(total).first() == restated.agg(total).first()
+    assert got.count() == got.select(*sales.FACT_SORT_KEY).distinct().count()
+
+
+def test_whole_warehouse(spark, sf001):
+    found = {r.chave: r for r in warehouse_jobs.warehouse_load(spark, sf001, T1).collect()}
+    fact = all_years_fact(spark, sf001)
+    assert {r.linhas_fato for r in found.values()} == {fact.count()} and len(found) == 5
+    customers = spark.read.parquet(f"{sf001}/cliente.parquet").select(F.col("id_cliente").alias("fk_id_cliente"))
+    missing = fact.join(customers, "fk_id_cliente", "left_anti")
+    assert found["fk_id_cliente"].linhas_sem_par == missing.count() > 0
+    assert found["fk_id_cliente"].chaves_sem_par == missing.select("fk_id_cliente").distinct().count()
+    assert found["fk_tempo_id"].linhas_sem_par == found["fk_tempo_id"].chaves_sem_par == 0
+    source = {name: spark.read.parquet(f"{sf001}/{name}.parquet") for name in tables.SOURCE_TABLES if name != "mensagens"}
+    with pytest.raises(Exception, match="nome"):
+        warehouse_jobs.warehouse_load(spark, source | {"grupos": source["grupos"].drop("nome")}, T1)
 
 
 def test_fact_does_not_depend_on_shuffle_partitions(spark, sf001):

@@ -41,3 +41,14 @@ def test_lookups_are_broadcast(spark, sf01):
 
 def test_fact_reads_each_table_once(spark, sf01):
     assert plan_text(jobs.fact_sales(spark, sf01, 2025)).count("Location: InMemoryFileIndex") == 3
+
+
+def test_a_page_sorts_only_its_own_rows(spark, sf01, monkeypatch):
+    from starloom.operators import ordering
+
+    sorted_rows = []
+    sort = ordering.sorted_ranges
+    monkeypatch.setattr(ordering, "sorted_ranges", lambda df, order: sorted_rows.append(df.count()) or sort(df, order))
+    total = jobs.scan_table(spark, sf01).count()
+    assert jobs.page_offset(spark, sf01, total // 2, 20).count() == 20
+    assert sorted_rows[0] < total / 20

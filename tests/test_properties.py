@@ -82,3 +82,13 @@ def test_publish_records_offsets_and_continues_a_foreign_log(spark, scratch):
     publish(msgs, topic, order_by="n")
     offsets = sorted(r["offset"] for r in read_topic(spark, topic).collect())
     assert offsets == list(range(11))
+
+
+def test_slices_with_null_and_frequent_keys(spark):
+    from starloom.operators.ordering import slice_rows
+
+    keys = [None] * 30 + [5] * 400 + list(range(100, 700))
+    df = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "k int, i int")
+    for offset, size in ((0, 10), (20, 30), (29, 1), (30, 1), (200, 100), (425, 10), (1000, 100), (2000, 5), (0, 5000)):
+        got = sorted((r.n, r.i) for r in slice_rows(df, ["k", "i"], offset, size).collect())
+        assert got == [(i + 1, i) for i in range(len(keys))][offset : offset + size], (offset, size)
