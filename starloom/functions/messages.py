@@ -58,8 +58,17 @@ def utf8(c: Column | str) -> Column:
 
 
 def parse_json(text: Column | str) -> Column:
-    """The text as a VARIANT; null for invalid JSON or null text."""
-    return F.try_parse_json(as_column(text))
+    """The text as a VARIANT; null for invalid JSON or null text.
+
+    Spark's parser stops after the first value and ignores what follows, such
+    as a second object.  Text is therefore read as the only element of a list
+    and as the only field of an object: what closes one of them early cannot
+    close the other.
+    """
+    text = as_column(text)
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    whole = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    return F.when(whole & F.variant_get(listed, "$[1]", "variant").isNull(), F.variant_get(listed, "$[0]", "variant"))
 
 
 def json_kind(v: Column) -> Column:

@@ -568,7 +568,7 @@ def topic_publish(spark: SparkSession, source_dir: str, topic: str = "dim_produt
         ).alias("value"),
     )
     target = Topic(name=topic, location=os.path.join(new_work_dir(spark, "topic_publish"), "topic"))
-    publish(messages, target, order_by="codigo")
+    publish(messages, target)
     published = read_topic(spark, target)
     value = M.utf8("value")
     return published.select(
@@ -646,8 +646,8 @@ def topic_read(spark: SparkSession, source_dir: str, topic: str = "dim_produto_t
 
 
 def streaming_analytics(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Streams every topic into hourly traffic figures and returns the finalised windows."""
+    """Streams every topic into hourly traffic figures and returns them, open hours included."""
     work = new_work_dir(spark, "streaming_analytics")
     table = os.path.join(work, "topic_traffic")
     analytics.topic_traffic_stream(spark, source_dir, TOPIC_FILES, table, os.path.join(work, "checkpoint"))
-    return spark.read.parquet(table)
+    return analytics.read_traffic(spark, table)

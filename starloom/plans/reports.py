@@ -22,6 +22,7 @@ from starloom.operators.merge import sum_by_key
 from starloom.plans.dimensions import dim_customer, dim_product, dim_product_group, dim_salesperson
 from starloom.plans.sales import FACT_COLUMNS, FACT_MEASURES, FACT_SORT_KEY, fact_lines, fact_rows, fact_sales
 from starloom.functions.dates import month_key, month_name, quarter, semester, weekday_name, weekday_number
+from starloom.session import shared_dir
 from starloom.sources.tables import read_table
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
@@ -171,6 +172,27 @@ def net_sales_restated(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def products_bought_together(spark: SparkSession, source_dir: str, fact: DataFrame | None = None) -> DataFrame:
+    """Pairs of products that share an order, and how much more often than by chance (``lift``).
+
+    Orders hold a product once, whatever its number of lines.  Returns do not count.
+    """
+    fact = all_years_fact(spark, source_dir) if fact is None else fact
+    held = fact.where(F.col("quantidade_vendida") > 0).select("id_venda", F.col("fk_id_produto").alias("produto")).distinct()
+    # Written once: pairs, orders per product and the number of orders all start from it.
+    shared_dir(spark)
+    held = held.checkpoint(eager=True)
+    other = held.select("id_venda", F.col("produto").alias("produto_b"))
+    together = held.withColumnRenamed("produto", "produto_a").join(other, "id_venda").where("produto_a < produto_b")
+    pairs = together.groupBy("produto_a", "produto_b").agg(F.count(F.lit(1)).alias("pedidos_juntos"))
+    orders = held.groupBy("produto").agg(F.count(F.lit(1)).alias("pedidos"))
+    n = held.agg(F.count_distinct("id_venda")).first()[0]
+    for side in ("a", "b"):
+        pairs = pairs.join(orders.select(F.col("produto").alias(f"produto_{side}"), F.col("pedidos").alias(f"pedidos_{side}")), f"produto_{side}")
+    by_chance = F.col("pedidos_a").cast("double") * F.col("pedidos_b")
+    return pairs.select("produto_a", "produto_b", "pedidos_juntos", "pedidos_a", "pedidos_b", (F.col("pedidos_juntos") * float(n) / by_chance).alias("lift"))
+
+
 def period_count(spark: SparkSession, source_dir: str, fact: DataFrame | None = None) -> DataFrame:
     """Fact rows per sale year present."""
     fact = all_years_fact(spark, source_dir) if fact is None else fact

@@ -10,7 +10,6 @@ select theirs by the ``topic`` column, which the Parquet scan pushes down.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -18,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
-from starloom.operators.ordering import with_position
 from starloom.session import accept_repeated_fields
 
 TOPIC_SCHEMA = StructType(
@@ -109,84 +107,24 @@ def stream_topic(spark: SparkSession, topic: Topic, max_files_per_trigger: int |
     return reader.parquet(topic.path).where(F.col("topic") == topic.name)
 
 
-OFFSETS_FOLDER = "_offsets"
-_OFFSETS_SCHEMA = "partition int, _last long"
-
-
-def _missing_path(err: Exception) -> bool:
-    return "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err)
-
-
-def last_offsets(spark: SparkSession, topic: Topic) -> DataFrame:
-    """The highest offset per partition of a file topic (one row per partition).
-
-    Read from the topic's ``_offsets`` record (a few rows per publish) when
-    ``publish`` has kept one, else by scanning the log's partition and
-    offset columns; an absent topic has none.
-    """
-    record = os.path.join(topic.location, OFFSETS_FOLDER)
-    try:
-        return spark.read.schema(_OFFSETS_SCHEMA).parquet(record).groupBy("partition").agg(F.max("_last").alias("_last"))
-    except Exception as err:
-        if not _missing_path(err):
-            raise
-    try:
-        return read_topic(spark, topic).groupBy("partition").agg(F.max("offset").alias("_last"))
-    except Exception as err:
-        if not _missing_path(err):
-            raise
-    return spark.createDataFrame([], _OFFSETS_SCHEMA)
-
-
-def publish(
-    messages: DataFrame,
-    topic: Topic,
-    order_by: str,
-    publish_time: datetime | None = None,
-) -> None:
+def publish(messages: DataFrame, topic: Topic, publish_time: datetime | None = None) -> None:
     """Append keyed messages (``key``, ``value`` text columns) to a topic.
 
-    Messages go to a partition chosen by hashing the key, so one key's
-    messages stay in one partition.  For file topics each partition's
-    offsets continue after the highest offset already used; they are
-    assigned from a distributed total order (by partition, then
-    ``order_by``), never by numbering one partition in a single task.  The
-    new highest offsets are recorded before the messages are written, so a
-    failed write leaves a gap in the offsets, never a reused one.
+    On Kafka, the broker chooses partitions and offsets.  A file topic takes the
+    messages as they are; its partition comes from the key, so one key's messages
+    stay together, and they have no offsets.
     """
-    spark = messages.sparkSession
-    keyed = messages.select(
-        F.col("key").cast("binary").alias("key"),
-        F.col("value").cast("binary").alias("value"),
-        F.col(order_by).alias("_order"),
-    )
+    keyed = messages.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
     if topic.is_kafka:
-        (
-            keyed.select("key", "value")
-            .write.format("kafka")
-            .option("kafka.bootstrap.servers", topic.bootstrap_servers)
-            .option("topic", topic.name)
-            .save()
-        )
+        writer = keyed.write.format("kafka").option("kafka.bootstrap.servers", topic.bootstrap_servers)
+        writer.option("topic", topic.name).save()
         return
-    stamped = keyed.withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(topic.partitions)).cast("int"))
-    # One row per topic partition, materialised so that recording the new
-    # offsets below cannot change the base the messages are numbered from.
-    existing = last_offsets(spark, topic).checkpoint(eager=True)
-    numbered = with_position(stamped, ["partition", "_order"], "_pos")
-    firsts = numbered.groupBy("partition").agg(F.min("_pos").alias("_first"))
-    rows = (
-        numbered.join(F.broadcast(firsts), "partition")
-        .join(F.broadcast(existing), "partition", "left")
-        .select(
-            "key",
-            "value",
-            F.lit(topic.name).alias("topic"),
-            "partition",
-            (F.coalesce(F.col("_last"), F.lit(-1)) + 1 + F.col("_pos") - F.col("_first")).cast("long").alias("offset"),
-            (F.lit(publish_time).cast("timestamp") if publish_time else F.current_timestamp()).alias("timestamp"),
-        )
+    rows = keyed.withColumns(
+        {
+            "topic": F.lit(topic.name),
+            "partition": F.pmod(F.xxhash64("key"), F.lit(topic.partitions)).cast("int"),
+            "offset": F.lit(None).cast("long"),
+            "timestamp": F.lit(publish_time).cast("timestamp") if publish_time else F.current_timestamp(),
+        }
     )
-    new_last = rows.groupBy("partition").agg(F.max("offset").alias("_last"))
-    new_last.write.mode("append").parquet(os.path.join(topic.location, OFFSETS_FOLDER))
     rows.write.mode("append").parquet(topic.location)

@@ -1,10 +1,10 @@
 """Continuous analytics over topic traffic before it reaches the warehouse.
 
-Hourly, per topic: message count, bytes, distinct keys (approximate, a
-bounded sketch per group), values that are not JSON objects, and null values.  The
-windows are keyed by the append time with a watermark that tolerates the
-late messages a topic is known to carry, so state is dropped once a window
-can no longer change.
+Hourly, per topic: message count, bytes, distinct keys (approximate), values
+that are not JSON objects, and null values.  Every micro-batch stores partial
+results per hour and topic: sums, and a sketch of the keys.  Readers merge them,
+so open hours show what has arrived so far, and a message counts for its hour
+however late it comes.
 """
 
 from __future__ import annotations
@@ -13,57 +13,58 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.messages import is_object, parse_json, utf8
+from starloom.session import accept_repeated_fields
 from starloom.sources.topics import TOPIC_SCHEMA, log_path
-from starloom.streaming.landing import file_sink
+from starloom.streaming.runner import run_stream, write_batch
 
+SUMS = ("mensagens", "bytes", "nao_objeto", "valores_nulos")
+PARTIAL_SCHEMA = "inicio timestamp, topic string, chaves binary, mensagens long, bytes long, nao_objeto long, valores_nulos long, batch_id long"
 
-def traffic_by_hour(messages: DataFrame, lateness: str = "3 days") -> DataFrame:
-    """Per (hour window, topic) traffic figures; works on batch and streaming input."""
+
+def partial_traffic(messages: DataFrame) -> DataFrame:
+    """Sums and a sketch of the keys per hour and topic."""
     raw = utf8("value")
-    rows = messages.withWatermark("timestamp", lateness) if messages.isStreaming else messages
-    grouped = rows.groupBy(F.window("timestamp", "1 hour").alias("janela"), "topic").agg(
+    size = F.coalesce(F.octet_length("value"), F.lit(0)) + F.coalesce(F.octet_length("key"), F.lit(0))
+    return messages.groupBy(F.date_trunc("hour", "timestamp").alias("inicio"), "topic").agg(
+        F.hll_sketch_agg("key").alias("chaves"),
         F.count(F.lit(1)).alias("mensagens"),
-        F.sum(F.coalesce(F.octet_length("value"), F.lit(0)) + F.coalesce(F.octet_length("key"), F.lit(0))).alias("bytes"),
-        F.approx_count_distinct("key").alias("chaves_aprox"),
+        F.sum(size).cast("long").alias("bytes"),
         F.count_if(raw.isNotNull() & ~is_object(parse_json(raw))).alias("nao_objeto"),
         F.count_if(F.col("value").isNull()).alias("valores_nulos"),
     )
-    return grouped.select(
-        F.col("janela.start").alias("inicio"),
-        F.col("janela.end").alias("fim"),
+
+
+def traffic_by_hour(partials: DataFrame) -> DataFrame:
+    """Traffic per hour and topic from any number of partial results."""
+    merged = partials.groupBy("inicio", "topic").agg(F.hll_union_agg("chaves").alias("chaves"), *[F.sum(c).alias(c) for c in SUMS])
+    return merged.select(
+        "inicio",
+        (F.col("inicio") + F.expr("INTERVAL 1 HOUR")).alias("fim"),
         "topic",
         "mensagens",
         "bytes",
-        "chaves_aprox",
+        F.hll_sketch_estimate("chaves").alias("chaves_aprox"),
         "nao_objeto",
         "valores_nulos",
     )
 
 
-# The state holds one row per hour window and topic, whatever the message
-# volume, so a small fixed number of state partitions suits any scale.
-STATE_PARTITIONS = 16
-
-
 def topic_traffic_stream(
     spark: SparkSession,
     location: str,
     files: str,
     table_path: str,
     checkpoint: str,
-    lateness: str = "3 days",
     available_now: bool = True,
-    state_partitions: int = STATE_PARTITIONS,
+    max_files_per_trigger: int = 1_000,
 ):
-    """Stream every topic in a file log into hourly traffic rows (append mode, finalised windows).
+    """Stream every topic of a file log into partial traffic results.  A replayed batch rewrites its own."""
+    accept_repeated_fields(spark)
+    reader = spark.readStream.schema(TOPIC_SCHEMA).option("pathGlobFilter", "*.parquet").option("maxFilesPerTrigger", str(max_files_per_trigger))
+    stream = reader.parquet(log_path(location, files))
+    return run_stream(stream, lambda batch, number: write_batch(partial_traffic(batch), table_path, number), checkpoint, available_now)
+
 
-    The number of state partitions is fixed when the query first starts
-    (it is kept in the checkpoint); the session setting is restored after.
-    """
-    stream = spark.readStream.schema(TOPIC_SCHEMA).option("pathGlobFilter", "*.parquet").parquet(log_path(location, files))
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    try:
-        return file_sink(traffic_by_hour(stream, lateness), table_path, checkpoint, available_now)
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+def read_traffic(spark: SparkSession, table_path: str) -> DataFrame:
+    """Traffic per hour and topic so far."""
+    return traffic_by_hour(spark.read.schema(PARTIAL_SCHEMA).parquet(table_path))

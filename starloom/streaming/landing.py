@@ -100,6 +100,11 @@ def read_documents(spark: SparkSession, store_path: str) -> DataFrame:
     return spark.read.schema(DOCUMENT_SCHEMA).parquet(store_path).drop("batch_id")
 
 
+def read_skipped(spark: SparkSession, skipped_path: str) -> DataFrame:
+    """Every message that the document sink skipped: its position and its value as text."""
+    return spark.read.schema(SKIPPED_SCHEMA).parquet(skipped_path).drop("batch_id")
+
+
 def keyed_text(messages: DataFrame) -> DataFrame:
     """``(id, mensagem)``: the key read as an integer and the value text; other keys are dropped."""
     key = utf8("key")

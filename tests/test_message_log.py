@@ -53,3 +53,12 @@ def test_times_in_any_session_zone(spark):
 def test_objects_may_repeat_a_field(spark):
     df = spark.createDataFrame([('{"a":1,"a":2}',), ("{oops",)], "v string")
     assert [r[0] for r in df.select(is_object(parse_json(F.col("v")))).collect()] == [True, False]
+
+
+def test_nothing_may_follow_a_value(spark):
+    # Made-up texts.
+    good = ['{"a":1}', ' {"a":[1,2]}\n', "{}", "[1]", '"x"', "null", "7", '{"a":"]}{["}']
+    bad = ['{"a":1} x', '{"a":1}]', '{"a":1}}', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1}],[2', '1,"v":2', "", " ", "{'a':1}", '{"a":', "1 2"]
+    df = spark.createDataFrame([(t,) for t in good + bad], "t string")
+    assert [r[0] for r in df.select(parse_json("t").isNotNull()).collect()] == [True] * len(good) + [False] * len(bad)
+    assert df.where("t = 'null'").select(F.schema_of_variant(parse_json("t"))).first()[0] == "VOID"

@@ -42,48 +42,20 @@ def test_pages_tile_the_table(spark, sf01):
     assert jobs.page_offset(spark, sf01, total, 700).count() == 0
 
 
-def test_publish_keys_partitions_and_offsets(spark, sf01, scratch):
-    published = jobs.topic_publish(spark, sf01)
-    rows = published.collect()
+def test_published_messages_can_be_read_back(spark, sf01, scratch):
+    rows = jobs.topic_publish(spark, sf01).collect()
     assert len({r["codigo"] for r in rows}) == len(rows) == jobs.scan_query(spark, sf01).count()
     assert all(r["key"] == '{"codigo":%d}' % r["codigo"] for r in rows)
     topic = Topic("t", os.path.join(scratch, "topic"), partitions=3)
-    msgs = spark.createDataFrame([(f'{{"k":{i % 7}}}', f"v{i}", i) for i in range(50)], "key string, value string, n int")
-    publish(msgs, topic, order_by="n")
-    publish(msgs, topic, order_by="n")
+    msgs = spark.createDataFrame([(f'{{"k":{i % 7}}}', f"v{i}") for i in range(50)], "key string, value string")
+    publish(msgs, topic)
+    publish(msgs, topic)
     log = read_topic(spark, topic)
-    per_part = log.groupBy("partition").agg(F.count("*").alias("n"), F.min("offset").alias("lo"), F.max("offset").alias("hi"),
-                                            F.countDistinct("offset").alias("d")).collect()
-    assert sum(r["n"] for r in per_part) == 100
-    assert all(r["lo"] == 0 and r["hi"] == r["n"] - 1 and r["d"] == r["n"] for r in per_part)
+    assert log.count() == 100 and log.select("value").distinct().count() == 50
     keys_per_partition = log.groupBy("key").agg(F.countDistinct("partition").alias("p")).collect()
     assert all(r["p"] == 1 for r in keys_per_partition)
 
 
-def test_publish_records_offsets_and_continues_a_foreign_log(spark, scratch):
-    import pyarrow as pa
-    import pyarrow.parquet as pq
-    from datetime import datetime, timezone
-
-    from starloom.sources.topics import last_offsets
-
-    folder = os.path.join(scratch, "log")
-    os.makedirs(folder)
-    # A made-up log written by another producer: partition 0 up to offset 4.
-    pq.write_table(pa.table({
-        "key": [b"k"] * 5, "value": [b"v"] * 5, "topic": ["t"] * 5, "partition": pa.array([0] * 5, pa.int32()),
-        "offset": list(range(5)), "timestamp": [datetime(2025, 1, 1, tzinfo=timezone.utc)] * 5,
-    }), os.path.join(folder, "foreign.parquet"))
-    topic = Topic("t", folder, partitions=1)
-    assert {r["partition"]: r["_last"] for r in last_offsets(spark, topic).collect()} == {0: 4}
-    msgs = spark.createDataFrame([(f"k{i}", f"v{i}", i) for i in range(3)], "key string, value string, n int")
-    publish(msgs, topic, order_by="n")
-    assert {r["partition"]: r["_last"] for r in last_offsets(spark, topic).collect()} == {0: 7}
-    publish(msgs, topic, order_by="n")
-    offsets = sorted(r["offset"] for r in read_topic(spark, topic).collect())
-    assert offsets == list(range(11))
-
-
 def test_slices_with_null_and_frequent_keys(spark):
     from starloom.operators.ordering import slice_rows
 
