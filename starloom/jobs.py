@@ -261,14 +261,20 @@ def concat_description_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def federated_orders_by_year(
     spark: SparkSession, source_dir: str, url: str, table: str = "PEDIDOS", properties: dict[str, str] | None = None
 ) -> DataFrame:
-    """Orders per year read through a federated view of a source database, with line counts from Parquet.
+    """Orders per year read through a view of a source database, with line counts from Parquet.
 
-    The database table is registered as a view and read at execution time,
-    not copied first; its columns are matched by name, case-insensitively.
+    The database table is read at execution time, not copied first; its
+    columns are matched by name, case-insensitively.
     """
     view = tables.register_federated_view(spark, f"pedidos_fonte_{uuid.uuid4().hex[:8]}", url, table, properties)
-    orders = view.select(F.col("pedido"), F.col("data_venda"))
-    return reports.orders_by_year(orders, _t(spark, source_dir, "pedido_itens", ["pedido"]))
+    return reports.orders_by_year(view.select("pedido", "data_venda"), _t(spark, source_dir, "pedido_itens", ["pedido"]))
+
+
+def scan_federated(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders per year, with the orders read where the source keeps them, through a view, next to the order lines."""
+    options = {"path": tables.table_path(source_dir, "pedidos")}
+    view = tables.register_source_view(spark, f"pedidos_fonte_{uuid.uuid4().hex[:8]}", "parquet", options)
+    return reports.orders_by_year(view.select("pedido", "data_venda"), _t(spark, source_dir, "pedido_itens", ["pedido"]))
 
 
 def scan_table(spark: SparkSession, source_dir: str) -> DataFrame:

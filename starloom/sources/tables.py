@@ -158,12 +158,16 @@ def key_bounds(spark: SparkSession, url: str, table: str, key: str, properties:
 def register_federated_view(
     spark: SparkSession, view: str, url: str, table: str, properties: dict[str, str] | None = None
 ) -> DataFrame:
-    """Make a database table queryable by name next to warehouse tables, without copying it.
+    """Make a database table queryable by name next to warehouse tables, without copying it."""
+    return register_source_view(spark, view, "jdbc", {"url": url, "dbtable": table, **(properties or {})})
 
-    Queries against the view read the source at execution time; filters and
-    column lists are pushed into the source query.
+
+def register_source_view(spark: SparkSession, view: str, source_format: str, options: dict[str, str]) -> DataFrame:
+    """Make a table of any source that Spark can read queryable by name, where it is.
+
+    Queries against the view read the source at execution time, in parallel
+    where the source allows it; filters and column lists are pushed to it.
     """
-    options = {"url": url, "dbtable": table, **(properties or {})}
-    rendered = ", ".join(f"{k} '{v}'" for k, v in options.items())
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} USING jdbc OPTIONS ({rendered})")
+    rendered = ", ".join(f"`{k}` '{v}'" for k, v in options.items())
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} USING {source_format} OPTIONS ({rendered})")
     return spark.table(view)
