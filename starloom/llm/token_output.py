@@ -18,8 +18,8 @@ shard is in the column statistics.
 
 from __future__ import annotations
 
-import functools
 import os
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -37,10 +37,13 @@ END_ID = 2
 SHARD_IDS = 1 << 20
 SHARD_DOCUMENTS = 1 << 16
 
-#: Words whose ids a Python worker remembers (about 100 MB).
-CACHED_WORDS = 400_000
+#: Words, and ids in all of them, that a task remembers (about 60 MB).
+CACHED_WORDS, CACHED_IDS = 400_000, 4_000_000
 #: Bytes of text encoded at a time.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 4 << 20
+#: Where a word may be cut.  Some other letters turn into a letter and a mark, which then belongs to the punctuation.
+LETTER_AND_MARK = r"([A-Za-zÀ-ÖØ-öø-ÿ])([.,!*&%$#])"
+SAMPLE = "Two  Words, and\tMORE.\nThe end! 50% of it&, a.b\r\n ÉTÉ* x"
 
 SHARD_SCHEMA = (
     "part int, shard int, first_key long, last_key long, start_in_part long, n_documents int, n_ids long, "
@@ -102,9 +105,10 @@ def fingerprints_of(keys: np.ndarray) -> np.ndarray:
 class WordEncoder:
     """Encodes texts word by word, so that a repeated word is looked up and not encoded again.
 
-    The tokenizer drops white space before it splits a text, so no token spans
-    two words, and a punctuation mark right after a letter always starts a
-    token.  Texts that may hold a special token's string are encoded whole.
+    This suits tokenizers that drop white space before they split a text, so
+    that no token spans two words, and that start a token at a punctuation mark
+    after a letter.  Other tokenizers are recognised by a sample, and get whole
+    texts.  So do texts that may hold a special token's string.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -112,50 +116,64 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._known: dict[str, np.ndarray] = {}
+        self._forget()
+        whole = self._ids([SAMPLE])[0]
+        self._by_word = np.array_equal(np.concatenate(self._ids(re.sub(LETTER_AND_MARK, r"\1 \2", SAMPLE).split())), whole)
+
+    def _forget(self) -> None:
+        """Ids of all known words lie in one array; a word's number leads to where they start and end."""
+        self._known: dict[str, int] = {}
+        self._flat, self._ends = np.zeros(1 << 16, "<u4"), np.zeros(1, np.int64)
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _ids_of_words(self, words: list[str]) -> list[np.ndarray]:
+    def _numbers_of(self, words: list[str]) -> np.ndarray:
         new = [w for w in words if w not in self._known]
-        if len(self._known) + len(new) > CACHED_WORDS:
-            self._known = {}
+        if len(self._known) + len(new) > CACHED_WORDS or self._ends[-1] > CACHED_IDS:
+            self._forget()
             new = words
-        self._known.update(zip(new, self._ids(new)))
-        return [self._known[w] for w in words]
+        pieces = self._ids(new)
+        self._known.update(zip(new, range(len(self._known), len(self._known) + len(new))))
+        self._append(pieces)
+        return np.fromiter(map(self._known.__getitem__, words), np.int64, len(words))
+
+    def _append(self, pieces: list[np.ndarray]) -> None:
+        if not pieces:
+            return
+        start, ends = int(self._ends[-1]), np.cumsum([len(p) for p in pieces])
+        if start + ends[-1] > len(self._flat):
+            self._flat = np.concatenate([self._flat[:start], np.zeros(max(start, int(ends[-1])), "<u4")])
+        self._flat[start : start + ends[-1]] = np.concatenate(pieces)
+        self._ends = np.concatenate([self._ends, start + ends])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in one array, an end id after each text, and the position after each text's end id."""
+        if not self._by_word:
+            pieces = self._ids(texts.to_pylist())
+            ends = np.cumsum([len(p) for p in pieces]).astype(np.int64)
+            return np.insert(np.concatenate(pieces), ends, END_ID).astype("<u4"), ends + np.arange(1, len(ends) + 1)
         whole = pc.match_substring(texts, "<|")
-        spaced = pc.replace_substring_regex(texts, r"(\pL)([.,!*&%$#])", r"\1 \2")
+        spaced = pc.replace_substring_regex(texts, LETTER_AND_MARK, r"\1 \2")
         for space in "\n\t\r":
             spaced = pc.replace_substring(spaced, space, " ")
         split = pc.split_pattern(pc.if_else(whole, "", spaced), " ")
         words = split.flatten().dictionary_encode()
-        pieces = self._ids_of_words(words.dictionary.to_pylist())
-        wholes = np.flatnonzero(whole.to_numpy(zero_copy_only=False))
+        numbers, known = self._numbers_of(words.dictionary.to_pylist()), len(self._known)
         # A text that is encoded whole is one word of its own; it has one (empty) word so far.
-        word_of = words.indices.to_numpy().astype(np.int64)
+        wholes = np.flatnonzero(whole.to_numpy(zero_copy_only=False))
+        self._append(self._ids(texts.take(pa.array(wholes)).to_pylist()))
+        word_of = numbers[words.indices.to_numpy()]
         firsts = split.offsets.to_numpy().astype(np.int64) - split.offsets[0].as_py()
-        word_of[firsts[wholes]] = len(pieces) + np.arange(len(wholes))
-        pieces = pieces + self._ids(texts.take(pa.array(wholes)).to_pylist())
-        sizes = np.array([len(p) for p in pieces], np.int64)
-        starts = np.cumsum(sizes) - sizes
-        flat = np.concatenate(pieces) if pieces else np.zeros(0, "<u4")
-        counts = sizes[word_of]
+        word_of[firsts[wholes]] = known + np.arange(len(wholes))
+        starts, counts = self._ends[word_of], np.diff(self._ends)[word_of]
         after = np.concatenate([[0], np.cumsum(counts)])
-        ids = flat[np.repeat(starts[word_of] - after[:-1], counts) + np.arange(after[-1])]
+        ids = self._flat[np.repeat(starts - after[:-1], counts) + np.arange(after[-1])]
+        self._ends = self._ends[: known + 1]
         ends = after[firsts[1:]]
         return np.insert(ids, ends, END_ID).astype("<u4"), ends + np.arange(1, len(ends) + 1)
 
 
-@functools.lru_cache(maxsize=2)
-def _encoder(tokenizer_json: str) -> WordEncoder:
-    """The encoder of this Python worker; its known words serve all tasks that the worker runs."""
-    return WordEncoder(tokenizer_json)
-
-
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Consecutive parts of a batch with about SLICE_BYTES of text each, one row at least."""
     sizes = pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False)
@@ -186,7 +204,7 @@ def _shard_row(part: int, shard: int, start: int, keys: list, sizes: np.ndarray,
 
 def _write_shards(tokenizer_json):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = _encoder(tokenizer_json.value), TaskContext.get().partitionId()
+        encoder, part = WordEncoder(tokenizer_json.value), TaskContext.get().partitionId()
         shard, start = 0, 0
         keys, sizes, payloads, held = [], [], [], 0
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import unicodedata
 import zlib
 
 import numpy as np
@@ -35,6 +36,27 @@ def test_word_encoder_equals_whole_text_encoding():
         assert [p.tolist() for p in np.split(ids, ends)[:-1]] == [encoded_whole(t).tolist() for t in texts]
 
 
+def test_every_letter_before_punctuation():
+    with open(TOKENIZER, encoding="utf-8") as handle:
+        encoder = T.WordEncoder(handle.read())
+    letters = [chr(i) for i in range(0x30000) if unicodedata.category(chr(i)).startswith("L")]
+    texts = [" ".join(f"{c}{mark}x {c}{c}{mark}" for c in letters[i : i + 500]) for mark in ".,#" for i in range(0, len(letters), 500)]
+    texts += ["TATİLİ.", "ALİ, VELİ."]
+    ids, ends = encoder.encode(pa.array(texts))
+    whole = encoder._tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [p.tolist() for p in np.split(ids, ends)[:-1]] == [[*e.ids, T.END_ID] for e in whole]
+
+
+def test_other_tokenizers_get_whole_texts():
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    # A made-up tokenizer for which white space is a token of its own.
+    tokenizer = Tokenizer(models.WordLevel({"?": 0, "a": 1, " ": 2}, unk_token="?"))
+    tokenizer.pre_tokenizer = pre_tokenizers.Split(" ", "isolated")
+    ids, ends = T.WordEncoder(tokenizer.to_str()).encode(pa.array(["a a", "", "b a "]))
+    assert [p.tolist() for p in np.split(ids, ends)[:-1]] == [[1, 2, 1, T.END_ID], [T.END_ID], [0, 2, 1, 2, T.END_ID]]
+
+
 @pytest.mark.parametrize("n", [0, 1, 7, 5000])
 def test_perfect_hash_is_minimal_and_rejects_most_other_keys(n):
     keys = np.arange(n, dtype=np.int64) * 7919 - 3
