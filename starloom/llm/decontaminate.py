@@ -1,9 +1,10 @@
 """Benchmark passages in a training corpus.
 
 Paraphrased or edited copies of test items share some short word sequences
-with them.  All sequences of an item seed the search, however frequent they
-are, as a copy that many texts have makes its own sequences frequent.  Where a
-text has several of an item's seeds in about the item's order, and enough of
+with them.  The rare ones seed the search: those that few texts have by chance.
+A first pass over the corpus counts where an item's sequence stands alone.  Copies
+of an item bring several of its sequences at once, so a copy that many texts
+have does not make its own seeds look frequent.  Where a text has several of an item's seeds in about the item's order, and enough of
 its words to reach the score, the passage and the item are aligned word by
 word (Smith-Waterman).  The score is the share of the item that the passage
 repeats, less penalties for changes.
@@ -30,6 +31,12 @@ from starloom.llm.storage import read_corpus
 SEED_WORDS = 3
 #: Seeds of one item that must lie near each other before its words are aligned.
 SEEDS_NEEDED = 2
+#: Sequences that stand alone in more than this part of all texts are frequent ...
+RARE = 0.001
+#: ... but this part of an item's sequences, the rarest ones, always seed the search.
+RAREST_KEPT = 0.5
+#: A sequence stands alone if no other one of any item begins within this many words.
+ALONE_WORDS = 20
 MATCH, MISMATCH, GAP = 2, -1, -1
 CONTAMINATED = 0.5
 #: Characters of test items that are searched at a time.
@@ -50,7 +57,7 @@ class Items(NamedTuple):
     filter: np.ndarray
 
 
-def _with_seeds(items: list[tuple[int, str]]) -> Items:
+def _all_sequences(items: list[tuple[int, str]]) -> Items:
     """The items with all their word sequences as seeds."""
     words, borders = WordHasher(NOT_ALPHANUMERIC).words([text for _, text in items])
     of_item = np.repeat(np.arange(len(items)), np.diff(borders))
@@ -58,9 +65,59 @@ def _with_seeds(items: list[tuple[int, str]]) -> Items:
     inside = np.flatnonzero(of_item[: len(runs)] == of_item[len(words) - len(runs) :])
     seeds, item = runs[inside], of_item[inside]
     order = np.argsort(seeds, kind="stable")
+    return Items([i for i, _ in items], words, borders, seeds[order], item[order], (inside - borders[item])[order], _bits_of(seeds))
+
+
+def _bits_of(seeds: np.ndarray) -> np.ndarray:
     listed = np.zeros(1 << _FILTER_BITS, bool)
     listed[(seeds & np.uint64((1 << _FILTER_BITS) - 1)).astype(np.int64)] = True
-    return Items([i for i, _ in items], words, borders, seeds[order], item[order], (inside - borders[item])[order], listed)
+    return listed
+
+
+def _counts_alone(texts: DataFrame, items: Items) -> tuple[int, np.ndarray]:
+    """The number of texts, and for each seed how often it stands alone in them.  Both are bounded by the size of a block of items."""
+    shared = texts.sparkSession.sparkContext.broadcast(items)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        items, hasher, n = shared.value, WordHasher(NOT_ALPHANUMERIC), 0
+        counts = np.zeros(len(items.seeds), np.int64)
+        for batch in batches:
+            listed = batch.column(0).to_pylist()
+            n += len(listed)
+            for start, end in text_groups(listed):
+                words, borders = hasher.words(listed[start:end])
+                runs = sequences(words, SEED_WORDS)
+                places = _places(runs, items)
+                of_text = np.searchsorted(borders, places, side="right")
+                near = (np.diff(places) <= ALONE_WORDS) & (np.diff(of_text) == 0)
+                alone = places[~(np.append(near, False) | np.append(False, near)[: len(places)])]
+                np.add.at(counts, np.searchsorted(items.seeds, runs[alone]), 1)
+        found = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_pydict({"seed": np.append(found, -1), "n": np.append(counts[found], n)})
+
+    counts = np.zeros(len(items.seeds), np.int64)
+    total = 0
+    for row in texts.mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).collect():
+        if row.seed < 0:
+            total = row.n
+        else:
+            counts[row.seed] = row.n
+    # Equal sequences were counted at the first of them.
+    return total, counts[np.searchsorted(items.seeds, items.seeds)] if len(counts) else counts
+
+
+def _with_seeds(items: list[tuple[int, str]], docs: DataFrame) -> Items:
+    """The items with those of their word sequences as seeds that are rare in ``docs``."""
+    whole = _all_sequences(items)
+    n, counts = _counts_alone(docs.select("text"), whole)
+    by_rarity = np.lexsort((counts, whole.seed_item))
+    sizes = np.bincount(whole.seed_item, minlength=len(items))
+    rank = np.empty(len(counts), np.int64)
+    rank[by_rarity] = np.arange(len(counts)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    kept = (counts <= RARE * n) | (rank < np.maximum(SEEDS_NEEDED, RAREST_KEPT * sizes[whole.seed_item]))
+    return whole._replace(seeds=whole.seeds[kept], seed_item=whole.seed_item[kept], seed_place=whole.seed_place[kept], filter=_bits_of(whole.seeds[kept]))
+
+
 
 
 def _places(runs: np.ndarray, items: Items) -> np.ndarray:
@@ -158,7 +215,7 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         return run
 
     for block in _item_blocks(benchmark):
-        items = spark.sparkContext.broadcast(_with_seeds(block))
+        items = spark.sparkContext.broadcast(_with_seeds(block, docs))
         results = results.union(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(search(items), results.schema))
     return results
 
@@ -180,7 +237,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` without a passage of any test item, unchanged."""
     kept = docs
     for block in _item_blocks(benchmark):
-        kept = kept.where(_is_clean(docs.sparkSession.sparkContext.broadcast(_with_seeds(block))))
+        kept = kept.where(_is_clean(docs.sparkSession.sparkContext.broadcast(_with_seeds(block, docs))))
     return kept
 
 

@@ -2,17 +2,17 @@
 
 Rules allow or block hosts and paths.  For the rest, trust spreads over the
 links between hosts from those that the rules allow, and distrust spreads
-against the links from hosts that are known to be bad: whoever links to a bad
-host is suspect.  Both are personalised PageRanks: trust is the rank that a
+against the links from hosts that are blocked, by a rule, a list or their name:
+whoever links to a blocked host is suspect.  Both are personalised PageRanks: trust is the rank that a
 host gets from trusted ones, distrust the rank that it gives to bad ones.  So
 distrust depends on the share of a host's links that lead to bad hosts, and
 not on how many others link to them too.  A host without links in either
 direction keeps what it has.
 
-A host and the domain above it are linked to each other, so that www.a.org
-and a.org share their reputation.  A domain with very many hosts passes on
-only a small part of its trust to each, and is hardly suspect for a few of
-them.
+Only links that pages hold count, so hosts of one domain do not answer for each
+other.  A host with and without a leading ``www.`` is one host here.  A rule that
+blocks some pages of a host is held against those who link to it, not against
+its other pages.
 """
 
 from __future__ import annotations
@@ -75,14 +75,15 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return found
 
 
+def site_of(host: Column) -> Column:
+    return F.regexp_replace(host, r"^www\.", "")
+
+
 def host_links(pages: DataFrame) -> DataFrame:
-    """Distinct links (a, b) between hosts, from ``pages`` (host, html), and between each host and the domain above it."""
+    """Distinct links (a, b) from one host to another, as ``pages`` (host, html) hold them, without leading ``www.``."""
     linked = pages.select(F.col("host").alias("a"), F.explode(F.array_distinct(F.regexp_extract_all("html", F.lit(LINK), F.lit(1)))).alias("url"))
-    links = linked.select("a", host_of(F.col("url")).alias("b"))
-    hosts = pages.select("host").union(links.select("b")).distinct()
-    domain = F.regexp_extract("host", r"^[^.]+\.(.+\..+)$", 1)
-    above = hosts.select(F.col("host").alias("a"), domain.alias("b"))
-    return links.union(above).union(above.select("b", "a")).where("a != b and a != '' and b != ''").distinct()
+    links = linked.select(site_of(F.col("a")).alias("a"), site_of(host_of(F.col("url"))).alias("b"))
+    return links.where("a != b and a != '' and b != ''").distinct()
 
 
 def host_reputation(links: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -108,26 +109,39 @@ def host_reputation(links: DataFrame, seeds: DataFrame) -> DataFrame:
     return ranks.groupBy(a.alias("host")).agg(*by_kind.values())
 
 
-def judge_pages(pages: DataFrame, rules: Sequence[Rule] = RULES, bad_names: Sequence[str] = BAD_NAMES) -> DataFrame:
+def judge_pages(
+    pages: DataFrame, rules: Sequence[Rule] = RULES, bad_names: Sequence[str] = BAD_NAMES, bad_hosts: DataFrame | None = None
+) -> DataFrame:
     """Allow or block every row of ``pages`` (page_id, url, html).
 
-    Returns page_id, host, path, rule (host and path of the longest rule that
-    fits, else null), verdict, and the host's trust and distrust.  An address
-    that is null or has no ``://`` has an empty host and path; nothing speaks
-    against it, so it is allowed.  Null pages have no links.
+    ``bad_hosts`` (host) lists hosts that are known to be bad, and
+    ``bad_names`` words that mark a host as such.  Returns page_id, host, path,
+    rule (host and path of the longest rule that fits, else null), verdict, and
+    the host's trust and distrust.  An address that is null or has no ``://``
+    has an empty host and path; nothing speaks against it, so it is allowed.
+    Null pages have no links.
     """
     judged = pages.select("page_id", "html", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    judged = judged.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
+    judged = judged.withColumns({"rule": matching_rule(F.col("host"), F.col("path"), rules), "site": site_of(F.col("host"))})
     links = materialize(host_links(judged), "host-links")
 
-    bad = F.arrays_overlap(F.split("host", r"[.-]"), F.array(*map(F.lit, bad_names))) if bad_names else F.lit(False)
-    kind = F.when(bad, "distrust").when(F.col("rule.verdict") == "allow", "trust")
-    known = judged.where("host != ''").select("host", kind.alias("kind")).where("kind is not null").distinct()
-    reputation = host_reputation(links, known)
-
+    named = F.arrays_overlap(F.split("host", r"[.-]"), F.array(*map(F.lit, bad_names))) if bad_names else F.lit(False)
+    known = judged.where("site != ''").select("site", F.when(named, "bad").otherwise(F.col("rule.verdict")).alias("why")).where("why is not null").distinct()
+    if bad_hosts is not None:
+        known = known.union(bad_hosts.select(site_of(F.lower("host")), F.lit("bad"))).distinct()
+    known = known.groupBy("site").agg(F.collect_set("why").alias("why"))
+    known = materialize(known, "known-hosts")
+    bad, blocked = F.array_contains("why", "bad"), F.array_contains("why", "block")
+    kinds = F.array_compact(F.array(F.when(bad | blocked, "distrust"), F.when(~bad & F.array_contains("why", "allow"), "trust")))
+    reputation = host_reputation(links, known.select(F.col("site").alias("host"), F.explode(kinds).alias("kind")))
+
+    # What a host starts with for its pages that a rule blocks does not count against the others.
+    own_part = known.where(blocked & ~bad).select("site", F.lit(1 - DAMPING).alias("own"))
+    reputation = reputation.withColumnRenamed("host", "site").join(own_part, "site", "left")
+    reputation = reputation.select("site", "trust", (F.col("distrust") - F.coalesce("own", F.lit(0.0))).alias("distrust"))
     trust, distrust = (F.coalesce(c, F.lit(0.0)) for c in ("trust", "distrust"))
     own = F.when(distrust > trust + MARGIN, "block").otherwise("allow")
-    return judged.drop("html").join(reputation, "host", "left").select(
+    return judged.drop("html").join(reputation, "site", "left").select(
         "page_id", "host", "path", F.col("rule.name").alias("rule"), F.coalesce("rule.verdict", own).alias("verdict"),
         trust.alias("trust"), distrust.alias("distrust"),
     )

@@ -65,3 +65,15 @@ def test_edited_copies_in_many_documents_are_found(spark):
     benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
     got = D.contaminated_passages(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
     assert {r.doc_id for r in got} == set(range(50))
+
+
+def test_frequent_sequences_are_no_seeds_but_copies_do_not_count(spark):
+    rng = random.Random(8)
+    phrase, item = "all of these", words(rng, 30)
+    benchmark = [(1, " ".join([*item[:15], phrase, *item[15:]]))]
+    docs = [" ".join([*(f"w{rng.random()}" for _ in range(30)), phrase, *(f"v{rng.random()}" for _ in range(30))]) for _ in range(300)]
+    docs += [benchmark[0][1]] * 300
+    table = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    whole, seeds = D._all_sequences(benchmark), D._with_seeds(benchmark, table)
+    assert len(whole.seeds) - len(seeds.seeds) == 1
+    assert {r.doc_id for r in D.contaminated_passages(table, spark.createDataFrame(benchmark, "item_id long, text string")).collect()} == set(range(300, 600))

@@ -52,6 +52,19 @@ def test_hosts_are_blocked_however_many_link_to_the_same_bad_one(spark):
     assert {r.page_id for r in got if r.verdict == "block"} == {*range(60), 200}
 
 
+def test_only_links_and_blocked_seeds_count(spark):
+    rows = [
+        (1, "http://casino.shop.org/", None), (2, "http://books.shop.org/", None), (3, "http://shop.org/", None),  # no links between them
+        (4, "http://half.net/es/1", None), (5, "http://half.net/en/1", None), (6, "http://fan.org/", link("half.net")),
+        (7, "http://listed.org/", None), (8, "http://friend.org/", link("www.listed.org")),
+    ]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    listed = spark.createDataFrame([("Listed.org",)], "host string")
+    got = {r.page_id for r in judge_pages(pages, bad_hosts=listed).collect() if r.verdict == "block"}
+    assert got == {1, 4, 6, 7, 8}
+    assert {r.page_id for r in judge_pages(pages).collect() if r.verdict == "block"} == {1, 4, 6}
+
+
 def test_ranks_equal_a_plain_loop(spark):
     links = [("a", "b"), ("b", "c"), ("a", "c"), ("c", "a"), ("d", "a")]
     ranks = {"a": 0.15}
