@@ -43,7 +43,7 @@ from starloom.plans.sales import (
     null_flags,
 )
 from starloom.sources.tables import Source, read_table
-from starloom.sources.warehouse import ReplacingTable, SummingTable, WarehouseTable
+from starloom.sources.warehouse import GroupTable, ReplacingTable, SummingTable, WarehouseTable
 
 log = logging.getLogger(__name__)
 
@@ -186,6 +186,12 @@ def summing_fact_table(path: str) -> SummingTable:
     return SummingTable(path, StructType(fields), partition_by=("mes",), sort_by=key, key=key, measures=tuple(FACT_MEASURES))
 
 
+def order_fact_table(path: str) -> GroupTable:
+    """The sales fact in sale-month folders, where a load replaces the orders that it holds."""
+    fields = [f for f in FACT_SCHEMA.fields if f.name in FACT_COLUMNS or f.name == "mes"]
+    return GroupTable(path, StructType(fields), partition_by=("mes",), sort_by=tuple(FACT_SORT_KEY), key=("id_venda",), filled="numero_item")
+
+
 def product_table(path: str) -> ReplacingTable:
     """Product dimension: replacing table, the latest load per id wins."""
     return ReplacingTable(

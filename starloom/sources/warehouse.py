@@ -10,8 +10,9 @@ the first partition column, such as one year.
 * A **replacing table** shows the latest row per key: the greatest version,
   and of equal versions the row of the later load.
 * A **summing table** shows one row per key with summed measures.
+* A **group table** shows all rows per key that the last load with this key has.
 
-Replacing and summing tables can be compacted at any time: the merged rows
+All but plain tables can be compacted at any time: the merged rows
 become a load that replaces the ones it was made from.
 
 Tables have one writer at a time.  Files of replaced loads stay where they are
@@ -26,7 +27,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -173,3 +174,18 @@ class SummingTable(WarehouseTable):
     def read(self, spark: SparkSession) -> DataFrame:
         summed = sum_by_key(self.stored(spark).drop(LOAD), [*self.partition_by, *self.key], self.measures)
         return summed.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+
+
+@dataclass
+class GroupTable(WarehouseTable):
+    """Shows the rows of each ``key`` from the last load that has any.
+
+    A row without a value in column ``filled`` says that its key has no rows any more.
+    Groups are small, such as the lines of an order.
+    """
+
+    filled: str = ""
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        rows = self.stored(spark).withColumn("_last", F.max(LOAD).over(Window.partitionBy(*self.key)))
+        return rows.where((F.col(LOAD) == F.col("_last")) & F.col(self.filled).isNotNull()).drop(LOAD, "_last")
