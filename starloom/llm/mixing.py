@@ -6,13 +6,14 @@ mix takes documents up to the budget.  A budget above the source's size
 takes the whole source once or more and then a part of it.
 
 The hash is uniform, so equal ranges of it hold equal shares of a source:
-a source is cut into RANGES of them without sampling.  Sums per range give
-each range its starting position, and a running sum inside the range does
+a source is cut into ranges of them without sampling, the more the larger the
+corpus is.  Sums per range give each range its starting position, and a running sum inside the range does
 the rest, so even one dominant source is spread over many tasks.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from fractions import Fraction
 
@@ -21,8 +22,10 @@ from pyspark.sql import functions as F
 
 from starloom.llm.storage import materialize, read_corpus
 
-#: Hash ranges per source, a power of two.
-RANGES_LOG2 = 10
+#: Log2 of the hash ranges per source, at least.
+MIN_RANGES_LOG2 = 10
+#: A range holds about this many documents at most, even if all are of one source.
+DOCUMENTS_PER_RANGE = 1 << 16
 WORD = r"[^\x20\x09-\x0D]+"
 #: A source is used this many times at most.
 MAX_EPOCHS = 3
@@ -43,6 +46,11 @@ def word_budgets(sizes: Sequence[int], weights: Sequence[int], max_epochs: int =
     return [budgets[i] for i in range(len(sizes))]
 
 
+def ranges_log2(documents: int) -> int:
+    """Log2 of the hash ranges that each source is cut into.  Their number does not change what the mix takes."""
+    return max(MIN_RANGES_LOG2, math.ceil(math.log2(max(1, documents) / DOCUMENTS_PER_RANGE)))
+
+
 def mix_sources(
     docs: DataFrame, weights: Sequence[int] = (1, 2, 3), seed: int = 7, whole_documents: bool = False
 ) -> DataFrame:
@@ -69,7 +77,7 @@ def mix_sources(
         # The prefix keeps the null source apart from any name.
         F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("origin"),
         order.alias("key"),
-        F.shiftrightunsigned(order, 64 - RANGES_LOG2).alias("range"),
+        F.shiftrightunsigned(order, 64 - ranges_log2(docs.count())).alias("range"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
     )
     ranges = materialize(rows.groupBy("origin", "range").agg(F.sum("size").alias("range_size")), "source-sizes")

@@ -5,6 +5,9 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 
+import pytest
+from pyspark.sql import functions as F
+
 from starloom.llm import mixing
 
 
@@ -35,6 +38,34 @@ def test_budgets_are_met_and_reruns_agree(spark):
     assert all(target[s] <= 3 * sizes[s] for s in sizes)
 
 
+@pytest.mark.parametrize("log2", [1, 6, 14])
+def test_every_document_as_in_a_plain_loop(spark, monkeypatch, log2):
+    """A loop over each source in hash order takes the same words, however many ranges sources are cut into."""
+    monkeypatch.setattr(mixing, "ranges_log2", lambda documents: log2)
+    docs = spark.createDataFrame(rows_of(), "doc_id long, text string, source string, size string")
+    keyed = docs.select("doc_id", "text", "source", F.xxhash64(F.lit(7), "doc_id", "text").alias("key")).collect()
+    by_source = defaultdict(list)
+    for r in keyed:
+        by_source[r.source].append((r.key % 2**64, len(re.findall(r"[^\x20\x09-\x0D]+", r.text or "")), str((r.doc_id, r.text))))
+    names = sorted(by_source, key=lambda name: (name is None, name))
+    sizes = [sum(size for _, size, _ in by_source[name]) for name in names]
+    expected = []
+    for i, name in enumerate(names):
+        budget = round(mixing.word_budgets(sizes, [j % 3 + 1 for j in range(len(names))])[i])
+        taken = [0] * len(by_source[name])
+        while budget > 0:
+            for j, (_, size, _) in enumerate(sorted(by_source[name])):
+                taken[j] += min(size, budget)
+                budget -= min(size, budget)
+        expected += [(document, n) for (_, _, document), n in zip(sorted(by_source[name]), taken)]
+    got = [(str((r.doc_id, r.text)), r.taken) for r in mixing.mix_sources(docs).select("row.doc_id", "row.text", "taken").collect()]
+    assert sorted(got) == sorted(expected)
+
+
+def test_ranges_grow_with_the_corpus():
+    assert [mixing.ranges_log2(n) for n in (0, 1, 1 << 26, 1 << 27, 5 * 10**10)] == [10, 10, 10, 11, 20]
+
+
 def test_whole_documents_stay_whole(spark):
     docs = spark.createDataFrame(rows_of(), "doc_id long, text string, source string, size string")
     got = mixing.mix_sources(docs, whole_documents=True).collect()
