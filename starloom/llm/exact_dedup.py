@@ -25,6 +25,8 @@ from starloom.llm.storage import materialize, read_corpus
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 #: Two texts out of 30 billion share a fingerprint of this length by chance about once in 10,000 texts.
 FINGERPRINT_BITS = 48
+#: An owner gets about this many fingerprints at most, 8 bytes each.
+FINGERPRINTS_PER_OWNER = 1 << 22
 
 
 def encode_gaps(values: np.ndarray) -> tuple[int, bytes]:
@@ -109,11 +111,12 @@ def exact_duplicates(docs: DataFrame, owners: int | None = None) -> DataFrame:
     ids come after all others: a group of nothing but null ids has a null
     keep_id, and its rows all stay.  So do rows that repeat both id and text.
 
-    ``owners`` is the number of fingerprint ranges (default: the session's
-    shuffle partitions).  An owner holds its range's distinct fingerprints of
-    every sender, 8 bytes each.
+    ``owners`` is the number of fingerprint ranges.  By default there are as
+    many as the session has shuffle partitions, and more in a large corpus, so
+    that no owner gets more than FINGERPRINTS_PER_OWNER.
     """
-    owners = owners or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if not owners:
+        owners = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-docs.count() // FINGERPRINTS_PER_OWNER))
     texts = docs.select(
         F.col("doc_id").cast("long"), F.regexp_replace(F.coalesce("text", F.lit("")), WHITE_SPACE, " ").alias("text")
     ).withColumn("digest", F.sha2("text", 256))
