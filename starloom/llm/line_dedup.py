@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.storage import materialize, read_corpus
@@ -74,6 +74,20 @@ def spread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     )
 
 
+def _without_lines(text: str, places: str) -> Column:
+    """``text`` without its lines at ``places``.
+
+    The places that stay are found by hashing, so the work is in proportion to
+    the lines.  The list of one list lets all of them refer to one split text.
+    """
+
+    def join_kept(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places)
+        return F.array_join(F.transform(kept, lambda place: F.get(lines, place)), "\n")
+
+    return F.get(F.transform(F.array(F.split(text, "\n")), join_kept), F.lit(0))
+
+
 def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
     """Remove lines that occur on ``min_sites`` distinct sites or more; the first document that has one keeps it once.
 
@@ -97,10 +111,9 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = M
     )
     texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_hash"))
     joined = texts.join(removed, (texts.row_hash == removed.row_hash) & texts.doc_id.eqNullSafe(removed.of), "left")
-    kept = F.filter(F.split("text", "\n"), lambda line, place: ~F.array_contains("places", place))
     return joined.select(
         "doc_id",
-        F.when(F.col("places").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
+        F.when(F.col("places").isNull(), F.col("text")).otherwise(_without_lines("text", "places")).alias("text"),
         F.coalesce(F.size("places"), F.lit(0)).alias("removed_lines"),
     )
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 
-from starloom.llm.line_dedup import remove_boilerplate
+from starloom.llm.line_dedup import _without_lines, remove_boilerplate
 
 COMMON = "All rights reserved by the authors of this page."
 
@@ -57,3 +57,10 @@ def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, COMMON, None)] * 2 + [(1, COMMON, "a"), (1, COMMON, "b")], "doc_id long, text string, source string")
     assert sorted(str(r.text) for r in remove_boilerplate(docs).collect()) == ["", ""] + [COMMON] * 2
     assert remove_boilerplate(docs.limit(0)).count() == 0
+
+
+def test_lines_are_removed_by_place(spark):
+    rows = [("a\nb\na\n", [0]), ("a\nb\na\n", [3, 1]), ("a", [0]), ("\n\n", [1]), ("x\n" * 50_000, list(range(0, 50_000, 2)))]
+    df = spark.createDataFrame(rows, "text string, places array<int>")
+    expected = ["\n".join(line for i, line in enumerate(text.split("\n")) if i not in set(places)) for text, places in rows]
+    assert [r[0] for r in df.select(_without_lines("text", "places")).collect()] == expected
