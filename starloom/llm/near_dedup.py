@@ -377,9 +377,19 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay when one document of each class does, unchanged.  See ``near_duplicates``."""
-    dropped = materialize(near_duplicates(docs).where("not kept").select("doc_id"), "dropped-copies")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` that stay when one document of each class does, unchanged.  See ``near_duplicates``.
+
+    Rows with the same doc_id but different texts are documents of their own
+    here, so that none is dropped because another one is a copy.
+    """
+    repeated = materialize(docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1 and doc_id is not null"), "repeated-ids")
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    if not repeated.isEmpty():
+        # Ids above all others, the same for rows with the same text.
+        own_id = F.xxhash64("doc_id", "text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+        rows = rows.join(repeated, "doc_id", "left").withColumn("doc_id", F.when(F.col("n").isNotNull(), own_id).otherwise(F.col("doc_id")))
+    dropped = materialize(near_duplicates(rows.select("doc_id", "text")).where("not kept").select("doc_id"), "dropped-copies")
+    return rows.join(dropped, "doc_id", "left_anti").select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:

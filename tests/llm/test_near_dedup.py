@@ -105,5 +105,12 @@ def test_similar_pairs_among_pages_of_one_template(spark):
     assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 for i in range(400)}
 
 
+def test_no_text_is_lost_with_a_repeated_id(spark):
+    copy, other = " ".join(some_text(1, 60)), " ".join(some_text(2, 60))
+    rows = [(1, copy, "a"), (2, copy, "b"), (2, other, "c"), (3, other, "d"), (4, None, "e"), (None, copy, "f"), (2, " ".join(some_text(3, 60)), "g")]
+    kept = N.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, n string"))
+    assert kept.columns == ["doc_id", "text", "n"] and {r.n for r in kept.collect()} == set("adefg")
+
+
 def test_empty_table(spark):
     assert N.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
