@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.llm.bit_filter import build_filter, keep_listed
 from starloom.llm.storage import materialize, read_corpus
 
 FEATURES = 200  # random Fourier features
@@ -178,8 +179,11 @@ def score_statistics(model: QualityModel) -> Callable[[Column], Column]:
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that score ACCEPTED or more, unchanged; the model is fitted on their labelled ones."""
-    described = docs.select("doc_id", describe("text").alias("statistics"))
-    model = fit(described.where(~is_held_out(F.col("doc_id"))), labels)
+    # Only texts that may have a label are described to fit the model.
+    low_bits = F.col("doc_id").cast("long").bitwiseAND(F.lit((1 << 62) - 1)).alias("low")
+    labelled = build_filter(labels.where("quality is not null and doc_id is not null").select(low_bits), "low")
+    learned = keep_listed(docs.where(~is_held_out(F.col("doc_id"))).select("doc_id", "text", low_bits), "low", labelled)
+    model = fit(learned.select("doc_id", describe("text").alias("statistics")), labels)
 
     @F.pandas_udf("boolean")
     def is_good(texts: pd.Series) -> pd.Series:
