@@ -21,6 +21,8 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +39,7 @@ END_ID = 2
 SHARD_IDS = 1 << 20
 SHARD_DOCUMENTS = 1 << 16
 
-#: Words, and ids in all of them, that a task remembers (about 60 MB).
+#: Words, and ids in all of them, that a Python process remembers (about 60 MB).
 CACHED_WORDS, CACHED_IDS = 400_000, 4_000_000
 #: Bytes of text encoded at a time.
 SLICE_BYTES = 4 << 20
@@ -116,43 +118,68 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._forget()
+        # Ids of all known words lie in one array; a word's number leads to where they start and end.  Number 0 is
+        # the end of a text, and the others follow the order of the dictionary.
+        self._known: dict[str | None, int] = {None: 0}
+        self._flat, self._ends = np.array([END_ID], "<u4"), np.array([0, 1], np.int64)
+        self._uses = np.zeros(1, np.int64)
         whole = self._ids([SAMPLE])[0]
-        self._by_word = np.array_equal(np.concatenate(self._ids(re.sub(LETTER_AND_MARK, r"\1 \2", SAMPLE).split())), whole)
-
-    def _forget(self) -> None:
-        """Ids of all known words lie in one array; a word's number leads to where they start and end."""
-        self._known: dict[str, int] = {}
-        self._flat, self._ends = np.zeros(1 << 16, "<u4"), np.zeros(1, np.int64)
-
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, "<u4") for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self._by_word = np.array_equal(self._ids(re.sub(LETTER_AND_MARK, r"\1 \2", SAMPLE).split())[0], whole)
+
+    def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and how many each text has."""
+        pieces = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        counts = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        return np.fromiter(chain.from_iterable(pieces), "<u4", int(counts.sum())), counts
+
+    def _forget_rare(self) -> None:
+        """Keep the words that most slices used, up to half of what may be remembered."""
+        counts = np.diff(self._ends)
+        order = np.argsort(-self._uses[1:], kind="stable")[: CACHED_WORDS // 2] + 1
+        kept = np.sort(np.append(0, order[np.cumsum(counts[order]) <= CACHED_IDS // 2]))
+        words = list(self._known)
+        self._known = {words[i]: number for number, i in enumerate(kept.tolist())}
+        self._flat, self._ends = self._ids_of(kept)
+        self._uses = self._uses[kept] // 2
+
+    def _look_up(self, words: list[str]) -> np.ndarray:
+        return np.fromiter(map(self._known.get, words, repeat(-1)), np.int64, len(words))
 
     def _numbers_of(self, words: list[str]) -> np.ndarray:
-        new = [w for w in words if w not in self._known]
-        if len(self._known) + len(new) > CACHED_WORDS or self._ends[-1] > CACHED_IDS:
-            self._forget()
-            new = words
-        pieces = self._ids(new)
-        self._known.update(zip(new, range(len(self._known), len(self._known) + len(new))))
-        self._append(pieces)
-        return np.fromiter(map(self._known.__getitem__, words), np.int64, len(words))
-
-    def _append(self, pieces: list[np.ndarray]) -> None:
-        if not pieces:
-            return
-        start, ends = int(self._ends[-1]), np.cumsum([len(p) for p in pieces])
-        if start + ends[-1] > len(self._flat):
-            self._flat = np.concatenate([self._flat[:start], np.zeros(max(start, int(ends[-1])), "<u4")])
-        self._flat[start : start + ends[-1]] = np.concatenate(pieces)
-        self._ends = np.concatenate([self._ends, start + ends])
+        """The numbers of distinct words; new ones are encoded."""
+        numbers = self._look_up(words)
+        if len(self._known) + np.count_nonzero(numbers < 0) > CACHED_WORDS or self._ends[-1] > CACHED_IDS:
+            self._forget_rare()
+            numbers = self._look_up(words)
+        places = np.flatnonzero(numbers < 0)
+        new = [words[i] for i in places.tolist()]
+        numbers[places] = np.arange(len(self._known), len(self._known) + len(new))
+        self._known.update(zip(new, numbers[places].tolist()))
+        self._append(new)
+        self._uses = np.append(self._uses, np.zeros(len(new), np.int64))
+        self._uses[numbers] += 1
+        return numbers
+
+    def _append(self, texts: list[str]) -> None:
+        if texts:
+            ids, counts = self._ids(texts)
+            self._flat = np.concatenate([self._flat[: self._ends[-1]], ids])
+            self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(counts)])
+
+    def _ids_of(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a sequence of words in one array, and the borders between the words in it."""
+        counts = np.diff(self._ends)[numbers]
+        borders = np.concatenate([[0], np.cumsum(counts)])
+        places = np.repeat(self._ends[numbers] - borders[:-1], counts)
+        places += np.arange(borders[-1])
+        return self._flat[places], borders
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in one array, an end id after each text, and the position after each text's end id."""
         if not self._by_word:
-            pieces = self._ids(texts.to_pylist())
-            ends = np.cumsum([len(p) for p in pieces]).astype(np.int64)
-            return np.insert(np.concatenate(pieces), ends, END_ID).astype("<u4"), ends + np.arange(1, len(ends) + 1)
+            ids, counts = self._ids(texts.to_pylist())
+            ends = np.cumsum(counts)
+            return np.insert(ids, ends, END_ID), ends + np.arange(1, len(ends) + 1)
         whole = pc.match_substring(texts, "<|")
         spaced = pc.replace_substring_regex(texts, LETTER_AND_MARK, r"\1 \2")
         for space in "\n\t\r":
@@ -162,16 +189,19 @@ class WordEncoder:
         numbers, known = self._numbers_of(words.dictionary.to_pylist()), len(self._known)
         # A text that is encoded whole is one word of its own; it has one (empty) word so far.
         wholes = np.flatnonzero(whole.to_numpy(zero_copy_only=False))
-        self._append(self._ids(texts.take(pa.array(wholes)).to_pylist()))
+        self._append(texts.take(pa.array(wholes)).to_pylist())
         word_of = numbers[words.indices.to_numpy()]
         firsts = split.offsets.to_numpy().astype(np.int64) - split.offsets[0].as_py()
         word_of[firsts[wholes]] = known + np.arange(len(wholes))
-        starts, counts = self._ends[word_of], np.diff(self._ends)[word_of]
-        after = np.concatenate([[0], np.cumsum(counts)])
-        ids = self._flat[np.repeat(starts - after[:-1], counts) + np.arange(after[-1])]
-        self._ends = self._ends[: known + 1]
-        ends = after[firsts[1:]]
-        return np.insert(ids, ends, END_ID).astype("<u4"), ends + np.arange(1, len(ends) + 1)
+        ids, borders = self._ids_of(np.insert(word_of, firsts[1:], 0))
+        self._flat, self._ends = self._flat[: self._ends[known]], self._ends[: known + 1]
+        return ids, borders[firsts[1:] + np.arange(1, len(firsts))]
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder of this process, so that a task also knows the words of the tasks before it."""
+    return WordEncoder(tokenizer_json)
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -204,7 +234,7 @@ def _shard_row(part: int, shard: int, start: int, keys: list, sizes: np.ndarray,
 
 def _write_shards(tokenizer_json):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = WordEncoder(tokenizer_json.value), TaskContext.get().partitionId()
+        encoder, part = _encoder(tokenizer_json.value), TaskContext.get().partitionId()
         shard, start = 0, 0
         keys, sizes, payloads, held = [], [], [], 0
 
@@ -247,9 +277,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, key: str
     ordered.mapInArrow(_write_shards(tokenizer_json), SHARD_SCHEMA).write.parquet(f"{path}/shards")
 
 
+def _rows_of(shards: pa.RecordBatch) -> Iterator[dict]:
+    """One shard after another, as a batch of them can be large."""
+    for i in range(len(shards)):
+        yield shards.slice(i, 1).to_pylist()[0]
+
+
 def _documents_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row in batch.to_pylist():
+        for row in _rows_of(batch):
             keys, ends = np.frombuffer(row["keys"], "<i8"), np.frombuffer(row["ends"], "<u8").astype(np.int64)
             nulls, payload, starts = row["n_null_keys"], row["payload"], ends - np.diff(ends, prepend=0)
             at = _positions(row, keys)
@@ -301,7 +337,7 @@ def read_documents(spark: SparkSession, path: str, keys: Sequence[int]) -> DataF
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in _rows_of(batch):
                 stored, ends = np.frombuffer(row["keys"], "<i8"), np.frombuffer(row["ends"], "<u8").tolist()
                 found = []
                 for key, at in zip(wanted, _positions(row, np.array(wanted, "<i8")).tolist()):

@@ -47,6 +47,19 @@ def test_every_letter_before_punctuation():
     assert [p.tolist() for p in np.split(ids, ends)[:-1]] == [[*e.ids, T.END_ID] for e in whole]
 
 
+def test_frequent_words_stay_known(monkeypatch):
+    monkeypatch.setattr(T, "CACHED_WORDS", 20)
+    with open(TOKENIZER, encoding="utf-8") as handle:
+        encoder = T.WordEncoder(handle.read())
+    encoded, encode = [], encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda texts: encoded.extend(texts) or encode(texts))
+    for i in range(30):
+        text = f"often seen {' '.join('xyz'[i % 3] * (i + k) for k in range(1, 6))}"
+        ids, ends = encoder.encode(pa.array([text, "seen"]))
+        assert [p.tolist() for p in np.split(ids, ends)[:-1]] == [encoded_whole(text).tolist(), encoded_whole("seen").tolist()]
+    assert encoded.count("often") == encoded.count("seen") == 1
+
+
 def test_other_tokenizers_get_whole_texts():
     from tokenizers import Tokenizer, models, pre_tokenizers
 
