@@ -61,6 +61,13 @@ def test_negative_customer_key_fails(spark):
         _fact(spark, [(1, 1, 7, Decimal(1), Decimal(1))], [(1, -5, 2, when, Decimal(0))], [(7, 3)]).collect()
 
 
+def test_large_keys_stay_as_they_are(spark):
+    when, big = datetime(2025, 3, 1), 2**40
+    lines = [(big, 70_000, big + 1, Decimal(1), Decimal(1))]
+    r = _fact(spark, lines, [(big, big + 2, big + 3, when, Decimal(0))], [(big + 1, big + 4)]).first()
+    assert tuple(r)[:6] == (big, 70_000, big + 2, big + 3, big + 1, big + 4)
+
+
 def test_a_bad_key_fails_callers_that_do_not_select_it(spark):
     when = datetime(2025, 3, 1)
     fact = _fact(spark, [(1, 1, 7, Decimal(1), Decimal(1))], [(1, -5, 2, when, Decimal(0))], [(7, 3)])
