@@ -22,7 +22,7 @@ import os
 import re
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import chain, repeat
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -39,10 +39,12 @@ END_ID = 2
 SHARD_IDS = 1 << 20
 SHARD_DOCUMENTS = 1 << 16
 
-#: Words, and ids in all of them, that a Python process remembers (about 60 MB).
+#: Words, and ids in all of them, that a Python process remembers (about 30 MB).
 CACHED_WORDS, CACHED_IDS = 400_000, 4_000_000
 #: Bytes of text encoded at a time.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+#: Characters given to the tokenizer at a time.  What it returns takes many times the memory of the ids in it.
+CALL_CHARACTERS = 1 << 17
 #: Where a word may be cut.  Some other letters turn into a letter and a mark, which then belongs to the punctuation.
 LETTER_AND_MARK = r"([A-Za-zÀ-ÖØ-öø-ÿ])([.,!*&%$#])"
 SAMPLE = "Two  Words, and\tMORE.\nThe end! 50% of it&, a.b\r\n ÉTÉ* x"
@@ -119,8 +121,9 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         # Ids of all known words lie in one array; a word's number leads to where they start and end.  Number 0 is
-        # the end of a text, and the others follow the order of the dictionary.
-        self._known: dict[str | None, int] = {None: 0}
+        # the end of a text, and the words follow in their order.  An Arrow array holds them in far less memory than
+        # Python strings would take.
+        self._words = pa.array([], pa.string())
         self._flat, self._ends = np.array([END_ID], "<u4"), np.array([0, 1], np.int64)
         self._uses = np.zeros(1, np.int64)
         whole = self._ids([SAMPLE])[0]
@@ -128,34 +131,39 @@ class WordEncoder:
 
     def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and how many each text has."""
-        pieces = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        counts = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        return np.fromiter(chain.from_iterable(pieces), "<u4", int(counts.sum())), counts
+        call = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts))) // CALL_CHARACTERS
+        borders = [0, *(np.flatnonzero(np.diff(call)) + 1).tolist(), len(texts)]
+        ids, counts = [np.zeros(0, "<u4")], [np.zeros(0, np.int64)]
+        for start, end in zip(borders, borders[1:]):
+            pieces = [e.ids for e in self._tokenizer.encode_batch_fast(texts[start:end], add_special_tokens=False)]
+            counts.append(np.fromiter(map(len, pieces), np.int64, len(pieces)))
+            ids.append(np.fromiter(chain.from_iterable(pieces), "<u4", int(counts[-1].sum())))
+        return np.concatenate(ids), np.concatenate(counts)
 
     def _forget_rare(self) -> None:
         """Keep the words that most slices used, up to half of what may be remembered."""
         counts = np.diff(self._ends)
         order = np.argsort(-self._uses[1:], kind="stable")[: CACHED_WORDS // 2] + 1
         kept = np.sort(np.append(0, order[np.cumsum(counts[order]) <= CACHED_IDS // 2]))
-        words = list(self._known)
-        self._known = {words[i]: number for number, i in enumerate(kept.tolist())}
+        self._words = self._words.take(pa.array(kept[1:] - 1))
         self._flat, self._ends = self._ids_of(kept)
         self._uses = self._uses[kept] // 2
 
-    def _look_up(self, words: list[str]) -> np.ndarray:
-        return np.fromiter(map(self._known.get, words, repeat(-1)), np.int64, len(words))
+    def _look_up(self, words: pa.Array) -> np.ndarray:
+        """The words' numbers, 0 for unknown ones."""
+        return pc.fill_null(pc.index_in(words, self._words), -1).to_numpy().astype(np.int64) + 1
 
-    def _numbers_of(self, words: list[str]) -> np.ndarray:
+    def _numbers_of(self, words: pa.Array) -> np.ndarray:
         """The numbers of distinct words; new ones are encoded."""
         numbers = self._look_up(words)
-        if len(self._known) + np.count_nonzero(numbers < 0) > CACHED_WORDS or self._ends[-1] > CACHED_IDS:
+        if len(self._ends) - 1 + np.count_nonzero(numbers == 0) > CACHED_WORDS or self._ends[-1] > CACHED_IDS:
             self._forget_rare()
             numbers = self._look_up(words)
-        places = np.flatnonzero(numbers < 0)
-        new = [words[i] for i in places.tolist()]
-        numbers[places] = np.arange(len(self._known), len(self._known) + len(new))
-        self._known.update(zip(new, numbers[places].tolist()))
-        self._append(new)
+        places = np.flatnonzero(numbers == 0)
+        new = words.take(pa.array(places))
+        numbers[places] = np.arange(len(self._words), len(self._words) + len(new)) + 1
+        self._words = pa.concat_arrays([self._words, new])
+        self._append(new.to_pylist())
         self._uses = np.append(self._uses, np.zeros(len(new), np.int64))
         self._uses[numbers] += 1
         return numbers
@@ -186,7 +194,7 @@ class WordEncoder:
             spaced = pc.replace_substring(spaced, space, " ")
         split = pc.split_pattern(pc.if_else(whole, "", spaced), " ")
         words = split.flatten().dictionary_encode()
-        numbers, known = self._numbers_of(words.dictionary.to_pylist()), len(self._known)
+        numbers, known = self._numbers_of(words.dictionary.cast(pa.string())), len(self._words) + 1
         # A text that is encoded whole is one word of its own; it has one (empty) word so far.
         wholes = np.flatnonzero(whole.to_numpy(zero_copy_only=False))
         self._append(texts.take(pa.array(wholes)).to_pylist())
@@ -255,6 +263,8 @@ def _write_shards(tokenizer_json):
                     held, begin = held + end - begin, end
                     if held >= SHARD_IDS or len(keys) >= SHARD_DOCUMENTS:
                         yield close()
+                # Arrow would keep what the slice took, also while the process waits for other work.
+                pa.default_memory_pool().release_unused()
         if keys:
             yield close()
 

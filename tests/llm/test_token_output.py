@@ -60,6 +60,24 @@ def test_frequent_words_stay_known(monkeypatch):
     assert encoded.count("often") == encoded.count("seen") == 1
 
 
+def test_tokenizer_gets_little_text_at_a_time(monkeypatch):
+    monkeypatch.setattr(T, "CALL_CHARACTERS", 100)
+    with open(TOKENIZER, encoding="utf-8") as handle:
+        encoder = T.WordEncoder(handle.read())
+    tokenizer, sizes = encoder._tokenizer, []
+
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            sizes.append(sum(map(len, texts)))
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder._tokenizer = Watched()
+    texts = [" ".join(f"word{i}x{k}" for k in range(50)) for i in range(20)] + ["<|endoftext|> again"] * 20
+    ids, ends = encoder.encode(pa.array(texts))
+    assert [p.tolist() for p in np.split(ids, ends)[:-1]] == [encoded_whole(t).tolist() for t in texts]
+    assert len(sizes) > 50 and max(sizes) < 120
+
+
 def test_other_tokenizers_get_whole_texts():
     from tokenizers import Tokenizer, models, pre_tokenizers
 
