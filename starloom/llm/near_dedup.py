@@ -43,6 +43,8 @@ BANDS = 10
 DRAWS_PER_BAND = 3
 #: Texts of a bucket that all others are compared with, per round after the first.
 LEADERS = 4
+#: After a round that finds fewer links than this, what is left goes to the search by rare shingles.
+FEW_LINKS = 1_000
 #: Counters for document frequencies (4 MB).
 COUNTERS_LOG2 = 20
 PIECES = 64
@@ -258,9 +260,14 @@ def pairs_with_leaders(members: DataFrame, similarity: float, n_leaders: int = L
         .select("bucket", "leaders")
     )
     members = materialize(members.join(leaders, "bucket"), "bucket-members")
-    pairs = members.select("doc_id", "component", "weight", F.explode("leaders").alias("leader")).where("component != leader.component")
-    # A little below the bound, as weights are sums of rounded numbers.
-    pairs = pairs.where(F.least("weight", "leader.weight") >= F.greatest("weight", "leader.weight") * (similarity - 0.001))
+
+    def may_be_similar(leader: Column) -> Column:
+        lighter, heavier = F.least("weight", leader["weight"]), F.greatest("weight", leader["weight"])
+        # A little below the bound, as weights are sums of rounded numbers.
+        return (leader["component"] != F.col("component")) & (lighter >= heavier * (similarity - 0.001))
+
+    # Leaders are ruled out before rows are made for them: most texts of a large group are in their leaders' component already.
+    pairs = members.select("doc_id", "component", F.explode(F.filter("leaders", may_be_similar)).alias("leader"))
     led = F.col("led") | F.exists("leaders", lambda leader: leader["doc_id"] == F.col("doc_id"))
     return (
         members.select("bucket", "doc_id", "weight", "shared", led.alias("led"), "component"),
@@ -311,8 +318,8 @@ def similar_texts(sketches: DataFrame, docs: DataFrame, rarity, similarity: floa
     that most of its texts are linked by a few comparisons each.  Texts that
     are not may still be similar to another member, so further leaders are
     tried for the buckets that hold more than one component, until a round of
-    them finds no link any more.  The pairs that are untested then are found
-    by their rare shingles.
+    them finds few links.  The pairs that are untested then are found by their
+    rare shingles.
     """
     members = materialize(shared_bands(sketches), "bucket-members")
     # Ids of any sign are listed by their low bits, which are never negative.
@@ -339,11 +346,12 @@ def similar_texts(sketches: DataFrame, docs: DataFrame, rarity, similarity: floa
     while True:
         members, pairs = pairs_with_leaders(members, similarity, n_leaders)
         found = links(pairs)
-        if not found.isEmpty():
+        n_found = found.count()
+        if n_found:
             classes = join_classes(classes, found)
             # By document, so that a component with very many texts is spread over tasks.
             members = members.drop("component").join(classes.withColumnRenamed("node", "doc_id"), "doc_id")
-        elif n_leaders == LEADERS:
+        if n_found < FEW_LINKS:
             break
         n_leaders = LEADERS
     found = links(pairs_with_rare_shingles(members, texts, rarity, similarity))

@@ -105,6 +105,21 @@ def test_similar_pairs_among_pages_of_one_template(spark):
     assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 for i in range(400)}
 
 
+def test_few_links_take_one_round_of_leaders(spark, monkeypatch):
+    base, rounds, choose = some_text(1, 200), [], N.pairs_with_leaders
+    monkeypatch.setattr(N, "pairs_with_leaders", lambda *args: rounds.append(args) or choose(*args))
+    rows = [(i, edited(base, 5, i)) for i in range(60)] + [(100 + i, " ".join(some_text(100 + i, 60))) for i in range(5)]
+    got = {r.doc_id: r.class_id for r in N.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    sets = {i: plain_shingles(t) for i, t in rows}
+    classes = {i: i for i in sets}
+    for i in sets:
+        for j in range(i):
+            if j in sets and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
+                low, high = sorted((classes[i], classes[j]))
+                classes = {k: low if c == high else c for k, c in classes.items()}
+    assert got == classes and len(rounds) == 1
+
+
 def test_no_text_is_lost_with_a_repeated_id(spark):
     copy, other = " ".join(some_text(1, 60)), " ".join(some_text(2, 60))
     rows = [(1, copy, "a"), (2, copy, "b"), (2, other, "c"), (3, other, "d"), (4, None, "e"), (None, copy, "f"), (2, " ".join(some_text(3, 60)), "g")]
